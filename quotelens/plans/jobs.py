@@ -104,3 +104,62 @@ def replay_requests(
     merged.write.mode("overwrite").parquet(merged_path)
     spark.read.parquet(merged_path).write.mode("overwrite").parquet(stored_path)
     return new_rows
+
+
+ARCHIVE_BUCKETS = 16
+
+
+def merge_into_archive(spark: SparkSession, increment: DataFrame, archive_path: str, buckets: int = ARCHIVE_BUCKETS) -> None:
+    """Merge delivered reports into an archive keyed by report id; the newest delivery wins.
+
+    The archive is partitioned by a hash bucket of the report id, so a merge
+    rewrites only the buckets the increment touches. Merging the same increment
+    again leaves the archive unchanged, and the result does not depend on how
+    deliveries are cut into increments.
+    """
+    from pyspark.errors import AnalysisException
+
+    from quotelens.operators.trade_quality import latest_delivery
+
+    bucket = F.pmod(F.xxhash64("trade_report_id"), F.lit(buckets)).cast("int")
+    inc = increment.withColumn("bucket", bucket)
+    touched = inc.select("bucket").distinct()
+    try:
+        current = spark.read.parquet(archive_path)
+        merged_input = current.join(F.broadcast(touched), "bucket").unionByName(inc)
+    except AnalysisException:
+        merged_input = inc
+    merged = latest_delivery(merged_input.drop("bucket")).withColumn("bucket", bucket)
+    staged = f"{archive_path}__staged"
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(staged)
+    (
+        spark.read.parquet(staged)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(archive_path)
+    )
+
+
+def synthesize_archive(
+    spark: SparkSession,
+    counterparties: DataFrame,
+    instruments: DataFrame,
+    as_of_time,
+    seed: int,
+    out_dir: str,
+    n: int | None = 10,
+) -> DataFrame:
+    """Read both masters, generate trades, write ordered trade reports and the matching
+    request log as JSON lines; return the generated trades as stored."""
+    from quotelens.operators import synth
+    from quotelens.sources.masters import read_counterparties, read_instruments
+
+    trades = synth.generate_trades(
+        read_counterparties(counterparties, n), read_instruments(instruments, n), as_of_time, seed
+    )
+    trades.write.mode("overwrite").parquet(f"{out_dir}/generated")
+    stored = spark.read.parquet(f"{out_dir}/generated")
+    synth.write_trade_reports(stored, f"{out_dir}/trade_reports")
+    synth.write_request_json(synth.requests_from_trades(stored), f"{out_dir}/requests")
+    return stored

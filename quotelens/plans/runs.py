@@ -282,3 +282,212 @@ def run_custom_metric_set(
     return E.custom_metric_set(
         _requests(spark, tables_dir), _trades(spark, tables_dir), as_of, list(standard), list(custom)
     )
+
+
+# Trade report quality
+
+
+def run_quarantine_trade_reports(spark, tables_dir) -> DataFrame:
+    """Check every delivered report; valid and rejected reports go to separate tables."""
+    from quotelens.operators.trade_quality import quarantine_trade_reports
+
+    checked = quarantine_trade_reports(TB.read_trade_reports(spark, tables_dir))
+    out = new_work_dir(spark, "quarantine_trade_reports")
+    checked.filter(F.col("reject_reason").isNull()).write.mode("overwrite").parquet(out + "/valid")
+    checked.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(out + "/quarantine")
+    cols = checked.columns
+    return spark.read.parquet(out + "/valid").select(*cols).unionByName(
+        spark.read.parquet(out + "/quarantine").select(*cols)
+    )
+
+
+def run_dedupe_trade_reports(spark, tables_dir) -> DataFrame:
+    from quotelens.operators.trade_quality import dedupe_trade_reports
+
+    return dedupe_trade_reports(TB.read_trade_reports(spark, tables_dir))
+
+
+def run_upsert_trade_archive(spark, tables_dir, increment: str = "quarter") -> DataFrame:
+    """Merge the delivered reports into an archive, one ``increment`` of arrival time at a time."""
+    from quotelens.operators.trade_quality import REPORT_FIELDS
+    from quotelens.plans.jobs import merge_into_archive
+
+    reports = TB.read_trade_reports(spark, tables_dir)
+    period = F.date_trunc(increment, F.col("received_at"))
+    periods = [r[0] for r in reports.select(period.alias("p")).distinct().orderBy("p").collect()]
+    archive = new_work_dir(spark, "upsert_trade_archive") + "/archive"
+    for start in periods:
+        merge_into_archive(spark, reports.filter(period == F.lit(start)), archive)
+    return spark.read.parquet(archive).select("trade_report_id", *REPORT_FIELDS, "received_at")
+
+
+def run_late_trade_reports(spark, tables_dir, hours: float = 1) -> DataFrame:
+    from quotelens.operators.trade_quality import late_trade_reports
+
+    return late_trade_reports(TB.read_trade_reports(spark, tables_dir), hours)
+
+
+def run_isin_check(spark, tables_dir) -> DataFrame:
+    from quotelens.operators.trade_quality import isin_check
+
+    return isin_check(TB.read_instrument_master(spark, tables_dir), TB.read_trade_reports(spark, tables_dir))
+
+
+def run_trader_entity_mismatch(spark, tables_dir) -> DataFrame:
+    from quotelens.operators.trade_quality import trader_entity_mismatch
+
+    return trader_entity_mismatch(_trades(spark, tables_dir), TB.read_counterparty_master(spark, tables_dir))
+
+
+def run_unknown_trader_trades(spark, tables_dir) -> DataFrame:
+    from quotelens.operators.trade_quality import unknown_trader_trades
+
+    return unknown_trader_trades(_trades(spark, tables_dir), TB.read_counterparty_master(spark, tables_dir))
+
+
+def run_counterparty_groups(spark, tables_dir) -> DataFrame:
+    from quotelens.operators.graph import counterparty_groups
+
+    return counterparty_groups(TB.read_counterparty_master(spark, tables_dir), TB.read_trade_reports(spark, tables_dir))
+
+
+# Master data
+
+
+def run_read_counterparties(spark, tables_dir, n: int | None = None) -> DataFrame:
+    from quotelens.sources.masters import read_counterparties
+
+    return read_counterparties(TB.read_counterparty_master(spark, tables_dir), n)
+
+
+def run_read_instruments(spark, tables_dir, n: int | None = None) -> DataFrame:
+    from quotelens.sources.masters import read_instruments
+
+    return read_instruments(TB.read_instrument_master(spark, tables_dir), n)
+
+
+def run_clean_counterparties(spark, tables_dir) -> DataFrame:
+    from quotelens.sources.masters import clean_counterparties
+
+    return clean_counterparties(TB.read_counterparty_master(spark, tables_dir))
+
+
+# Summaries and approximations
+
+
+def run_instrument_daily_summary(spark, tables_dir) -> DataFrame:
+    from quotelens.operators.summaries import instrument_daily_summary
+
+    return instrument_daily_summary(_trades(spark, tables_dir))
+
+
+def run_top_entities_per_instrument(spark, tables_dir, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+    from quotelens.operators.summaries import top_entities_per_instrument
+
+    return top_entities_per_instrument(_trades(spark, tables_dir), as_of, k)
+
+
+def run_top_instruments_by_volume(spark, tables_dir, as_of=DEFAULT_AS_OF, k: int = 20) -> DataFrame:
+    from quotelens.operators.summaries import top_instruments_by_volume
+
+    return top_instruments_by_volume(_trades(spark, tables_dir), as_of, k)
+
+
+def run_approx_instrument_price_quantiles(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from quotelens.operators.approx import approx_instrument_price_quantiles
+
+    return approx_instrument_price_quantiles(_trades(spark, tables_dir), as_of)
+
+
+def run_approx_distinct_traders_per_instrument(spark, tables_dir) -> DataFrame:
+    from quotelens.operators.approx import approx_distinct_traders_per_instrument
+
+    return approx_distinct_traders_per_instrument(TB.read_trade_reports(spark, tables_dir))
+
+
+def run_approx_heavy_instruments(spark, tables_dir, share: float = 0.01, error: float = 0.001) -> DataFrame:
+    from quotelens.operators.approx import approx_heavy_instruments
+
+    return approx_heavy_instruments(_trades(spark, tables_dir), share, error)
+
+
+# Daily history and modelling
+
+
+def run_backfill_daily_pair_metrics(
+    spark, tables_dir, first=dt.date(2026, 6, 1), last=DEFAULT_AS_OF
+) -> DataFrame:
+    """Pair metrics for every day of the range, written partitioned by as-of date."""
+    from quotelens.operators.backfill import backfill_daily_pair_metrics
+    from quotelens.plans.jobs import write_dated_partition
+
+    path = new_work_dir(spark, "backfill_daily_pair_metrics")
+    write_dated_partition(backfill_daily_pair_metrics(_trades(spark, tables_dir), first, last), path)
+    from quotelens.operators.backfill import BACKFILL_COLUMNS
+
+    return spark.read.parquet(path).select(*BACKFILL_COLUMNS)
+
+
+def run_strike_probability_model(
+    spark, tables_dir, cutoff=dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    from quotelens.operators.model import strike_probability_model
+
+    return strike_probability_model(_requests(spark, tables_dir), _trades(spark, tables_dir), cutoff)
+
+
+# Synthetic data
+
+SYNTH_AS_OF_TIME = dt.datetime(2026, 6, 30, tzinfo=dt.timezone.utc)
+SYNTH_SEED = 42
+
+
+def run_generate_trades(spark, tables_dir, as_of_time=SYNTH_AS_OF_TIME, seed: int = SYNTH_SEED, n: int | None = 10) -> DataFrame:
+    from quotelens.operators.synth import generate_trades
+    from quotelens.sources.masters import read_counterparties, read_instruments
+
+    return generate_trades(
+        read_counterparties(TB.read_counterparty_master(spark, tables_dir), n),
+        read_instruments(TB.read_instrument_master(spark, tables_dir), n),
+        as_of_time,
+        seed,
+    )
+
+
+def run_write_trade_reports(spark, tables_dir) -> DataFrame:
+    """Write the archive as ordered JSON lines under wire names and read the folder back."""
+    from quotelens.operators.synth import read_trade_report_json, write_trade_reports
+
+    path = new_work_dir(spark, "write_trade_reports")
+    write_trade_reports(TB.read_trade_reports(spark, tables_dir), path)
+    return read_trade_report_json(spark, path)
+
+
+def run_requests_from_trades(spark, tables_dir) -> DataFrame:
+    """Rebuild the request behind each trade and write them as a JSON request log."""
+    from quotelens.operators.synth import requests_from_trades, write_request_json
+
+    requests = requests_from_trades(_trades(spark, tables_dir))
+    path = new_work_dir(spark, "requests_from_trades")
+    requests.write.mode("overwrite").parquet(path + "/table")
+    stored = spark.read.parquet(path + "/table")
+    write_request_json(stored, path + "/json")
+    return stored
+
+
+def run_synthesize_trade_archive(spark, tables_dir, as_of_time=SYNTH_AS_OF_TIME, seed: int = SYNTH_SEED, n: int | None = 10) -> DataFrame:
+    from quotelens.plans.jobs import synthesize_archive
+
+    stored = synthesize_archive(
+        spark,
+        TB.read_counterparty_master(spark, tables_dir),
+        TB.read_instrument_master(spark, tables_dir),
+        as_of_time,
+        seed,
+        new_work_dir(spark, "synthesize_trade_archive"),
+        n,
+    )
+    return stored.select(
+        "trade_report_id", "trader_id", "entity_id", "security_id", "last_qty", "last_px",
+        "trade_date", "transact_time", "side", "order_id", "currency",
+    )
