@@ -491,3 +491,117 @@ def run_synthesize_trade_archive(spark, tables_dir, as_of_time=SYNTH_AS_OF_TIME,
         "trade_report_id", "trader_id", "entity_id", "security_id", "last_qty", "last_px",
         "trade_date", "transact_time", "side", "order_id", "currency",
     )
+
+
+# Streams over the raw tables, run until caught up
+
+
+def _stream_dirs(spark, job: str) -> tuple[str, str]:
+    base = new_work_dir(spark, job)
+    return base + "/out", base + "/checkpoint"
+
+
+def _messages_stream(spark, tables_dir):
+    from quotelens.streaming.sources import read_message_stream
+
+    return read_message_stream(spark, tables_dir, glob="rfq_messages.parquet")
+
+
+def _reports_stream(spark, tables_dir):
+    from quotelens.streaming.sources import read_trade_report_stream
+
+    return read_trade_report_stream(spark, tables_dir, glob="trade_reports.parquet")
+
+
+def run_read_request_stream(spark, tables_dir) -> DataFrame:
+    from quotelens.streaming.jobs import stream_raw_lines
+    from quotelens.streaming.sources import read_request_stream
+
+    out, ck = _stream_dirs(spark, "read_request_stream")
+    stream_raw_lines(read_request_stream(spark, tables_dir, glob="rfq_messages.parquet"), out, ck, available_now=True).awaitTermination()
+    return spark.read.parquet(out).select("log_partition", "log_offset", "received_at", "value")
+
+
+def run_append_request_log(spark, tables_dir) -> DataFrame:
+    from quotelens.streaming.jobs import append_request_log
+
+    out, ck = _stream_dirs(spark, "append_request_log")
+    append_request_log(_messages_stream(spark, tables_dir), out, ck, available_now=True).awaitTermination()
+    return spark.read.parquet(out).select("batch_id", "log_partition", "log_offset", "received_at", "message")
+
+
+def run_stream_validate_requests(spark, tables_dir) -> DataFrame:
+    from quotelens.streaming.jobs import stream_validate_requests
+
+    out, ck = _stream_dirs(spark, "stream_validate_requests")
+    stream_validate_requests(_messages_stream(spark, tables_dir), out + "/accepted", out + "/quarantine", ck, available_now=True).awaitTermination()
+    cols = RQ.validate_requests(TB.read_rfq_messages(spark, tables_dir)).columns
+    parts = []
+    for sub in ("accepted", "quarantine"):
+        try:
+            parts.append(spark.read.parquet(f"{out}/{sub}").select(*cols))
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+def run_stream_dedupe_redelivered_requests(spark, tables_dir) -> DataFrame:
+    from quotelens.streaming.jobs import stream_dedupe_redelivered_requests
+
+    out, ck = _stream_dirs(spark, "stream_dedupe_redelivered_requests")
+    stream_dedupe_redelivered_requests(_messages_stream(spark, tables_dir), out, ck, available_now=True).awaitTermination()
+    return spark.read.parquet(out).select("log_partition", "log_offset", "received_at", "message")
+
+
+def run_stream_running_strike_rate(spark, tables_dir) -> DataFrame:
+    from quotelens.streaming.jobs import stream_running_strike_rate
+
+    out, ck = _stream_dirs(spark, "stream_running_strike_rate")
+    stream_running_strike_rate(_messages_stream(spark, tables_dir), _trades(spark, tables_dir), out, ck, available_now=True).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def run_stream_latest_requests(spark, tables_dir, n: int = 5) -> DataFrame:
+    from quotelens.streaming.jobs import latest_requests_table, stream_latest_requests
+
+    out, ck = _stream_dirs(spark, "stream_latest_requests")
+    stream_latest_requests(_messages_stream(spark, tables_dir), out, ck, n, available_now=True).awaitTermination()
+    return latest_requests_table(spark, out)
+
+
+def run_stream_daily_trade_rollups(spark, tables_dir, lateness_days: int = 3) -> DataFrame:
+    from quotelens.streaming.jobs import rollups_table, stream_daily_trade_rollups
+
+    out, ck = _stream_dirs(spark, "stream_daily_trade_rollups")
+    stream_daily_trade_rollups(_reports_stream(spark, tables_dir), out, ck, lateness_days, available_now=True).awaitTermination()
+    return rollups_table(spark, out)
+
+
+def run_stream_trade_archive_ingest(spark, tables_dir) -> DataFrame:
+    from quotelens.streaming.jobs import compact_archive, stream_trade_archive_ingest
+
+    out, ck = _stream_dirs(spark, "stream_trade_archive_ingest")
+    stream_trade_archive_ingest(_reports_stream(spark, tables_dir), out, ck, available_now=True).awaitTermination()
+    return compact_archive(spark, out)
+
+
+def run_serve_request_stream(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The live service over the logged messages, with a fixed as-of date."""
+    from quotelens.streaming.jobs import serve_request_stream, served_table
+
+    out, ck = _stream_dirs(spark, "serve_request_stream")
+    serve_request_stream(spark, _messages_stream(spark, tables_dir), _trades(spark, tables_dir), out, ck, as_of, available_now=True).awaitTermination()
+    return served_table(spark, out)
+
+
+def run_enrich_stream_live_clock(spark, tables_dir) -> DataFrame:
+    """The live service taking each batch's UTC wall-clock date as its as-of date."""
+    from quotelens.streaming.jobs import serve_request_stream, served_table
+
+    out, ck = _stream_dirs(spark, "enrich_stream_live_clock")
+    serve_request_stream(spark, _messages_stream(spark, tables_dir), _trades(spark, tables_dir), out, ck, None, available_now=True).awaitTermination()
+    return served_table(spark, out)
