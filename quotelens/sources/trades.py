@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotelens.sources.report import LoadReport, observe_load
 
@@ -76,3 +77,39 @@ def trade_history(reports: DataFrame) -> DataFrame:
     last_qty, last_px, trade_date, side, received_at.
     """
     return first_delivery(reports, TRADE_FIELDS)
+
+
+# Trade reports as JSON lines under their wire (FIX) names, as the original service read them.
+TRADE_JSON_SCHEMA = T.StructType(
+    [
+        T.StructField("TraderId", T.LongType()),
+        T.StructField("EntityId", T.LongType()),
+        T.StructField("SecurityID", T.StringType()),
+        T.StructField("OrderID", T.LongType()),
+        T.StructField("LastQty", T.LongType()),
+        T.StructField("LastPx", T.DoubleType()),
+        T.StructField("TradeDate", T.DateType()),
+        T.StructField("Currency", T.StringType()),
+        T.StructField("Side", T.LongType()),
+    ]
+)
+
+
+def read_trades_json(spark, path: str) -> DataFrame:
+    """JSON-lines trade reports (either quote style) as the nine trade columns.
+
+    The schema is fixed: other keys are ignored and only these nine fields are
+    read, so the scan never infers types from the data.
+    """
+    raw = spark.read.schema(TRADE_JSON_SCHEMA).option("allowSingleQuotes", "true").option("dateFormat", "yyyy-MM-dd").json(path)
+    return raw.select(
+        F.col("TraderId").alias("trader_id"),
+        F.col("EntityId").alias("entity_id"),
+        F.col("SecurityID").alias("instrument_id"),
+        F.col("OrderID").alias("order_id"),
+        F.col("LastQty").alias("qty"),
+        F.col("LastPx").alias("price"),
+        F.col("TradeDate").alias("trade_date"),
+        F.col("Currency").alias("currency"),
+        F.col("Side").alias("side"),
+    )
