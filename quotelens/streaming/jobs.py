@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quotelens import schemas
-from quotelens.functions.text import exact_long
+from quotelens.functions.text import exact_long, utc_date
 from quotelens.operators import metrics as M
 from quotelens.operators.enrich import REQUEST_COLUMNS, dated_metric_tables
 from quotelens.sources import requests as RQ
@@ -405,19 +405,27 @@ def serve_batch(
     checked = RQ.validate_requests(batch).persist()
     write_batch(checked.filter(F.col("reject_reason").isNotNull()), f"{out_dir}/quarantine", batch_id)
 
-    # One request per stream position: offsets grow within a partition, so a
-    # position at or below the highest one already served is a redelivery.
+    # One request per stream position. A redelivered record carries the same
+    # arrival time as its first delivery, so only positions served on the batch's
+    # own arrival days need checking; the served-position table is partitioned
+    # by arrival day and pruned to those days.
     accepted = RQ.accepted(checked).drop("message").distinct()
-    served_upto = _previous(spark, f"{out_dir}/positions", batch_id)
-    if served_upto is not None:
-        accepted = accepted.join(F.broadcast(served_upto), "log_partition", "left").filter(
-            F.col("max_offset").isNull() | (F.col("log_offset") > F.col("max_offset"))
-        ).drop("max_offset")
+    served = read_table(spark, f"{out_dir}/served_positions")
+    if served is not None:
+        first_seen, last_seen = batch.agg(F.min("received_at"), F.max("received_at")).first()
+        if first_seen is not None:
+            earlier = served.filter(
+                (F.col("batch_id") < F.lit(int(batch_id)))
+                & F.col("day").between(F.lit(first_seen.date() - dt.timedelta(days=1)), F.lit(last_seen.date() + dt.timedelta(days=1)))
+            ).select("log_partition", "log_offset")
+            accepted = accepted.join(earlier, ["log_partition", "log_offset"], "left_anti")
     accepted = accepted.persist()
-    positions = accepted.groupBy("log_partition").agg(F.max("log_offset").alias("max_offset"))
-    if served_upto is not None:
-        positions = positions.unionByName(served_upto).groupBy("log_partition").agg(F.max("max_offset").alias("max_offset"))
-    write_batch(positions, f"{out_dir}/positions", batch_id)
+    write_batch(
+        accepted.select("log_partition", "log_offset", utc_date("received_at").alias("day")),
+        f"{out_dir}/served_positions",
+        batch_id,
+        "day",
+    )
 
     # Strike rate on arrival: totals of earlier batches plus a running count in this one.
     events = fill_events(accepted, trades)
