@@ -1,9 +1,9 @@
 """Enrichment: the fifteen quote metrics attached to every request.
 
-The reference design issues one query per metric per request. Here the trade
-history is aggregated once per key (pair, instrument, entity, trader) and the
-requests are left-joined to those aggregates, so the number of scans does not
-grow with the number of requests. A key with no trades in a window gives 0,
+Rather than one query per metric per request, the trade history is aggregated
+once per key (pair, instrument, entity, trader) and the requests are
+left-joined to those aggregates, so the number of scans does not grow with the
+number of requests. A key with no trades in a window gives 0,
 0.0 or the ratio marker ``-1``.
 
 Join strategy is left to adaptive execution: the per-key aggregates are small
@@ -56,9 +56,14 @@ def _with_defaults(df: DataFrame, columns) -> DataFrame:
     )
 
 
-def dated_metric_tables(trades: DataFrame, as_of, compat: bool = False, restrict: bool = True):
-    """Pair, instrument and entity metric tables as of one date, from one rollup."""
-    rollup = M.pair_day_rollup(trades)
+def dated_metric_tables(
+    trades: DataFrame, as_of, compat: bool = False, restrict: bool = True, rollup: DataFrame | None = None
+):
+    """Pair, instrument and entity metric tables as of one date, from one rollup.
+
+    ``rollup`` is the pair-day rollup of ``trades`` when it is already stored.
+    """
+    rollup = M.pair_day_rollup(trades) if rollup is None else rollup
     pairs = M.pair_metrics(rollup, as_of, compat, restrict).select(*M.PAIR_KEYS, *PAIR_OUT)
     instruments = M.instrument_metrics(rollup, as_of, compat, restrict)
     entities = M.entity_metrics(rollup, as_of, compat, restrict)

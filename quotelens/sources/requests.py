@@ -52,15 +52,13 @@ REJECT_REASONS = (
 )
 
 
-def parse_message(message: Column) -> Column:
-    """A struct of the typed request fields of one message text, plus flags.
+def parsed_fields(text: Column, raw: Column) -> Column:
+    """A struct of the typed request fields from the trimmed text and its JSON struct.
 
     Fields: request_id, trader_id, entity_id, instrument_id, qty, price, side,
     is_blank, is_object. When the trimmed text is not one complete JSON object
     every typed field is null.
     """
-    text = trim_ws(message)
-    raw = F.from_json(text, _JSON_SCHEMA, _JSON_OPTIONS)
     is_blank = F.coalesce(text == F.lit(""), F.lit(True))
     is_object = (
         ~is_blank
@@ -87,8 +85,37 @@ def parse_message(message: Column) -> Column:
     )
 
 
+def spread_for_parsing(messages: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer splits than there are cores.
+
+    Parsing is CPU-bound; a log delivered as one or two large files would
+    otherwise be parsed by one or two tasks. Inputs that already have enough
+    splits (any archive-sized log) are left as they are, and streaming inputs
+    are never reshuffled.
+    """
+    if messages.isStreaming:
+        return messages
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() >= cores:
+        return messages
+    return messages.repartition(cores)
+
+
 def _parsed(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("_p", parse_message(F.col("message")))
+    """Messages with ``_p``, the parsed struct.
+
+    The trimmed text and the JSON struct are each produced by a one-row
+    ``explode``: later expressions then read them as columns, and the optimizer
+    cannot copy the JSON parse into every filter and field that uses it, so each
+    message is trimmed and parsed exactly once.
+    """
+    staged = spread_for_parsing(messages).select(
+        "*", F.explode(F.array(trim_ws(F.col("message")))).alias("_text")
+    )
+    staged = staged.select(
+        "*", F.explode(F.array(F.from_json(F.col("_text"), _JSON_SCHEMA, _JSON_OPTIONS))).alias("_raw")
+    )
+    return staged.withColumn("_p", parsed_fields(F.col("_text"), F.col("_raw"))).drop("_text", "_raw")
 
 
 def parse_requests(messages: DataFrame) -> DataFrame:

@@ -134,10 +134,24 @@ RUNNING_SCHEMA = T.StructType(
 RUNNING_STATE = T.StructType([T.StructField("requests", T.LongType()), T.StructField("matches", T.LongType())])
 
 
-def fill_events(requests: DataFrame, trades: DataFrame) -> DataFrame:
+def fills_by_order(trades: DataFrame) -> DataFrame:
+    """Number of fills per (order id, filling trader) in the static trade history."""
+    return trades.groupBy("order_id", "trader_id").agg(F.count(F.lit(1)).alias("fills"))
+
+
+def stored_fills(spark: SparkSession, trades: DataFrame, path: str) -> DataFrame:
+    """Fill counts written once and read back, so a stream joins a stored table instead
+    of re-aggregating the trade history in every micro-batch."""
+    fills_by_order(trades).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def fill_events(requests: DataFrame, fills: DataFrame) -> DataFrame:
     """Per request: one event for its trader (a request) and one per filling trader
-    (that trader's fills of it), all at the request's arrival position."""
-    fills = trades.groupBy("order_id", "trader_id").agg(F.count(F.lit(1)).alias("fills"))
+    (that trader's fills of it), all at the request's arrival position.
+
+    ``fills`` is ``fills_by_order`` of the trade history.
+    """
     req = requests.select(*ARRIVAL, "trader_id", exact_long("request_id").alias("numeric_id"))
     asked = req.select(*ARRIVAL, "trader_id", F.lit(1).cast("long").alias("req"), F.lit(0).cast("long").alias("mat"))
     filled = req.join(fills, req["numeric_id"] == fills["order_id"], "inner").select(
@@ -171,10 +185,13 @@ def _running_counts(key, frames: Iterator[pd.DataFrame], state: GroupState) -> I
     yield out
 
 
-def running_strike_rate_stream(requests: DataFrame, trades: DataFrame) -> DataFrame:
-    """Each request's strike rate on arrival, keeping per-trader totals in streaming state."""
+def running_strike_rate_stream(requests: DataFrame, fills: DataFrame) -> DataFrame:
+    """Each request's strike rate on arrival, keeping per-trader totals in streaming state.
+
+    ``fills`` is ``fills_by_order`` of the trade history, preferably stored.
+    """
     return (
-        fill_events(requests, trades)
+        fill_events(requests, fills)
         .groupBy("trader_id")
         .applyInPandasWithState(_running_counts, RUNNING_SCHEMA, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
     )
@@ -183,7 +200,8 @@ def running_strike_rate_stream(requests: DataFrame, trades: DataFrame) -> DataFr
 def stream_running_strike_rate(
     messages: DataFrame, trades: DataFrame, out_path: str, checkpoint: str, trigger="1 second", available_now=False
 ) -> StreamingQuery:
-    rates = running_strike_rate_stream(accepted_requests(messages), trades)
+    fills = stored_fills(messages.sparkSession, trades, f"{out_path}__fills")
+    rates = running_strike_rate_stream(accepted_requests(messages), fills)
     return _start(rates.writeStream.format("parquet").option("path", out_path), checkpoint, trigger, available_now)
 
 
@@ -294,7 +312,16 @@ def stream_daily_trade_rollups(
             earlier = seen.filter((F.col("batch_id") < batch_id) & (F.col("trade_date") >= F.lit(horizon)))
             first = first.join(earlier.select("trade_report_id"), "trade_report_id", "left_anti")
         first = first.persist()
-        write_batch(first.select("trade_report_id", "trade_date"), f"{out_dir}/seen", batch_id, "trade_date")
+        # Seen ids are a set: appending again on a replay is harmless, as batch b
+        # reads only ids of earlier batches.
+        (
+            first.select("trade_report_id", "trade_date")
+            .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+            .repartition(spark.sparkContext.defaultParallelism, "trade_date")
+            .write.mode("append")
+            .partitionBy("trade_date")
+            .parquet(f"{out_dir}/seen")
+        )
         write_batch(M.pair_day_rollup(first), f"{out_dir}/deltas", batch_id)
         first.unpersist()
         batch.unpersist()
@@ -360,21 +387,25 @@ SERVED_COLUMNS = [c for c in REQUEST_COLUMNS if c not in ("qty", "price", "side"
 
 
 class MetricTables:
-    """The dated metric tables for one as-of date, computed once and stored.
+    """The static side of the service, computed once and stored: fill counts per order,
+    and the dated metric tables for one as-of date.
 
-    With a fixed date they are built before the stream starts; with the live
-    clock they are rebuilt the first time a batch runs on a new day.
+    With a fixed date the metric tables are built before the stream starts; with
+    the live clock they are rebuilt the first time a batch runs on a new day.
     """
 
     def __init__(self, spark: SparkSession, trades: DataFrame, out_dir: str):
         self.spark, self.trades, self.out_dir = spark, trades, out_dir
         self._date = None
         self._tables = None
+        self.fills = stored_fills(spark, trades, f"{out_dir}/fills_by_order")
+        M.pair_day_rollup(trades).write.mode("overwrite").parquet(f"{out_dir}/pair_day_rollup")
+        self.rollup = spark.read.parquet(f"{out_dir}/pair_day_rollup")
 
     def for_date(self, as_of: dt.date):
         if as_of != self._date:
             base = f"{self.out_dir}/metrics/as_of={as_of.isoformat()}"
-            tables = dated_metric_tables(self.trades, as_of)
+            tables = dated_metric_tables(self.trades, as_of, rollup=self.rollup)
             stored = []
             for name, table in zip(("pairs", "instruments", "entities"), tables):
                 table.write.mode("overwrite").parquet(f"{base}/{name}")
@@ -420,15 +451,22 @@ def serve_batch(
             ).select("log_partition", "log_offset")
             accepted = accepted.join(earlier, ["log_partition", "log_offset"], "left_anti")
     accepted = accepted.persist()
-    write_batch(
-        accepted.select("log_partition", "log_offset", utc_date("received_at").alias("day")),
-        f"{out_dir}/served_positions",
-        batch_id,
-        "day",
+    # Served positions are a set: a replayed batch may append its positions a
+    # second time without harm, since batch b reads only rows of earlier batches.
+    # Appending avoids a partition-overwrite commit per day, and clustering by
+    # day keeps a catch-up batch that spans years to one file per day.
+    cores = spark.sparkContext.defaultParallelism
+    (
+        accepted.select("log_partition", "log_offset", utc_date("received_at").alias("day"))
+        .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        .repartition(cores, "day")
+        .write.mode("append")
+        .partitionBy("day")
+        .parquet(f"{out_dir}/served_positions")
     )
 
     # Strike rate on arrival: totals of earlier batches plus a running count in this one.
-    events = fill_events(accepted, trades)
+    events = fill_events(accepted, metric_tables.fills)
     before = _previous(spark, f"{out_dir}/trader_totals", batch_id)
     in_batch = Window.partitionBy("trader_id").orderBy(*ARRIVAL).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     running = events.select(
@@ -464,7 +502,8 @@ def serve_batch(
         F.col("strike_rate").cast("double"),
     )
     write_batch(out, f"{out_dir}/enriched", batch_id)
-    write_batch(sinks.published_json(out).select("json"), f"{out_dir}/published", batch_id, format="text")
+    stored = spark.read.parquet(f"{out_dir}/enriched").filter(F.col("batch_id") == F.lit(int(batch_id)))
+    write_batch(sinks.published_json(stored).select("json"), f"{out_dir}/published", batch_id, format="text")
     accepted.unpersist()
     checked.unpersist()
     batch.unpersist()

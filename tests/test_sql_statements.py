@@ -1,4 +1,4 @@
-"""Each query that has reference SQL beside its code equals that SQL run in DuckDB."""
+"""Each query with a SQL statement of its result beside its code equals that statement run in DuckDB."""
 
 from pathlib import Path
 
@@ -22,7 +22,7 @@ def duck(tables_dir):
 
 
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=[p.stem for p in SQL_FILES])
-def test_query_matches_reference_sql(spark, sf001, sql_file):
+def test_query_matches_its_sql_statement(spark, sf001, sql_file):
     expected = duck(sf001).execute(sql_file.read_text()).df()
     run = getattr(runs, "run_" + sql_file.stem)
     actual = run(spark, sf001).toPandas()
