@@ -21,10 +21,14 @@ def duck(tables_dir):
     return con
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=[p.stem for p in SQL_FILES])
-def test_query_matches_its_sql_statement(spark, sf001, sql_file):
-    expected = duck(sf001).execute(sql_file.read_text()).df()
+def test_query_matches_its_sql_statement(spark, data_root, tables, sql_file):
+    folder = f"{data_root}/{tables}"
+    if not Path(folder).is_dir():
+        pytest.skip(f"no {tables} tables")
+    expected = duck(folder).execute(sql_file.read_text()).df()
     run = getattr(runs, "run_" + sql_file.stem)
-    actual = run(spark, sf001).toPandas()
+    actual = run(spark, folder).toPandas()
     assert_same_rows(actual[list(expected.columns)] if set(expected.columns) <= set(actual.columns) else actual, expected)
     assert list(actual.columns) == list(expected.columns)
