@@ -180,15 +180,18 @@ TRADE_REPORT_WIRE_SCHEMA = T.StructType(
 
 def write_trade_reports(reports: DataFrame, path: str) -> None:
     """Trade reports as JSON lines under their wire names, ordered by
-    (TransactTime, OrderID) across files: a global sort range-partitions the rows,
-    and file names follow partition order."""
+    (TransactTime, OrderID) across files: rows are range-partitioned into as many
+    files as the session's shuffle partitions and sorted within each, and file
+    names follow partition order."""
     wire = reports.select(
         *[
             (F.date_format(F.col(ours), "yyyy-MM-dd") if ours == "trade_date" else F.col(ours)).alias(wire_name)
             for wire_name, ours in schemas.TRADE_REPORT_WIRE
         ]
     )
-    wire.orderBy("TransactTime", "OrderID").write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    files = max(2, int(reports.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = wire.repartitionByRange(files, "TransactTime", "OrderID").sortWithinPartitions("TransactTime", "OrderID")
+    ordered.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
 def read_trade_report_json(spark, path: str) -> DataFrame:
