@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelens import schemas
 from quotelens.operators import enrich as E
 from quotelens.sources import requests as RQ
 from quotelens.sources import sinks
@@ -24,6 +25,30 @@ class EnrichOutputs:
     enriched: str
     quarantine: str
     published: str
+    validated: str
+    trade_history: str
+
+
+def stage_validated(messages: DataFrame, path: str) -> None:
+    """Parse and check every message once; store the result partitioned by status.
+
+    Accepted rows keep their typed fields only; rejected rows also keep the raw
+    message, so the quarantine holds the text that failed.
+    """
+    checked = RQ.validate_requests(messages)
+    status = F.when(F.col("reject_reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    (
+        checked.withColumn("status", status)
+        .withColumn("message", F.when(F.col("status") == "rejected", F.col("message")))
+        .write.mode("overwrite")
+        .partitionBy("status")
+        .parquet(path)
+    )
+
+
+def stage_trade_history(reports: DataFrame, path: str) -> None:
+    """De-duplicate the delivered reports once and store the trade columns metrics read."""
+    trade_history(reports).drop("received_at").write.mode("overwrite").parquet(path)
 
 
 def enrich_and_publish(
@@ -36,13 +61,29 @@ def enrich_and_publish(
 ) -> tuple[DataFrame, EnrichOutputs]:
     """Quarantine rejected messages, enrich accepted requests, publish JSON records.
 
-    Writes ``quarantine`` (rejected rows with raw message and reason),
-    ``enriched`` (one row per request) and ``published`` (JSON lines).
+    Messages are parsed once and trades de-duplicated once; both are stored and
+    every later step reads the stored tables. Writes ``quarantine`` (rejected
+    rows with raw message and reason), ``enriched`` (one row per request) and
+    ``published`` (JSON lines).
     """
-    paths = EnrichOutputs(f"{out_dir}/enriched", f"{out_dir}/quarantine", f"{out_dir}/published")
-    RQ.rejected(RQ.validate_requests(messages)).write.mode("overwrite").parquet(paths.quarantine)
-    requests = RQ.request_log(messages)
-    enriched = E.enrich_requests(requests, trade_history(reports), as_of, compat=compat)
+    paths = EnrichOutputs(
+        f"{out_dir}/enriched",
+        f"{out_dir}/quarantine",
+        f"{out_dir}/published",
+        f"{out_dir}/validated",
+        f"{out_dir}/trade_history",
+    )
+    stage_validated(messages, paths.validated)
+    stage_trade_history(reports, paths.trade_history)
+    validated = spark.read.parquet(paths.validated)
+    validated.filter(F.col("status") == "rejected").drop("status").write.mode("overwrite").parquet(paths.quarantine)
+    requests = (
+        validated.filter(F.col("status") == "accepted")
+        .select(*[f.name for f in schemas.REQUESTS.fields])
+        .distinct()
+    )
+    trades = spark.read.parquet(paths.trade_history)
+    enriched = E.enrich_requests(requests, trades, as_of, compat=compat)
     enriched.write.mode("overwrite").parquet(paths.enriched)
     stored = spark.read.parquet(paths.enriched)
     sinks.write_text_lines(sinks.published_json(stored), paths.published)
