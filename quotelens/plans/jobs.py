@@ -17,6 +17,7 @@ from quotelens import schemas
 from quotelens.operators import enrich as E
 from quotelens.sources import requests as RQ
 from quotelens.sources import sinks
+from quotelens.session import stage
 from quotelens.sources.trades import trade_history
 
 
@@ -102,7 +103,8 @@ def write_dated_partition(df: DataFrame, path: str, date_col: str = "as_of") ->
 
 def snapshot_metrics(spark: SparkSession, reports: DataFrame, as_of, path: str) -> DataFrame:
     """Write the metric snapshot for one as-of date into a date-partitioned table."""
-    write_dated_partition(E.metrics_snapshot(trade_history(reports), as_of), path)
+    trades = stage(trade_history(reports).drop("received_at"))
+    write_dated_partition(E.metrics_snapshot(trades, as_of), path)
     return spark.read.parquet(path).filter(F.col("as_of") == F.lit(as_of).cast("date"))
 
 

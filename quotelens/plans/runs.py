@@ -22,7 +22,7 @@ from quotelens.operators import enrich as E
 from quotelens.operators import fills as FL
 from quotelens.operators import metrics as M
 from quotelens.operators import requests as R
-from quotelens.session import new_work_dir
+from quotelens.session import new_work_dir, stage
 from quotelens.sources import requests as RQ
 from quotelens.sources import tables as TB
 from quotelens.sources.trades import load_trade_archive, trade_history
@@ -30,12 +30,16 @@ from quotelens.sources.trades import load_trade_archive, trade_history
 DEFAULT_AS_OF = dt.date(2026, 6, 30)
 
 
-def _trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trade_history(TB.read_trade_reports(spark, tables_dir))
+def _trades(spark: SparkSession, tables_dir: str, staged: bool = False) -> DataFrame:
+    """First-delivery trades; ``staged`` stores them once for jobs that read them in several branches."""
+    trades = trade_history(TB.read_trade_reports(spark, tables_dir))
+    return stage(trades.drop("received_at")) if staged else trades
 
 
-def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RQ.request_log(TB.read_rfq_messages(spark, tables_dir))
+def _requests(spark: SparkSession, tables_dir: str, staged: bool = False) -> DataFrame:
+    """The typed request log; ``staged`` stores it once for jobs that read it in several branches."""
+    requests = RQ.request_log(TB.read_rfq_messages(spark, tables_dir))
+    return stage(requests) if staged else requests
 
 
 # Loading and parsing
@@ -141,11 +145,11 @@ def run_match_fills(spark, tables_dir) -> DataFrame:
 
 
 def run_strike_rate(spark, tables_dir) -> DataFrame:
-    return FL.strike_rate(_trades(spark, tables_dir), _requests(spark, tables_dir))
+    return FL.strike_rate(_trades(spark, tables_dir, staged=True), _requests(spark, tables_dir, staged=True))
 
 
 def run_running_strike_rate(spark, tables_dir) -> DataFrame:
-    return FL.running_strike_rate(_trades(spark, tables_dir), _requests(spark, tables_dir))
+    return FL.running_strike_rate(_trades(spark, tables_dir, staged=True), _requests(spark, tables_dir, staged=True))
 
 
 def run_unfilled_requests(spark, tables_dir) -> DataFrame:
@@ -165,24 +169,24 @@ def run_multi_fill_requests(spark, tables_dir) -> DataFrame:
 
 def run_enrich_requests_plain(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Enriched requests as a lazy frame, without writing anything."""
-    return E.enrich_requests(_requests(spark, tables_dir), _trades(spark, tables_dir), as_of)
+    return E.enrich_requests(_requests(spark, tables_dir, staged=True), _trades(spark, tables_dir, staged=True), as_of)
 
 
 def run_enrich_requests_compat(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    out = E.enrich_requests(_requests(spark, tables_dir), _trades(spark, tables_dir), as_of, compat=True)
+    out = E.enrich_requests(_requests(spark, tables_dir, staged=True), _trades(spark, tables_dir, staged=True), as_of, compat=True)
     return out.drop("qty", "price", "side")
 
 
 def run_enrich_point_in_time(spark, tables_dir) -> DataFrame:
-    return E.enrich_point_in_time(_requests(spark, tables_dir), _trades(spark, tables_dir))
+    return E.enrich_point_in_time(_requests(spark, tables_dir, staged=True), _trades(spark, tables_dir, staged=True))
 
 
 def run_metrics_snapshot_plain(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return E.metrics_snapshot(_trades(spark, tables_dir), as_of)
+    return E.metrics_snapshot(_trades(spark, tables_dir, staged=True), as_of)
 
 
 def run_request_price_deviation(spark, tables_dir) -> DataFrame:
-    return E.request_price_deviation(_requests(spark, tables_dir), _trades(spark, tables_dir))
+    return E.request_price_deviation(_requests(spark, tables_dir, staged=True), _trades(spark, tables_dir, staged=True))
 
 
 # Request log reviews
@@ -273,14 +277,14 @@ DEFAULT_CUSTOM_METRICS = (
 
 
 def run_custom_metric(spark, tables_dir, as_of=DEFAULT_AS_OF, metrics=DEFAULT_CUSTOM_METRICS) -> DataFrame:
-    return E.custom_metric(_requests(spark, tables_dir), _trades(spark, tables_dir), as_of, list(metrics))
+    return E.custom_metric(_requests(spark, tables_dir, staged=True), _trades(spark, tables_dir, staged=True), as_of, list(metrics))
 
 
 def run_custom_metric_set(
     spark, tables_dir, as_of=DEFAULT_AS_OF, standard=("pair_volume_month", "strike_rate"), custom=()
 ) -> DataFrame:
     return E.custom_metric_set(
-        _requests(spark, tables_dir), _trades(spark, tables_dir), as_of, list(standard), list(custom)
+        _requests(spark, tables_dir, staged=True), _trades(spark, tables_dir, staged=True), as_of, list(standard), list(custom)
     )
 
 
@@ -422,7 +426,7 @@ def run_backfill_daily_pair_metrics(
     from quotelens.plans.jobs import write_dated_partition
 
     path = new_work_dir(spark, "backfill_daily_pair_metrics")
-    write_dated_partition(backfill_daily_pair_metrics(_trades(spark, tables_dir), first, last), path)
+    write_dated_partition(backfill_daily_pair_metrics(_trades(spark, tables_dir, staged=True), first, last), path)
     from quotelens.operators.backfill import BACKFILL_COLUMNS
 
     return spark.read.parquet(path).select(*BACKFILL_COLUMNS)
@@ -433,7 +437,7 @@ def run_strike_probability_model(
 ) -> DataFrame:
     from quotelens.operators.model import strike_probability_model
 
-    return strike_probability_model(_requests(spark, tables_dir), _trades(spark, tables_dir), cutoff)
+    return strike_probability_model(_requests(spark, tables_dir, staged=True), _trades(spark, tables_dir, staged=True), cutoff)
 
 
 # Synthetic data

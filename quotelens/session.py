@@ -53,3 +53,14 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{checkpoint_root(spark)}/quotelens/{job}/{uuid.uuid4().hex}"
+
+
+def stage(df):
+    """Materialise a frame that several branches of a plan read, once.
+
+    A reliable checkpoint in the shared folder: every branch then reads the
+    stored rows instead of recomputing the lineage (a parse or a shuffle), and
+    a lost executor costs a re-read, not a recomputation.
+    """
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

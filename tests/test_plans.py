@@ -54,7 +54,17 @@ def test_windows_are_partitioned(spark, small, name):
 
 
 def test_trade_scan_reads_only_needed_columns(spark, small):
-    plan = plan_of(runs.run_enrich_requests_plain(spark, small))
+    from quotelens.operators.enrich import enrich_requests
+    from quotelens.sources import requests as RQ
+    from quotelens.sources import tables as TB
+    from quotelens.sources.trades import trade_history
+
+    lazy = enrich_requests(
+        RQ.request_log(TB.read_rfq_messages(spark, small)),
+        trade_history(TB.read_trade_reports(spark, small)),
+        "2026-06-30",
+    )
+    plan = plan_of(lazy)
     scans = [line for line in plan.splitlines() if "trade_reports.parquet" in line]
     assert scans
     for line in scans:
