@@ -206,3 +206,29 @@ def synthesize_archive(
     synth.write_trade_reports(stored, f"{out_dir}/trade_reports")
     synth.write_request_json(synth.requests_from_trades(stored), f"{out_dir}/requests")
     return stored
+
+
+def store_trade_history(spark: SparkSession, reports: DataFrame, path: str) -> DataFrame:
+    """Write the first-delivery trade history partitioned by trade date and return it.
+
+    Daily metric jobs that read this table instead of the raw archive skip the
+    de-duplication shuffle, and their window filters on ``trade_date`` prune
+    whole partitions at the scan.
+    """
+    writers = spark.sparkContext.defaultParallelism
+    (
+        trade_history(reports)
+        .repartition(writers, "trade_date")
+        .write.mode("overwrite")
+        .partitionBy("trade_date")
+        .parquet(path)
+    )
+    return read_trade_history(spark, path)
+
+
+def read_trade_history(spark: SparkSession, path: str) -> DataFrame:
+    """A stored first-delivery trade history, with report field names."""
+    from quotelens.sources.trades import TRADE_FIELDS
+
+    stored = spark.read.parquet(path)
+    return stored.select("trade_report_id", *TRADE_FIELDS, "received_at")

@@ -609,3 +609,10 @@ def run_enrich_stream_live_clock(spark, tables_dir) -> DataFrame:
     out, ck = _stream_dirs(spark, "enrich_stream_live_clock")
     serve_request_stream(spark, _messages_stream(spark, tables_dir), _trades(spark, tables_dir), out, ck, None, available_now=True).awaitTermination()
     return served_table(spark, out)
+
+
+def run_store_trade_history(spark, tables_dir) -> DataFrame:
+    """De-duplicate the archive once into a date-partitioned first-delivery history."""
+    from quotelens.plans.jobs import store_trade_history
+
+    return store_trade_history(spark, TB.read_trade_reports(spark, tables_dir), new_work_dir(spark, "trade_history"))

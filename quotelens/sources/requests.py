@@ -12,7 +12,7 @@ text sent again at a new offset is another request.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -187,3 +187,26 @@ def request_log(messages: DataFrame) -> DataFrame:
 def load_request_log(messages: DataFrame) -> tuple[DataFrame, LoadReport]:
     """The typed request log with its load report (row count via ``observe``)."""
     return observe_load(request_log(messages), "request_log")
+
+
+def read_request_lines(spark, path: str) -> DataFrame:
+    """A request log kept as JSON-lines text files, as a raw message table.
+
+    Each line becomes one message. The file's position in the sorted file list
+    is its ``log_partition`` and the line's position within the file its
+    ``log_offset``; a text file carries no arrival time, so ``received_at`` is
+    the file's modification time. Parse the result with ``request_log``.
+    """
+    lines = spark.read.format("text").load(path).select(
+        F.col("value").alias("message"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+    )
+    files = lines.select("_file").distinct().withColumn(
+        "log_partition", (F.dense_rank().over(Window.orderBy("_file")) - 1).cast("int")
+    )
+    numbered = lines.withColumn("_row", F.monotonically_increasing_id()).join(F.broadcast(files), "_file")
+    offset = F.row_number().over(Window.partitionBy("log_partition").orderBy("_row")) - 1
+    return numbered.select(
+        "log_partition", offset.cast("long").alias("log_offset"), "received_at", "message"
+    )

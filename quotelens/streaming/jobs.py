@@ -445,9 +445,13 @@ def serve_batch(
     if served is not None:
         first_seen, last_seen = batch.agg(F.min("received_at"), F.max("received_at")).first()
         if first_seen is not None:
+            # Copies share received_at exactly, so only positions served with an
+            # arrival time inside this batch's range can be copies; file statistics
+            # on received_at skip the rest of each day.
             earlier = served.filter(
                 (F.col("batch_id") < F.lit(int(batch_id)))
                 & F.col("day").between(F.lit(first_seen.date() - dt.timedelta(days=1)), F.lit(last_seen.date() + dt.timedelta(days=1)))
+                & F.col("received_at").between(F.lit(first_seen), F.lit(last_seen))
             ).select("log_partition", "log_offset")
             accepted = accepted.join(earlier, ["log_partition", "log_offset"], "left_anti")
     accepted = accepted.persist()
@@ -457,7 +461,7 @@ def serve_batch(
     # day keeps a catch-up batch that spans years to one file per day.
     cores = spark.sparkContext.defaultParallelism
     (
-        accepted.select("log_partition", "log_offset", utc_date("received_at").alias("day"))
+        accepted.select("log_partition", "log_offset", "received_at", utc_date("received_at").alias("day"))
         .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
         .repartition(cores, "day")
         .write.mode("append")
