@@ -104,8 +104,10 @@ def write_dated_partition(df: DataFrame, path: str, date_col: str = "as_of") ->
 def snapshot_metrics(spark: SparkSession, reports: DataFrame, as_of, path: str) -> DataFrame:
     """Write the metric snapshot for one as-of date into a date-partitioned table."""
     trades = stage(trade_history(reports).drop("received_at"))
-    write_dated_partition(E.metrics_snapshot(trades, as_of), path)
-    return spark.read.parquet(path).filter(F.col("as_of") == F.lit(as_of).cast("date"))
+    snapshot = E.metrics_snapshot(trades, as_of)
+    write_dated_partition(snapshot, path)
+    stored = spark.read.parquet(path).filter(F.col("as_of") == F.lit(as_of).cast("date"))
+    return stored.select(*snapshot.columns)
 
 
 def replay_requests(

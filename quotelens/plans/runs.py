@@ -531,7 +531,9 @@ def run_append_request_log(spark, tables_dir) -> DataFrame:
 
     out, ck = _stream_dirs(spark, "append_request_log")
     append_request_log(_messages_stream(spark, tables_dir), out, ck, available_now=True).awaitTermination()
-    return spark.read.parquet(out).select("batch_id", "log_partition", "log_offset", "received_at", "message")
+    return spark.read.parquet(out).select(
+        F.col("batch_id").cast("long"), "log_partition", "log_offset", "received_at", "message"
+    )
 
 
 def run_stream_validate_requests(spark, tables_dir) -> DataFrame:
