@@ -196,17 +196,28 @@ def read_request_lines(spark, path: str) -> DataFrame:
     is its ``log_partition`` and the line's position within the file its
     ``log_offset``; a text file carries no arrival time, so ``received_at`` is
     the file's modification time. Parse the result with ``request_log``.
+
+    Lines are numbered without sorting a whole file in one task: Spark's row id
+    encodes (split, position in split), so a line's offset is the number of the
+    file's lines in earlier splits plus its rank inside its own split.
     """
+    row_id = F.monotonically_increasing_id()
     lines = spark.read.format("text").load(path).select(
         F.col("value").alias("message"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_modification_time").alias("received_at"),
+        F.shiftright(row_id, 33).alias("_split"),
+        row_id.bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos"),
     )
-    files = lines.select("_file").distinct().withColumn(
-        "log_partition", (F.dense_rank().over(Window.orderBy("_file")) - 1).cast("int")
+    per_split = lines.groupBy("_file", "_split").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )
-    numbered = lines.withColumn("_row", F.monotonically_increasing_id()).join(F.broadcast(files), "_file")
-    offset = F.row_number().over(Window.partitionBy("log_partition").orderBy("_row")) - 1
-    return numbered.select(
-        "log_partition", offset.cast("long").alias("log_offset"), "received_at", "message"
+    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = per_split.select(
+        "_file", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
+    files = lines.select("_file").distinct()
+    files = files.withColumn("log_partition", (F.dense_rank().over(Window.orderBy("_file")) - 1).cast("int"))
+    numbered = lines.join(splits, ["_file", "_split"]).join(files, "_file")
+    offset = F.col("_before") + F.col("_pos") - F.col("_first")
+    return numbered.select("log_partition", offset.cast("long").alias("log_offset"), "received_at", "message")

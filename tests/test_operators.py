@@ -435,3 +435,24 @@ def test_load_reports_count_without_extra_scan(spark, small):
     assert report.row_count == n == duckdb.sql(f"select count(*) from '{small}/trade_reports.parquet'").fetchall()[0][0]
     df2, report2 = RQ.load_request_log(TB.read_rfq_messages(spark, small))
     assert df2.count() == report2.row_count
+
+
+def test_text_request_log_numbers_lines_across_splits(spark, scratch):
+    folder = Path(scratch) / "log"
+    folder.mkdir()
+    sizes = {"a": 300, "b": 7, "c": 120}
+    for name, n in sizes.items():
+        # made-up request lines; the id is the line number
+        lines = "".join(f"{{'id': {i}, 'traderId': 5, 'entityId': 6, 'qty': 10, 'price': 1.5}}\n" for i in range(n))
+        (folder / f"{name}.jsonl").write_text(lines)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        raw = RQ.read_request_lines(spark, str(folder)).toPandas()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(raw) == sum(sizes.values())
+    ids = raw.message.str.extract(r"'id': (\d+)")[0].astype(int)
+    assert (ids == raw.log_offset).all()
+    assert sorted(raw.groupby("log_partition").size()) == sorted(sizes.values())
+    assert RQ.request_log(spark.createDataFrame(raw)).count() == len(raw)
