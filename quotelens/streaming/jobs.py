@@ -185,13 +185,40 @@ def _running_counts(key, frames: Iterator[pd.DataFrame], state: GroupState) -> I
     yield out
 
 
-def running_strike_rate_stream(requests: DataFrame, fills: DataFrame) -> DataFrame:
+def fills_per_order(fills: DataFrame) -> DataFrame:
+    """One row per order id with the list of (filling trader, fills) pairs.
+
+    The list holds one entry per distinct trader that filled the order, after
+    the fills were already counted per (order, trader), so its length is bounded
+    by the traders on one order, not by the number of trades.
+    """
+    return fills.groupBy("order_id").agg(
+        F.collect_list(F.struct(F.col("trader_id"), F.col("fills"))).alias("fillers")
+    )
+
+
+def single_pass_fill_events(requests: DataFrame, fillers: DataFrame) -> DataFrame:
+    """The events of ``fill_events`` from one pass over the requests: each request
+    joins its order's filler list and explodes into its own event plus one per filler."""
+    req = requests.select(*ARRIVAL, "trader_id", exact_long("request_id").alias("numeric_id"))
+    joined = req.join(fillers, req["numeric_id"] == fillers["order_id"], "left")
+    own = F.struct(F.col("trader_id").alias("t"), F.lit(1).cast("long").alias("req"), F.lit(0).cast("long").alias("mat"))
+    theirs = F.transform(
+        F.coalesce(F.col("fillers"), F.array().cast("array<struct<trader_id:bigint,fills:bigint>>")),
+        lambda f: F.struct(f["trader_id"].alias("t"), F.lit(0).cast("long").alias("req"), f["fills"].cast("long").alias("mat")),
+    )
+    events = joined.select(*ARRIVAL, F.explode(F.concat(F.array(own), theirs)).alias("e"))
+    return events.select(*ARRIVAL, F.col("e.t").alias("trader_id"), F.col("e.req").alias("req"), F.col("e.mat").alias("mat"))
+
+
+def running_strike_rate_stream(requests: DataFrame, fillers: DataFrame) -> DataFrame:
     """Each request's strike rate on arrival, keeping per-trader totals in streaming state.
 
-    ``fills`` is ``fills_by_order`` of the trade history, preferably stored.
+    ``fillers`` is ``fills_per_order`` of the trade history's fill counts,
+    preferably stored, so each micro-batch joins a stored table.
     """
     return (
-        fill_events(requests, fills)
+        single_pass_fill_events(requests, fillers)
         .groupBy("trader_id")
         .applyInPandasWithState(_running_counts, RUNNING_SCHEMA, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
     )
@@ -200,8 +227,10 @@ def running_strike_rate_stream(requests: DataFrame, fills: DataFrame) -> DataFra
 def stream_running_strike_rate(
     messages: DataFrame, trades: DataFrame, out_path: str, checkpoint: str, trigger="1 second", available_now=False
 ) -> StreamingQuery:
-    fills = stored_fills(messages.sparkSession, trades, f"{out_path}__fills")
-    rates = running_strike_rate_stream(accepted_requests(messages), fills)
+    spark = messages.sparkSession
+    fills_per_order(fills_by_order(trades)).write.mode("overwrite").parquet(f"{out_path}__fillers")
+    fillers = spark.read.parquet(f"{out_path}__fillers")
+    rates = running_strike_rate_stream(accepted_requests(messages), fillers)
     return _start(rates.writeStream.format("parquet").option("path", out_path), checkpoint, trigger, available_now)
 
 
