@@ -169,3 +169,40 @@ def test_batch_writer_replay_adds_nothing(spark, scratch):
     stored = spark.read.parquet(f"{scratch}/t")
     assert stored.count() == 3
     assert sorted(r.batch_id for r in stored.select("batch_id").distinct().collect()) == [7, 8]
+
+
+def test_raw_validate_and_redelivery_streams_after_restart(spark, small, scratch):
+    from quotelens.streaming.sources import read_request_stream
+
+    messages = TB.read_rfq_messages(spark, small)
+    files = split_by_arrival(spark, messages, f"{scratch}/msgs", 4)
+
+    def raw(path):
+        return J.stream_raw_lines(read_request_stream(spark, path, max_files_per_trigger=1), f"{scratch}/raw", f"{scratch}/ck1", available_now=True)
+
+    def log(path):
+        return J.append_request_log(read_message_stream(spark, path, max_files_per_trigger=1), f"{scratch}/log", f"{scratch}/ck2", available_now=True)
+
+    def validate(path):
+        stream = read_message_stream(spark, path, max_files_per_trigger=1)
+        return J.stream_validate_requests(stream, f"{scratch}/ok", f"{scratch}/bad", f"{scratch}/ck3", available_now=True)
+
+    def dedupe(path):
+        stream = read_message_stream(spark, path, max_files_per_trigger=1)
+        return J.stream_dedupe_redelivered_requests(stream, f"{scratch}/dd", f"{scratch}/ck4", available_now=True)
+
+    for i, start in enumerate((raw, log, validate, dedupe)):
+        Path(f"{scratch}/run{i}").mkdir()
+        run_in_two_legs(spark, files, start, f"{scratch}/run{i}")
+
+    expected_raw = messages.withColumnRenamed("message", "value").toPandas()
+    assert_same_rows(spark.read.parquet(f"{scratch}/raw").toPandas()[list(expected_raw.columns)], expected_raw)
+    logged = spark.read.parquet(f"{scratch}/log").toPandas()
+    assert_same_rows(logged[list(messages.columns)], messages.toPandas())
+    assert logged.batch_id.nunique() == 4
+    validated = RQ.validate_requests(messages).toPandas()
+    cols = list(validated.columns)
+    streamed = pd.concat([spark.read.parquet(f"{scratch}/ok").toPandas(), spark.read.parquet(f"{scratch}/bad").toPandas()])
+    assert_same_rows(streamed[cols], validated)
+    distinct = messages.dropDuplicates(["log_partition", "log_offset"]).toPandas()
+    assert_same_rows(spark.read.parquet(f"{scratch}/dd").toPandas()[list(distinct.columns)], distinct)
