@@ -58,4 +58,4 @@ def backfill_daily_pair_metrics(trades: DataFrame, first, last) -> DataFrame:
     """Pair metrics as of every day in [first, last], for pairs active that day."""
     rollup = M.pair_day_rollup(trades)
     grid = active_pair_days(rollup, first, last)
-    return pair_metrics_by_date(rollup, grid).select(*BACKFILL_COLUMNS)
+    return pair_metrics_by_date(rollup, grid, BACKFILL_COLUMNS[3:]).select(*BACKFILL_COLUMNS)

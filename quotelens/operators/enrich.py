@@ -133,17 +133,24 @@ def _side_volume(label: str, side: str):
     return F.when(F.col(f"{side}_trades_{label}") > 0, F.col(f"{side}_volume_{label}"))
 
 
-def pair_metrics_by_date(rollup: DataFrame, key_dates: DataFrame) -> DataFrame:
-    """Pair metrics as of each (entity_id, instrument_id, as_of) in ``key_dates``."""
+def pair_metrics_by_date(rollup: DataFrame, key_dates: DataFrame, columns=None) -> DataFrame:
+    """Pair metrics as of each (entity_id, instrument_id, as_of) in ``key_dates``.
+
+    ``columns`` limits the output to some pair metrics (all by default), so only
+    the window boundaries they need are probed.
+    """
+    wanted = list(M.PAIR_METRICS) + [f"buy_sell_ratio_{label}" for label in M.RATIO_WINDOWS] if columns is None else list(columns)
+    ratios = [label for label in M.RATIO_WINDOWS if f"buy_sell_ratio_{label}" in wanted]
+    specs = [spec for spec in PAIR_WINDOW_SPECS if spec[0] in wanted or any(spec[0].endswith("_" + label) and not spec[0].startswith("pair_") for label in ratios)]
     facts = rollup.fillna(0, ["buy_volume", "sell_volume"])
-    sums = window_sums_by_date(facts, list(M.PAIR_KEYS), key_dates, PAIR_WINDOW_SPECS)
+    sums = window_sums_by_date(facts, list(M.PAIR_KEYS), key_dates, specs)
     return sums.select(
         *M.PAIR_KEYS,
         "as_of",
-        *[F.col(name).cast("long").alias(name) for name in M.PAIR_METRICS],
+        *[F.col(name).cast("long").alias(name) for name in M.PAIR_METRICS if name in wanted],
         *[
             M.ratio_text(_side_volume(label, "buy"), _side_volume(label, "sell")).alias(f"buy_sell_ratio_{label}")
-            for label in M.RATIO_WINDOWS
+            for label in ratios
         ],
     )
 
