@@ -26,7 +26,7 @@ from quotelens.sources import requests as RQ
 from quotelens.sources import tables as TB
 from quotelens.sources.masters import read_counterparties, read_instruments
 from quotelens.sources.trades import trade_history
-from tests.builders import E1, I1, T1, messages_df, request_message
+from tests.builders import I1, T1, messages_df, request_message
 from tests.frames import assert_same_rows
 
 AS_OF = dt.date(2026, 6, 30)
