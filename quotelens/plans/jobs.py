@@ -171,6 +171,7 @@ def merge_into_archive(spark: SparkSession, increment: DataFrame, archive_path:
     touched = inc.select("bucket").distinct()
     try:
         current = spark.read.parquet(archive_path)
+        # ``touched`` has at most ``buckets`` rows, so broadcasting it is safe.
         merged_input = current.join(F.broadcast(touched), "bucket").unionByName(inc)
     except AnalysisException:
         merged_input = inc
