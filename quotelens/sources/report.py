@@ -1,12 +1,18 @@
-"""Row count and schema of a loaded table, gathered without an extra scan."""
+"""Row count and schema of a loaded table.
+
+The schema is fixed by the reader and known at once. The row count is counted
+when first asked for, with one aggregation over the loaded frame; callers that
+never ask pay nothing. (Counting through ``DataFrame.observe`` registers an
+observation on the session, which later RDD-based jobs in the same session,
+such as model training, then fail to serialize.)
+"""
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 log = logging.getLogger("quotelens.load")
@@ -14,22 +20,23 @@ log = logging.getLogger("quotelens.load")
 
 @dataclass
 class LoadReport:
-    """What a loader read. ``row_count`` is known once an action has consumed the frame."""
+    """What a loader read: its schema, and its row count on request."""
 
     name: str
     schema: T.StructType
-    observation: Observation
+    frame: DataFrame = field(repr=False)
+    _rows: int | None = field(default=None, repr=False)
 
     @property
     def row_count(self) -> int:
-        return int(self.observation.get["rows"])
+        if self._rows is None:
+            self._rows = int(self.frame.count())
+        return self._rows
 
     def describe(self) -> str:
         return f"{self.name}: {self.row_count} rows, schema {self.schema.simpleString()}"
 
 
-def observe_load(df: DataFrame, name: str) -> tuple[DataFrame, LoadReport]:
-    observation = Observation(name)
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+def report_load(df: DataFrame, name: str) -> tuple[DataFrame, LoadReport]:
     log.info("loading %s with schema %s", name, df.schema.simpleString())
-    return observed, LoadReport(name, df.schema, observation)
+    return df, LoadReport(name, df.schema, df)

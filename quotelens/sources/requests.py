@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from quotelens import schemas
 from quotelens.functions.text import decimal_number, exact_long, trim_ws, utc_date
-from quotelens.sources.report import LoadReport, observe_load
+from quotelens.sources.report import LoadReport, report_load
 
 _CORRUPT = "_corrupt_record"
 _JSON_SCHEMA = T.StructType(
@@ -185,8 +185,8 @@ def request_log(messages: DataFrame) -> DataFrame:
 
 
 def load_request_log(messages: DataFrame) -> tuple[DataFrame, LoadReport]:
-    """The typed request log with its load report (row count via ``observe``)."""
-    return observe_load(request_log(messages), "request_log")
+    """The typed request log with its load report (fixed schema; row count on request)."""
+    return report_load(request_log(messages), "request_log")
 
 
 def read_request_lines(spark, path: str) -> DataFrame:

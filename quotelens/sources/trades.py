@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelens.sources.report import LoadReport, observe_load
+from quotelens.sources.report import LoadReport, report_load
 
 TRADE_FIELDS = (
     "trader_id",
@@ -62,12 +62,9 @@ def as_trades(reports_or_first: DataFrame) -> DataFrame:
 
 
 def load_trade_archive(reports: DataFrame) -> tuple[DataFrame, LoadReport]:
-    """All delivered reports as the nine trade columns, repeats kept, with a load report.
-
-    The row count is gathered with ``observe`` while the frame is consumed, so
-    reporting it costs no extra scan.
-    """
-    return observe_load(as_trades(reports), "trade_archive")
+    """All delivered reports as the nine trade columns, repeats kept, with a load report
+    (fixed schema; row count on request)."""
+    return report_load(as_trades(reports), "trade_archive")
 
 
 def trade_history(reports: DataFrame) -> DataFrame:

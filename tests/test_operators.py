@@ -427,7 +427,7 @@ def test_fill_probability_quality(spark, sf001):
     assert model_ll <= base_ll + 0.01
 
 
-def test_load_reports_count_without_extra_scan(spark, small):
+def test_load_reports_count_and_schema(spark, small):
     from quotelens.sources.trades import load_trade_archive
 
     df, report = load_trade_archive(TB.read_trade_reports(spark, small))
