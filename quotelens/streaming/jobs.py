@@ -466,9 +466,9 @@ def serve_batch(
     write_batch(checked.filter(F.col("reject_reason").isNotNull()), f"{out_dir}/quarantine", batch_id)
 
     # One request per stream position. A redelivered record carries the same
-    # arrival time as its first delivery, so only positions served on the batch's
-    # own arrival days need checking; the served-position table is partitioned
-    # by arrival day and pruned to those days.
+    # arrival time as its first delivery, so only positions served in the batch's
+    # own arrival months, with arrival times inside the batch's range, need
+    # checking; the served-position table is partitioned by arrival month.
     accepted = RQ.accepted(checked).drop("message").distinct()
     served = read_table(spark, f"{out_dir}/served_positions")
     if served is not None:
@@ -476,25 +476,31 @@ def serve_batch(
         if first_seen is not None:
             # Copies share received_at exactly, so only positions served with an
             # arrival time inside this batch's range can be copies; file statistics
-            # on received_at skip the rest of each day.
+            # on received_at skip the rest of each month. The month range is
+            # widened by a day on each side to cover any session time zone.
+            day = dt.timedelta(days=1)
+            months = [(first_seen - day).strftime("%Y-%m"), (last_seen + day).strftime("%Y-%m")]
             earlier = served.filter(
                 (F.col("batch_id") < F.lit(int(batch_id)))
-                & F.col("day").between(F.lit(first_seen.date() - dt.timedelta(days=1)), F.lit(last_seen.date() + dt.timedelta(days=1)))
+                & F.col("month").between(F.lit(min(months)), F.lit(max(months)))
                 & F.col("received_at").between(F.lit(first_seen), F.lit(last_seen))
             ).select("log_partition", "log_offset")
             accepted = accepted.join(earlier, ["log_partition", "log_offset"], "left_anti")
     accepted = accepted.persist()
     # Served positions are a set: a replayed batch may append its positions a
     # second time without harm, since batch b reads only rows of earlier batches.
-    # Appending avoids a partition-overwrite commit per day, and clustering by
-    # day keeps a catch-up batch that spans years to one file per day.
+    # Appending avoids a partition-overwrite commit, partitions by arrival month
+    # keep a catch-up batch that spans years to a few dozen files, and sorting
+    # by arrival time keeps each file's statistics narrow for the lookup above.
     cores = spark.sparkContext.defaultParallelism
     (
-        accepted.select("log_partition", "log_offset", "received_at", utc_date("received_at").alias("day"))
+        accepted.select("log_partition", "log_offset", "received_at")
+        .withColumn("month", F.date_format(utc_date("received_at"), "yyyy-MM"))
         .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        .repartition(cores, "day")
+        .repartition(cores, "month")
+        .sortWithinPartitions("month", "received_at")
         .write.mode("append")
-        .partitionBy("day")
+        .partitionBy("month")
         .parquet(f"{out_dir}/served_positions")
     )
 
