@@ -77,3 +77,15 @@ def test_only_generation_multiplies_tables(spark, small):
     plan = plan_of(runs.run_generate_trades(spark, small))
     assert "CartesianProduct" in plan or "BroadcastNestedLoopJoin" in plan
     assert "limit" in plan.lower()
+
+
+@pytest.mark.parametrize("name", ["latest_requests_per_trader", "top_entities_per_instrument"])
+def test_top_k_is_limited_before_the_shuffle(spark, small, name):
+    plan = plan_of(getattr(runs, "run_" + name)(spark, small))
+    assert plan.count("WindowGroupLimit") >= 2, name
+
+
+def test_running_counts_split_hot_traders_by_hour(spark, small):
+    plan = plan_of(runs.run_running_strike_rate(spark, small))
+    windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
+    assert any(re.search(r"\], \[trader_id#\d+L, bucket#\d+L\], \[", line) for line in windows), windows
