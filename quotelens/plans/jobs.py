@@ -154,11 +154,18 @@ def replay_requests(
 ARCHIVE_BUCKETS = 16
 
 
-def merge_into_archive(spark: SparkSession, increment: DataFrame, archive_path: str, buckets: int = ARCHIVE_BUCKETS) -> None:
+def merge_into_archive(
+    spark: SparkSession,
+    increment: DataFrame,
+    archive_path: str,
+    buckets: int = ARCHIVE_BUCKETS,
+    exists: bool | None = None,
+) -> None:
     """Merge delivered reports into an archive keyed by report id; the newest delivery wins.
 
     The archive is partitioned by a hash bucket of the report id, so a merge
-    rewrites only the buckets the increment touches. Merging the same increment
+    rewrites only the buckets the increment touches. ``exists`` says whether an
+    archive is already stored (looked up when not given). Merging the same increment
     again leaves the archive unchanged, and the result does not depend on how
     deliveries are cut into increments.
     """
@@ -169,12 +176,15 @@ def merge_into_archive(spark: SparkSession, increment: DataFrame, archive_path:
     bucket = F.pmod(F.xxhash64("trade_report_id"), F.lit(buckets)).cast("int")
     inc = increment.withColumn("bucket", bucket)
     touched = inc.select("bucket").distinct()
-    try:
-        current = spark.read.parquet(archive_path)
-        # ``touched`` has at most ``buckets`` rows, so broadcasting it is safe.
-        merged_input = current.join(F.broadcast(touched), "bucket").unionByName(inc)
-    except AnalysisException:
-        merged_input = inc
+    merged_input = inc
+    if exists is not False:
+        try:
+            current = spark.read.parquet(archive_path)
+            # ``touched`` has at most ``buckets`` rows, so broadcasting it is safe.
+            merged_input = current.join(F.broadcast(touched), "bucket").unionByName(inc)
+        except AnalysisException:
+            if exists:
+                raise
     merged = latest_delivery(merged_input.drop("bucket")).withColumn("bucket", bucket)
     staged = f"{archive_path}__staged"
     merged.write.mode("overwrite").partitionBy("bucket").parquet(staged)

@@ -320,8 +320,8 @@ def run_upsert_trade_archive(spark, tables_dir, increment: str = "quarter") -> D
     period = F.date_trunc(increment, F.col("received_at"))
     periods = [r[0] for r in reports.select(period.alias("p")).distinct().orderBy("p").collect()]
     archive = new_work_dir(spark, "upsert_trade_archive") + "/archive"
-    for start in periods:
-        merge_into_archive(spark, reports.filter(period == F.lit(start)), archive)
+    for i, start in enumerate(periods):
+        merge_into_archive(spark, reports.filter(period == F.lit(start)), archive, exists=i > 0)
     return spark.read.parquet(archive).select("trade_report_id", *REPORT_FIELDS, "received_at")
 
 
