@@ -14,7 +14,7 @@ from __future__ import annotations
 import codecs
 import json
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import pyarrow as pa
 import regex
@@ -27,6 +27,11 @@ from quotelens.llm.words import WordMemo
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
+TOKEN_BITS = 24
+TOKEN_MASK = (1 << TOKEN_BITS) - 1
+NO_RULE = 1 << 60
+
+
 def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in vocabulary files."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -45,41 +50,40 @@ class ByteBpe:
         self.special = {a["content"]: a["id"] for a in spec["added_tokens"]}
         self.single = [vocab[bytes([b])] for b in range(256)]
         self.token_bytes = {i: t for t, i in vocab.items()} | {i: t.encode() for t, i in self.special.items()}
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
+        self.rules: dict[tuple[int, int], int] = {}  # a pair's rank, then the token it makes
         for rank, merge in enumerate(spec["model"]["merges"]):
             left, right = (as_bytes(x) for x in (merge.split(" ") if isinstance(merge, str) else merge))
-            self.merges[vocab[left], vocab[right]] = (rank, vocab[left + right])
+            self.rules[vocab[left], vocab[right]] = rank << TOKEN_BITS | vocab[left + right]
         self.lookahead = self._sufficient_lookahead()
         self.longest = max(map(len, vocab))
         self._split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.memo = WordMemo(lambda word: tuple(self.stream(word.encode())), size=500_000)
+        self.memo = WordMemo(lambda word: tuple(self.stream(word.encode())))
 
     def _sufficient_lookahead(self) -> int:
         """Bytes past a token's end after which no later text can change it."""
         endings = {i: (i,) for i in self.single}
         reach: dict[int, int] = {}
-        for (left, right), (_, joined) in self.merges.items():  # in order of rank
+        for (left, right), rule in self.rules.items():  # in order of rank
             further = len(self.token_bytes[right]) + max(reach.get(x, 0) for x in endings[right])
             reach[left] = max(reach.get(left, 0), further)
-            endings.setdefault(joined, (joined, *endings[right]))
+            endings.setdefault(rule & TOKEN_MASK, (rule & TOKEN_MASK, *endings[right]))
         return max((reach.get(x, 0) for e in endings.values() for x in e), default=0)
 
     def _merge(self, data: bytes) -> list[int]:
-        """Apply the merges to a bounded piece of text, lowest rank first."""
-        parts, merges = [self.single[b] for b in data], self.merges
-        while len(parts) > 1:
-            best = min((merges[p] for p in zip(parts, parts[1:]) if p in merges), default=None)
-            if best is None:
+        """Apply the merges to a bounded piece of text, lowest rank first, then leftmost."""
+        parts, rule = [self.single[b] for b in data], self.rules.get
+        pairs = list(map(rule, zip(parts, parts[1:]), repeat(NO_RULE)))
+        while pairs:
+            best = min(pairs)
+            if best == NO_RULE:
                 break
-            joined, out, i = best[1], [], 0
-            while i < len(parts):
-                if i + 1 < len(parts) and merges.get((parts[i], parts[i + 1])) == best:
-                    out.append(joined)
-                    i += 2
-                else:
-                    out.append(parts[i])
-                    i += 1
-            parts = out
+            i = pairs.index(best)
+            joined = parts[i] = best & TOKEN_MASK
+            del parts[i + 1], pairs[i]
+            if i:
+                pairs[i - 1] = rule((parts[i - 1], joined), NO_RULE)
+            if i < len(pairs):
+                pairs[i] = rule((joined, parts[i + 1]), NO_RULE)
         return parts
 
     def stream(self, word: bytes) -> Iterator[int]:
