@@ -64,13 +64,29 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return near & F.when(long_enough, banded).otherwise(F.levenshtein(a, b) <= edits)
 
 
-def segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
-    """Index keys of a line, and the keys under which it finds near lines that aren't longer.
+def letter_counts(line: Column, letters: str = "etaoinrsdlhucgwb") -> Column:
+    """How often each of sixteen frequent letters occurs, modulo 16, as the digits of a long."""
+    count = lambda c: (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c)))).cast("long").bitwiseAND(F.lit(15).cast("long"))
+    return sum((F.shiftleft(count(c), 4 * i) for i, c in enumerate(letters[1:], 1)), count(letters[0]))
+
+
+def letters_apart(a: Column, b: Column) -> Column:
+    """By how much two texts' letter counts differ at least; an edit changes two counts by one at most."""
+
+    def apart(i: int) -> Column:
+        one, two = (F.shiftrightunsigned(x, 4 * i).bitwiseAND(F.lit(15).cast("long")) for x in (a, b))
+        return F.least(F.abs(one - two), 16 - F.abs(one - two))
+
+    return sum((apart(i) for i in range(1, 16)), apart(0))
+
+
+def segment_keys(line: Column, size: Column, edits: int) -> tuple[Column, Column]:
+    """Index keys of a line of ``size`` characters, and the keys under which it finds near lines that aren't longer.
 
     For a line shorter by ``d`` whose segment ``i`` is intact, edits before and after that segment
     bound how far it can have moved: it lies within ``i`` places, and as many as remain behind it.
     """
-    size, parts = F.char_length(line), edits + 1
+    parts = edits + 1
 
     def key(shorter: int, i: int, shift: int) -> Column:
         length = size - shorter
@@ -94,9 +110,9 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 2
 
     ``docs`` has doc_id (unique) and text. Lines end at a line feed; those of fewer than
     ``least_chars`` characters always stay. Returns doc_id, text, n_lines and n_removed. A null text
-    stays null with 0 lines; rows without a doc_id are left out. A text may become empty.
+    counts as empty; rows without a doc_id are left out. A text may become empty.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).filter("doc_id is not null")
     lines = F.split("text", "\n")
     spread = texts.select("doc_id", F.posexplode(lines).alias("pos", "line")).filter(F.char_length("line") >= least_chars)
     first = (
@@ -108,12 +124,14 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 2
     )
     picked = let(lines, lambda all_lines: F.transform("firsts", lambda p: F.struct(p.alias("pos"), F.get(all_lines, p).alias("line"))))
     distinct = texts.join(first, "doc_id").select("doc_id", F.explode(picked).alias("at")).select("doc_id", "at.pos", "at.line")
+    distinct = distinct.withColumns({"size": F.char_length("line"), "letters": letter_counts(F.col("line"))})
 
-    index, probe = segment_keys(F.col("line"), edits)
-    index = distinct.select(F.col("doc_id").alias("doc_a"), F.col("pos").alias("pos_a"), F.explode(index).alias("key"))
-    probe = distinct.select(F.col("doc_id").alias("doc_b"), F.col("pos").alias("pos_b"), F.explode(probe).alias("key"))
+    index, probe = segment_keys(F.col("line"), F.col("size"), edits)
+    index = distinct.select(F.col("doc_id").alias("doc_a"), F.col("pos").alias("pos_a"), F.col("letters").alias("letters_a"), F.explode(index).alias("key"))
+    probe = distinct.select(F.col("doc_id").alias("doc_b"), F.col("pos").alias("pos_b"), F.col("letters").alias("letters_b"), F.explode(probe).alias("key"))
     a, b = (F.struct(F.col(f"doc_{x}").alias("doc"), F.col(f"pos_{x}").alias("pos")) for x in "ab")
-    met = index.join(probe, "key").filter(a != b).select(F.greatest(a, b).alias("late"), F.least(a, b).alias("early")).distinct()
+    alike = letters_apart(F.col("letters_a"), F.col("letters_b")) <= 2 * edits
+    met = index.join(probe, "key").filter(alike & (a != b)).select(F.greatest(a, b).alias("late"), F.least(a, b).alias("early")).distinct()
     line_at = lambda end: F.get(F.split("text", "\n"), F.col(f"{end}.pos"))
     for end in ("late", "early"):
         met = met.join(texts, F.col(f"{end}.doc") == F.col("doc_id")).withColumn(f"{end}_line", line_at(end)).drop("doc_id", "text")
@@ -130,9 +148,6 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 2
         return let(kept, lambda k: F.struct(F.array_join(F.transform(k, lambda i: F.get(all_lines, i)), "\n").alias("text"), F.size(all_lines).alias("n"), F.size(k).alias("kept")))
 
     joined = texts.join(first, "doc_id", "left").join(near, "doc_id", "left")
-    return joined.select("doc_id", F.when(F.col("text").isNotNull(), let(lines, cleaned)).alias("new")).select(
-        "doc_id",
-        F.col("new.text").alias("text"),
-        F.coalesce("new.n", F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.col("new.n") - F.col("new.kept"), F.lit(0)).cast("long").alias("n_removed"),
+    return joined.select("doc_id", let(lines, cleaned).alias("new")).select(
+        "doc_id", "new.text", F.col("new.n").cast("long").alias("n_lines"), (F.col("new.n") - F.col("new.kept")).cast("long").alias("n_removed")
     )
