@@ -39,17 +39,32 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class ByteBpe:
-    """A byte-level BPE vocabulary read from the JSON text of a tokenizer file."""
+class ByteDecoder:
+    """Text from token ids, with a vocabulary from the JSON text of a tokenizer file."""
 
-    def __init__(self, tokenizer_json: str):
-        spec = json.loads(tokenizer_json)
+    def __init__(self, spec: dict):
         letters = byte_letters()
-        as_bytes = lambda token: bytes(letters[c] for c in token)
-        vocab = {as_bytes(t): i for t, i in spec["model"]["vocab"].items() if t not in {a["content"] for a in spec["added_tokens"]}}
         self.special = {a["content"]: a["id"] for a in spec["added_tokens"]}
+        ordinary = ((t, i) for t, i in spec["model"]["vocab"].items() if t not in self.special)
+        self.token_bytes = {i: bytes(map(letters.__getitem__, t)) for t, i in ordinary} | {i: t.encode() for t, i in self.special.items()}
+
+    def decode(self, ids: list[int], block: int = 65_536) -> str:
+        """Text of ids; bytes that end a block mid-character wait for the next one."""
+        state, out = codecs.getincrementaldecoder("utf-8")("replace"), []
+        for i in range(0, len(ids), block):
+            out.append(state.decode(b"".join(map(self.token_bytes.__getitem__, ids[i : i + block]))))
+        return "".join(out) + state.decode(b"", final=True)
+
+
+class ByteBpe(ByteDecoder):
+    """A byte-level BPE vocabulary with its merges: encodes as well."""
+
+    def __init__(self, spec: dict):
+        super().__init__(spec)
+        letters = byte_letters()
+        as_bytes = lambda token: bytes(map(letters.__getitem__, token))
+        vocab = {t: i for i, t in self.token_bytes.items() if i not in self.special.values()}
         self.single = [vocab[bytes([b])] for b in range(256)]
-        self.token_bytes = {i: t for t, i in vocab.items()} | {i: t.encode() for t, i in self.special.items()}
         self.rules: dict[tuple[int, int], int] = {}  # a pair's rank, then the token it makes
         for rank, merge in enumerate(spec["model"]["merges"]):
             left, right = (as_bytes(x) for x in (merge.split(" ") if isinstance(merge, str) else merge))
@@ -108,20 +123,13 @@ class ByteBpe:
             out += [self.special[part]] if part in self.special else chain.from_iterable(map(memo.__getitem__, find(part)))
         return out
 
-    def decode(self, ids: list[int], block: int = 65_536) -> str:
-        """Text of ids; bytes that end a block mid-character wait for the next one."""
-        state, out = codecs.getincrementaldecoder("utf-8")("replace"), []
-        for i in range(0, len(ids), block):
-            out.append(state.decode(b"".join(map(self.token_bytes.__getitem__, ids[i : i + block]))))
-        return "".join(out) + state.decode(b"", final=True)
-
 
 def encode_text(text: Column, tokenizer_json: str) -> Column:
     """Token ids (array of int) of a text column; a null text counts as empty."""
 
     @F.arrow_udf("array<int>")
     def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteBpe(tokenizer_json)
+        bpe = ByteBpe(json.loads(tokenizer_json))
         for column in columns:
             yield pa.array((bpe.encode(t.as_py() or "") for t in column), pa.list_(pa.int32()), size=len(column))
 
@@ -133,7 +141,7 @@ def decode_ids(ids: Column, tokenizer_json: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteBpe(tokenizer_json)
+        bpe = ByteDecoder(json.loads(tokenizer_json))
         for column in columns:
             yield pa.array((bpe.decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in column), pa.string(), size=len(column))
 

@@ -11,7 +11,7 @@ class WordMemo(dict):
     ``longest`` are never kept, so memory stays bounded however many distinct words there are.
     """
 
-    def __init__(self, make, size: int = 250_000, longest: int = 48):
+    def __init__(self, make, size: int = 120_000, longest: int = 48):
         super().__init__()
         self.make, self.size, self.longest = make, size, longest
         self.before: dict = {}
