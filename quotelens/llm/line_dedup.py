@@ -80,8 +80,11 @@ def letters_apart(a: Column, b: Column) -> Column:
     return sum((apart(i) for i in range(1, 16)), apart(0))
 
 
-def segment_keys(line: Column, size: Column, edits: int) -> tuple[Column, Column]:
-    """Index keys of a line of ``size`` characters, and the keys under which it finds near lines that aren't longer.
+def segment_keys(line: Column, edits: int) -> Column:
+    """Keys of a line (its bytes) as an array of (key, looks).
+
+    Those without ``looks`` index the line by its segments. Under all of them it finds near lines
+    that are indexed and not longer.
 
     For a line shorter by ``d`` whose segment ``i`` is intact, edits before and after that segment
     bound how far it can have moved: it lies within ``i`` places, and as many as remain behind it.
@@ -89,8 +92,8 @@ def segment_keys(line: Column, size: Column, edits: int) -> tuple[Column, Column
     parts = edits + 1
 
     def key(shorter: int, i: int, shift: int) -> Column:
-        length = size - shorter
-        larger = length % parts  # so many segments, the last ones, have one more character
+        length = F.octet_length(line) - shorter
+        larger = length % parts  # so many segments, the last ones, have one more byte
         base = ((length - larger) / parts).cast("int")
         start = i * base + F.greatest(F.lit(0), i - (parts - larger))
         width = base + F.when(i >= parts - larger, 1).otherwise(0)
@@ -102,14 +105,14 @@ def segment_keys(line: Column, size: Column, edits: int) -> tuple[Column, Column
         for i in range(parts)
         for s in range(max(-i, d - (edits - i)), min(i, d + edits - i) + 1)
     ]
-    return F.array(*[key(0, i, 0) for i in range(parts)]), F.array(*[key(*p) for p in probes])
+    return F.array(*[F.struct(key(*p).alias("key"), F.lit(p[0] > 0 or p[2] != 0).alias("looks")) for p in probes])
 
 
 def without_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20) -> DataFrame:
     """Texts without the lines that repeat an earlier one.
 
     ``docs`` has doc_id (unique) and text. Lines end at a line feed; those of fewer than
-    ``least_chars`` characters always stay. Returns doc_id, text, n_lines and n_removed. A null text
+    ``least_chars`` characters always stay; edits insert, remove or replace one byte of UTF-8. Returns doc_id, text, n_lines and n_removed. A null text
     counts as empty; rows without a doc_id are left out. A text may become empty.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).filter("doc_id is not null")
@@ -124,19 +127,20 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 2
     )
     picked = let(lines, lambda all_lines: F.transform("firsts", lambda p: F.struct(p.alias("pos"), F.get(all_lines, p).alias("line"))))
     distinct = texts.join(first, "doc_id").select("doc_id", F.explode(picked).alias("at")).select("doc_id", "at.pos", "at.line")
-    distinct = distinct.withColumns({"size": F.char_length("line"), "letters": letter_counts(F.col("line"))})
-
-    index, probe = segment_keys(F.col("line"), F.col("size"), edits)
-    index = distinct.select(F.col("doc_id").alias("doc_a"), F.col("pos").alias("pos_a"), F.col("letters").alias("letters_a"), F.explode(index).alias("key"))
-    probe = distinct.select(F.col("doc_id").alias("doc_b"), F.col("pos").alias("pos_b"), F.col("letters").alias("letters_b"), F.explode(probe).alias("key"))
-    a, b = (F.struct(F.col(f"doc_{x}").alias("doc"), F.col(f"pos_{x}").alias("pos")) for x in "ab")
-    alike = letters_apart(F.col("letters_a"), F.col("letters_b")) <= 2 * edits
-    met = index.join(probe, "key").filter(alike & (a != b)).select(F.greatest(a, b).alias("late"), F.least(a, b).alias("early")).distinct()
-    line_at = lambda end: F.get(F.split("text", "\n"), F.col(f"{end}.pos"))
+    keyed = distinct.withColumn("letters", letter_counts(F.col("line"))).select(
+        F.struct("doc_id", "pos").alias("at"), "letters", F.explode(segment_keys(F.col("line").cast("binary"), edits)).alias("k")
+    ).select("at", "letters", "k.key", "k.looks")
+    late, early = keyed.alias("late"), keyed.alias("early")
+    indexed = ~(F.col("late.looks") & F.col("early.looks"))
+    alike = letters_apart(F.col("late.letters"), F.col("early.letters")) <= 2 * edits
+    met = late.join(early, (F.col("late.key") == F.col("early.key")) & (F.col("late.at") > F.col("early.at")) & indexed & alike)
+    met = met.select(F.col("late.at").alias("late"), F.col("early.at").alias("early")).distinct()
+    # as many characters as the line has bytes
+    line_at = lambda end: F.decode(F.get(F.split("text", "\n"), F.col(f"{end}.pos")).cast("binary"), "ISO-8859-1")
     for end in ("late", "early"):
-        met = met.join(texts, F.col(f"{end}.doc") == F.col("doc_id")).withColumn(f"{end}_line", line_at(end)).drop("doc_id", "text")
+        met = met.join(texts, F.col(f"{end}.doc_id") == F.col("doc_id")).withColumn(f"{end}_line", line_at(end)).drop("doc_id", "text")
     near = met.filter(within_edits(F.col("late_line"), F.col("early_line"), edits))
-    near = near.groupBy(F.col("late.doc").alias("doc_id")).agg(F.collect_set("late.pos").alias("nears"))
+    near = near.groupBy(F.col("late.doc_id").alias("doc_id")).agg(F.collect_set("late.pos").alias("nears"))
 
     none = F.array().cast("array<int>")
 
