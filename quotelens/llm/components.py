@@ -8,12 +8,25 @@ no burden and lost executors cost a re-read.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.llm.tables import store
 
 
+def local_components(linked: np.ndarray) -> np.ndarray:
+    """The smallest index reachable from each row of a symmetric matrix of links."""
+    size = len(linked)
+    label = np.arange(size)
+    while True:
+        lowest = np.minimum(label, np.where(linked, label[None, :], size).min(axis=1))
+        lowest = lowest[lowest]
+        if (lowest == label).all():
+            return label
+        label = lowest
+
+
 def _downwards(a, b) -> list:
     return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
 

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelens.session import new_work_dir
 from quotelens.sources.tables import table_path
@@ -27,6 +28,19 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def met_in_blocks(members: DataFrame, group: str, key: str, block: int) -> DataFrame:
+    """Deal the rows of each group so that any two meet in one place, of about two blocks at most.
+
+    Rows are split into blocks by a hash of ``key``; each pair of blocks has a ``place``. Adds that,
+    the row's ``own`` block and the place's blocks ``low`` and ``high``. Groups of one row go.
+    """
+    sizes = members.groupBy(group).count().filter("count > 1").select(group, F.ceil(F.col("count") / block).cast("int").alias("blocks"))
+    dealt = members.join(store(sizes, "group-sizes"), group).withColumn("own", F.pmod(F.xxhash64(key), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+    return dealt.withColumn("place", F.xxhash64(group, "low", "high")).drop("other", "blocks")
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Batches sorted by ``key`` as tables of whole groups, with each group's bounds.
 

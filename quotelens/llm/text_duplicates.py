@@ -10,10 +10,10 @@ shares such a key. Documents whose sets overlap as asked are further apart once
 in thousands of cases, and then mostly share a key all the same.
 
 Documents that meet are confirmed on their full shingle sets. Copies are one
-document from the start. Within a key all documents are first compared with one
-of them, then with another; once they are known to hang together nothing is
-left to compare, however many they are. Only what still isn't connected is
-compared pair by pair.
+document from the start. Within a key all documents are first compared with the
+one that meets most others (the original of many variants, say), then with any
+other; once they are known to hang together nothing is left to compare, however
+many they are. What still isn't connected is compared in full, in blocks.
 """
 
 from __future__ import annotations
@@ -26,8 +26,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelens.llm.components import components
-from quotelens.llm.tables import store
+from quotelens.llm.components import components, local_components
+from quotelens.llm.tables import met_in_blocks, store, whole_groups
+
+#: Documents compared at once are two blocks at most.
+BLOCK = 512
 
 CHUNKS, PLACES = 7, 5
 _RANDOM = np.random.default_rng(5)
@@ -122,6 +125,62 @@ def confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> D
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def still_open(keyed: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows of ``keyed`` under keys whose documents aren't all connected yet, with their component."""
+    now = keyed.join(found, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id")).drop("node")
+    split = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
+    return store(now.join(store(split, "open-keys"), "key"), "open")
+
+
+def overlaps(sets: list[set], columns: int = 4096) -> np.ndarray:
+    """How many elements any two of the sets share, counted as products of 0/1 matrices."""
+    seen: dict = {}
+    places = [np.fromiter((seen.setdefault(x, len(seen)) for x in s), np.int64, len(s)) for s in sets]
+    often = np.bincount(np.concatenate([np.zeros(0, np.int64), *places]), minlength=len(seen)) > 1
+    column = np.cumsum(often) - 1
+    row = np.repeat(np.arange(len(sets)), [len(p) for p in places])
+    place = np.concatenate([np.zeros(0, np.int64), *places])
+    row, place = row[often[place]], column[place[often[place]]]
+    order = np.argsort(place, kind="stable")
+    row, place = row[order], place[order]
+    shared = np.zeros((len(sets), len(sets)))
+    for at in range(0, int(often.sum()), columns):
+        a, b = np.searchsorted(place, [at, at + columns])
+        held = np.zeros((len(sets), columns), np.float32)
+        held[row[a:b], place[a:b] - at] = 1
+        shared += held @ held.T
+    return shared
+
+
+def links_between(members: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links (a, b) between different components of a group: all pairs are compared, block by block.
+
+    ``members`` has doc_id, group and component. Of the links found in a block only a set that
+    connects the same documents is returned.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in whole_groups(batches, "place"):
+            ids, component, own, low, high = (table[c].to_numpy() for c in ("doc_id", "component", "own", "low", "high"))
+            found = [(ids[:0], ids[:0])]
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                sets = [shingle_set(t.as_py(), length) for t in table["text"][a:b]]
+                sizes, both = np.array([len(s) for s in sets]), overlaps(sets)
+                linked = 100 * both >= percent * (sizes[:, None] + sizes[None] - both)
+                linked &= component[a:b, None] != component[None, a:b]
+                if low[a] != high[a]:
+                    linked &= own[a:b, None] != own[None, a:b]
+                reached = local_components(linked)
+                some = np.flatnonzero(reached != np.arange(b - a))
+                found.append((ids[a + some], ids[a + reached[some]]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["a", "b"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    met = met_in_blocks(members, "group", "doc_id", BLOCK).join(texts, "doc_id")
+    met = met.select("place", "doc_id", "component", "own", "low", "high", "text").repartition("place").sortWithinPartitions("place")
+    return store(met.mapInArrow(compare, "a long, b long"), "links")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by overlapping shingle sets.
 
@@ -135,28 +194,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     firsts = store(full.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first")), "distinct sets")
     distinct = full.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     keyed = distinct.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    keyed = store(keyed.join(store(shared, "shared keys"), "key"), "keyed")
-
-    links = None
-    for step in ("smallest", "any", "pairs"):
-        now = keyed.withColumn("component", F.col("doc_id"))
-        if links is not None:
-            found = store(components(links), "components")
-            now = keyed.join(found, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id")).drop("node")
-            split = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
-            now = store(now.join(store(split, "open keys"), "key"), "open")
-        other = now.select("key", F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("component_b"))
-        if step != "pairs":
-            # xor with a number drawn from the key makes each key choose another document
-            turn = F.lit(0) if step == "smallest" else F.shiftrightunsigned(F.xxhash64("key"), 1)
-            chosen = now.groupBy("key").agg(F.min(F.col("doc_id").bitwiseXOR(turn)).alias("b")).select("key", F.col("b").bitwiseXOR(turn).alias("b"))
-            other = store(chosen.join(other, ["key", "b"]), "chosen")
-        alike = (F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * percent) & (F.col("component") != F.col("component_b"))
-        once = F.col("doc_id") < F.col("b") if step == "pairs" else F.lit(True)
-        pairs = now.join(other, "key").filter(alike & once).select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
+    shared = keyed.groupBy("key").agg(F.count("*").alias("met")).filter("met > 1")
+    keyed = store(keyed.join(store(shared, "shared keys"), "key"), "shared")
+    central = store(keyed.groupBy("doc_id").agg(F.sum("met").alias("met")), "central")
+    keyed = store(keyed.drop("met").join(central, "doc_id"), "keyed")
+
+    links, now = None, keyed.withColumn("component", F.col("doc_id"))
+    for step in ("central", "any"):
+        first = F.col("met") if step == "central" else F.xxhash64("doc_id", "key")
+        chosen = now.groupBy("key").agg(F.max(F.struct(first, "doc_id", "n_shingles", "component")).alias("c"))
+        chosen = store(chosen.select("key", F.col("c.doc_id").alias("b"), F.col("c.n_shingles").alias("n_b"), F.col("c.component").alias("component_b")), "chosen")
+        alike = F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * percent
+        pairs = now.join(chosen, "key").filter(alike & (F.col("component") != F.col("component_b"))).select(F.col("doc_id").alias("a"), "b").distinct()
         new = store(confirmed(pairs, docs, shingle_words, percent), "links")
         links = new if links is None else links.union(new)
+        now = still_open(keyed, store(components(links), "components"))
+
+    ties = now.groupBy("key").agg(F.min("doc_id").alias("b"))
+    meeting = components(now.join(store(ties, "ties"), "key").select(F.col("doc_id").alias("a"), "b"))
+    meeting = store(meeting.withColumnRenamed("component", "group"), "meeting")
+    members = now.select("doc_id", "component").distinct().join(meeting, F.col("doc_id") == F.col("node"), "left")
+    members = members.select("doc_id", F.coalesce("group", "doc_id").alias("group"), "component")
+    links = links.union(links_between(members, docs, shingle_words, percent))
 
     groups = store(components(links), "components")
     copies = full.join(firsts, ["set_a", "set_b"]).select("doc_id", "first")

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelens.llm.components import with_components
-from quotelens.llm.tables import store, vectors_of, whole_groups
+from quotelens.llm.components import local_components, with_components
+from quotelens.llm.tables import met_in_blocks, store, vectors_of, whole_groups
 from quotelens.llm.vectors import usable_vectors
 
 BLOCK = 1024
@@ -64,18 +64,6 @@ class CrossPolytopes:
         return np.concatenate(out, axis=1).astype(np.int64)
 
 
-def local_components(linked: np.ndarray) -> np.ndarray:
-    """The smallest index reachable from each row of a symmetric matrix of links."""
-    size = len(linked)
-    label = np.arange(size)
-    while True:
-        lowest = np.minimum(label, np.where(linked, label[None, :], size).min(axis=1))
-        lowest = lowest[lowest]
-        if (lowest == label).all():
-            return label
-        label = lowest
-
-
 def linked_vectors(vectors: DataFrame, cosine: float = 0.9, tables: int = 10, probes: int = 3) -> DataFrame:
     """Links of every vector and the group it belongs to.
 
@@ -100,12 +88,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.9, tables: int = 10, pr
         return pa.ListArray.from_arrays(pa.array(np.arange(len(column) + 1) * tables * probes, pa.int32()), pa.array(found.ravel()))
 
     hashed = store(usable.select("vec_id", "embedding", F.explode(buckets_of("embedding")).alias("bucket")).select("vec_id", "bucket"), "buckets")
-    sizes = hashed.groupBy("bucket").count().filter("count > 1").withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int"))
-    own = F.pmod(F.xxhash64("vec_id"), "blocks").cast("int")
-    met = hashed.join(store(sizes.drop("count"), "bucket sizes"), "bucket").withColumn("own", own)
-    met = met.select("vec_id", "bucket", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    place = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
-    met = met.select("vec_id", "bucket", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), place.alias("place"))
+    met = met_in_blocks(hashed, "bucket", "vec_id", BLOCK)
     met = met.join(usable, "vec_id").repartition("place").sortWithinPartitions("place", "vec_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
