@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISIN_PATTERN = r"^[A-Z]{2}[A-Z0-9]{9}[0-9]$"
+ISIN_PATTERN = r"^[A-Z]{2}[A-Z0-9]{9}[0-9]\z"
 
 
 def _expanded_digits(body: Column) -> Column:

@@ -1,7 +1,7 @@
 """Exact text-to-value conversions and time helpers, all as built-in Spark expressions.
 
 Numbers in messages are judged by their text, so every conversion first checks the
-text against a pattern and only then casts. Casting alone would accept padded or
+text against a pattern (``\\z`` is the very end, ``$`` would allow a line break) and only then casts. Casting alone would accept padded or
 fractional text, and a cast through double would merge 19-digit ids that differ
 in their last digit.
 """
@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-FIX_TIME_PATTERN = r"^[0-9]{8}-[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+FIX_TIME_PATTERN = r"^[0-9]{8}-[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -32,11 +32,15 @@ def approx_instrument_price_quantiles(trades: DataFrame, as_of, accuracy: int =
 
 def approx_distinct_traders_per_instrument(reports: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per instrument: estimated distinct traders and entities, exact distinct report ids."""
-    return reports.groupBy(F.col("security_id").alias("instrument_id")).agg(
+    by_instrument = reports.withColumnRenamed("security_id", "instrument_id").groupBy("instrument_id")
+    # Apart from the exact count: beside it, each report id would carry both sketches.
+    sketches = by_instrument.agg(
         F.approx_count_distinct("trader_id", rsd).cast("long").alias("traders_est"),
         F.approx_count_distinct("entity_id", rsd).cast("long").alias("entities_est"),
-        F.count_distinct("trade_report_id").cast("long").alias("trades"),
     )
+    exact = by_instrument.agg(F.count_distinct("trade_report_id").cast("long").alias("trades"))
+    same = sketches["instrument_id"].eqNullSafe(exact["instrument_id"])
+    return sketches.join(exact, same).select(sketches["instrument_id"], "traders_est", "entities_est", "trades")
 
 
 def approx_heavy_instruments(trades: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:

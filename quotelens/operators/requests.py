@@ -37,7 +37,8 @@ def assign_request_ids(requests: DataFrame) -> DataFrame:
 
     The id is a function of the request's stream position only, so rerunning
     the job on the same log gives the same ids. Ids already present in the log
-    are avoided by trying up to seven disjoint id ranges.
+    are avoided by trying up to seven disjoint id ranges. Should all be taken, the id
+    is written with more digits than any id in the log has.
     """
     p, o = F.col("log_partition").cast("long"), F.col("log_offset")
     in_range = (p >= 0) & (p < _PARTITION_LIMIT) & (o >= 0) & (o < F.lit(1 << _POSITION_BITS))
@@ -45,10 +46,9 @@ def assign_request_ids(requests: DataFrame) -> DataFrame:
     missing = requests.filter(F.col("request_id").isNull()).select(
         "log_partition",
         "log_offset",
-        F.when(in_range, position).otherwise(
-            F.raise_error(F.lit("stream position out of range for id assignment"))
-        ).alias("_pos"),
-    )
+        position.alias("_pos"),
+        in_range.alias("_fits"),
+    ).filter("_fits")
     candidates = missing.select(
         "log_partition",
         "log_offset",
@@ -61,11 +61,13 @@ def assign_request_ids(requests: DataFrame) -> DataFrame:
     )
     free = candidates.join(taken, "_cand", "left_anti")
     chosen = free.groupBy("log_partition", "log_offset").agg(F.min_by("_cand", "_try").alias("_id"))
+    longest = requests.agg(F.greatest(F.lit(20), F.coalesce(F.max(F.length("request_id")), F.lit(0)) + 1)).scalar()
+    longer = F.concat(F.rpad(F.lit("1"), longest, "0"), F.lpad(p.cast("string"), 10, "0"), F.lpad(o.cast("string"), 19, "0"))
     out = requests.join(chosen, ["log_partition", "log_offset"], "left")
     return out.select(
         "log_partition",
         "log_offset",
-        F.coalesce(F.col("request_id"), F.col("_id").cast("string")).alias("request_id"),
+        F.coalesce(F.col("request_id"), F.col("_id").cast("string"), longer).alias("request_id"),
         F.col("request_id").isNull().alias("id_assigned"),
     )
 

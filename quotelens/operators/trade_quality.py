@@ -49,7 +49,7 @@ def report_reject_reason() -> F.Column:
         F.when(side.isNull() | ~side.isin(1, 2), F.lit("bad_side"))
         .when(qty.isNull() | (qty <= 0), F.lit("bad_qty"))
         .when(px.isNull(), F.lit("missing_price"))
-        .when(currency.isNull() | ~currency.rlike("^[A-Z]{3}$"), F.lit("bad_currency"))
+        .when(currency.isNull() | ~currency.rlike(r"^[A-Z]{3}\z"), F.lit("bad_currency"))
         .when(utc_time_from_fix("transact_time").isNull(), F.lit("bad_time"))
     )
 

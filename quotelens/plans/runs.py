@@ -46,12 +46,14 @@ def _requests(spark: SparkSession, tables_dir: str, staged: bool = False) -> Dat
 
 
 def run_load_trade_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df, _ = load_trade_archive(TB.read_trade_reports(spark, tables_dir))
+    df, report = load_trade_archive(TB.read_trade_reports(spark, tables_dir))
+    report.announce()
     return df
 
 
 def run_load_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df, _ = RQ.load_request_log(TB.read_rfq_messages(spark, tables_dir))
+    df, report = RQ.load_request_log(TB.read_rfq_messages(spark, tables_dir))
+    report.announce()
     return df
 
 
@@ -508,13 +510,13 @@ def _stream_dirs(spark, job: str) -> tuple[str, str]:
 def _messages_stream(spark, tables_dir):
     from quotelens.streaming.sources import read_message_stream
 
-    return read_message_stream(spark, tables_dir, glob="rfq_messages.parquet")
+    return read_message_stream(spark, TB.stream_path(tables_dir, "rfq_messages"))
 
 
 def _reports_stream(spark, tables_dir):
     from quotelens.streaming.sources import read_trade_report_stream
 
-    return read_trade_report_stream(spark, tables_dir, glob="trade_reports.parquet")
+    return read_trade_report_stream(spark, TB.stream_path(tables_dir, "trade_reports"))
 
 
 def run_read_request_stream(spark, tables_dir) -> DataFrame:
@@ -522,7 +524,7 @@ def run_read_request_stream(spark, tables_dir) -> DataFrame:
     from quotelens.streaming.sources import read_request_stream
 
     out, ck = _stream_dirs(spark, "read_request_stream")
-    stream_raw_lines(read_request_stream(spark, tables_dir, glob="rfq_messages.parquet"), out, ck, available_now=True).awaitTermination()
+    stream_raw_lines(read_request_stream(spark, TB.stream_path(tables_dir, "rfq_messages")), out, ck, available_now=True).awaitTermination()
     return spark.read.parquet(out).select("log_partition", "log_offset", "received_at", "value")
 
 

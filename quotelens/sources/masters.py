@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotelens.functions.text import trim_ws
 
-PLAIN_PRICE = r"^[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+PLAIN_PRICE = r"^[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def read_counterparties(counterparties: DataFrame, n: int | None = None) -> DataFrame:

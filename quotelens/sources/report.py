@@ -36,6 +36,10 @@ class LoadReport:
     def describe(self) -> str:
         return f"{self.name}: {self.row_count} rows, schema {self.schema.simpleString()}"
 
+    def announce(self) -> None:
+        """Log the row count and the schema, visible at Python's default log level."""
+        log.warning("loaded %s", self.describe())
+
 
 def report_load(df: DataFrame, name: str) -> tuple[DataFrame, LoadReport]:
     log.info("loading %s with schema %s", name, df.schema.simpleString())

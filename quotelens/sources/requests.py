@@ -21,9 +21,11 @@ from quotelens.functions.text import decimal_number, exact_long, trim_ws, utc_da
 from quotelens.sources.report import LoadReport, report_load
 
 _CORRUPT = "_corrupt_record"
+_FIELDS = T.StructType([T.StructField(name, T.StringType()) for name in schemas.REQUEST_WIRE_FIELDS])
+# Each text is parsed as the only element of a list that something else follows. Text with
+# anything before, between or after complete objects then breaks the list or adds to it.
 _JSON_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in schemas.REQUEST_WIRE_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())]
+    [T.StructField("all", T.ArrayType(_FIELDS)), T.StructField("end", T.StringType()), T.StructField(_CORRUPT, T.StringType())]
 )
 _JSON_OPTIONS = {
     "allowUnquotedFieldNames": "true",
@@ -64,9 +66,9 @@ def parsed_fields(text: Column, raw: Column) -> Column:
         ~is_blank
         & text.startswith("{")
         & text.endswith("}")
-        & raw.isNotNull()
-        & raw[_CORRUPT].isNull()
+        & F.coalesce((F.size(raw["all"]) == 1) & (raw["end"] == "1") & raw[_CORRUPT].isNull(), F.lit(False))
     )
+    raw = raw["all"][0]
 
     def field(value: Column) -> Column:
         return F.when(is_object, value)
@@ -113,7 +115,7 @@ def _parsed(messages: DataFrame) -> DataFrame:
         "*", F.explode(F.array(trim_ws(F.col("message")))).alias("_text")
     )
     staged = staged.select(
-        "*", F.explode(F.array(F.from_json(F.col("_text"), _JSON_SCHEMA, _JSON_OPTIONS))).alias("_raw")
+        "*", F.explode(F.array(F.from_json(F.concat(F.lit('{"all":['), F.col("_text"), F.lit('],"end":"1"}')), _JSON_SCHEMA, _JSON_OPTIONS))).alias("_raw")
     )
     return staged.withColumn("_p", parsed_fields(F.col("_text"), F.col("_raw"))).drop("_text", "_raw")
 

@@ -17,6 +17,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """A pattern that a file stream reads the table by, be it one file or a folder of files."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def _read_fixed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     df = spark.read.parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -53,11 +53,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int, *extra_partitions: str,
 
 
 def read_table(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame | None:
-    """A stored table, or None when nothing has been written there yet."""
+    """A stored table, or None when nothing has been written there yet; other errors are raised."""
     try:
         return spark.read.format(format).load(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def _start(writer, checkpoint: str, trigger: str | None, available_now: bool) -> StreamingQuery:
@@ -100,22 +102,27 @@ def stream_validate_requests(
     return _start(messages.writeStream.foreachBatch(write), checkpoint, trigger, available_now)
 
 
-def dedupe_redelivered(messages: DataFrame, watermark: str = "1 hour") -> DataFrame:
-    """Drop records delivered twice at one stream position; copies share ``received_at``,
-    so the dedupe state can be dropped once the watermark passes it."""
-    return messages.withWatermark("received_at", watermark).dropDuplicates(["log_partition", "log_offset", "received_at"])
+def dedupe_redelivered(messages: DataFrame, remembered: str = "30 days") -> DataFrame:
+    """Drop records delivered twice at one stream position.
+
+    Positions are remembered from when this query first saw them, on its own clock. Nothing is
+    ever too late for that clock, so a log partition that lags behind the others loses no request,
+    and state stays bounded by what arrives in the time given.
+    """
+    seen = messages.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", remembered)
+    return seen.dropDuplicatesWithinWatermark(["log_partition", "log_offset"]).drop("seen_at")
 
 
 def stream_dedupe_redelivered_requests(
-    messages: DataFrame, out_path: str, checkpoint: str, watermark="1 hour", trigger="1 second", available_now=False
+    messages: DataFrame, out_path: str, checkpoint: str, remembered="30 days", trigger="1 second", available_now=False
 ) -> StreamingQuery:
-    deduped = dedupe_redelivered(messages, watermark).select("log_partition", "log_offset", "received_at", "message")
+    deduped = dedupe_redelivered(messages, remembered).select("log_partition", "log_offset", "received_at", "message")
     return _start(deduped.writeStream.format("parquet").option("path", out_path), checkpoint, trigger, available_now)
 
 
-def accepted_requests(messages: DataFrame, watermark: str = "1 hour") -> DataFrame:
+def accepted_requests(messages: DataFrame, remembered: str = "30 days") -> DataFrame:
     """Typed, accepted requests from a message stream, one per stream position."""
-    validated = RQ.validate_requests(dedupe_redelivered(messages, watermark))
+    validated = RQ.validate_requests(dedupe_redelivered(messages, remembered))
     return RQ.accepted(validated).drop("message")
 
 
@@ -458,6 +465,7 @@ def serve_batch(
     metric_tables: MetricTables,
     as_of: dt.date | None,
     out_dir: str,
+    publish: Callable[[DataFrame, int], None] | None = None,
 ) -> None:
     """One micro-batch of the live service: log, quarantine, enrich, publish."""
     batch = batch.persist()
@@ -540,9 +548,13 @@ def serve_batch(
         *[F.coalesce(F.col(c), F.lit(defaults[c])).cast(schemas.METRIC_TYPES[c]).alias(c) for c in schemas.DATED_METRIC_COLUMNS],
         F.col("strike_rate").cast("double"),
     )
+    out = out.persist()
     write_batch(out, f"{out_dir}/enriched", batch_id)
-    stored = spark.read.parquet(f"{out_dir}/enriched").filter(F.col("batch_id") == F.lit(int(batch_id)))
-    write_batch(sinks.published_json(stored).select("json"), f"{out_dir}/published", batch_id, format="text")
+    if publish:
+        publish(out, batch_id)
+    else:
+        write_batch(sinks.published_json(out).select("json"), f"{out_dir}/published", batch_id, format="text")
+    out.unpersist()
     accepted.unpersist()
     checked.unpersist()
     batch.unpersist()
@@ -557,10 +569,14 @@ def serve_request_stream(
     as_of: dt.date | None = None,
     trigger: str = "1 second",
     available_now: bool = False,
+    publish: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """The live service: log every message, quarantine rejects, enrich each request
     with the fifteen metrics and publish one JSON record per request.
 
+    With ``publish`` given, each batch's enriched requests go to it instead, with the batch's
+    number. A batch that failed is given again under the same number.
+
     ``trades`` is the de-duplicated trade history (static). With ``as_of`` None,
     each batch uses the current UTC date, as the original service did.
     """
@@ -569,7 +585,7 @@ def serve_request_stream(
         tables.for_date(as_of)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        serve_batch(spark, batch, batch_id, trades, tables, as_of, out_dir)
+        serve_batch(spark, batch, batch_id, trades, tables, as_of, out_dir, publish)
 
     return _start(messages.writeStream.foreachBatch(run), checkpoint, trigger, available_now)
 

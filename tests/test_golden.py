@@ -41,14 +41,12 @@ def set_b(spark):
 
 
 def test_case_01_parse_message_fields_and_side_flags(spark):
-    # Made-up request: a non-numeric id, 19-digit trader and entity.
-    text = "{'id': 'ABC-123', 'traderId': 7514623710987345033, 'entityId': 5561279226039690843, 'instrumentId': 'AT0000383864', 'qty': 250000, 'price': 1.58, 'side': '1'}"
+    # A request made up for this test, with an id that isn't a number.
+    text = f"{{'id': 'desk-7/q42', 'traderId': {T2}, 'entityId': {E2}, 'instrumentId': '{I3}', 'qty': 73000, 'price': 101.25, 'side': '1'}}"
     parsed = RQ.parse_requests(messages_df(spark, [text])).collect()[0]
-    assert parsed.request_id == "ABC-123"
-    assert parsed.trader_id == 7514623710987345033
-    assert parsed.entity_id == 5561279226039690843
-    assert parsed.instrument_id == "AT0000383864"
-    assert (parsed.qty, parsed.price, parsed.side) == (250000, 1.58, 1)
+    assert parsed.request_id == "desk-7/q42"
+    assert (parsed.trader_id, parsed.entity_id, parsed.instrument_id) == (T2, E2, I3)
+    assert (parsed.qty, parsed.price, parsed.side) == (73000, 101.25, 1)
     from quotelens.operators.requests import side_flags
 
     flags = side_flags(RQ.request_log(messages_df(spark, [text]))).collect()[0]
@@ -237,3 +235,22 @@ def test_isin_with_a_quote_matches_nothing(spark):
     text = "{'id': 1, 'traderId': %d, 'entityId': %d, 'instrumentId': \"XS0000000001' OR '1'='1\", 'qty': 1, 'price': 1.0}" % (T1, E1)
     out = E.enrich_requests(RQ.request_log(messages_df(spark, [text])), t, D).collect()[0]
     assert out.pair_volume_week == 0 and out.instrument_avg_price_week == 0.0
+
+
+@pytest.mark.parametrize("tail", ["{'id': 'x'}", " junk}", ", {}", ", 'all': {}"])
+def test_text_beyond_one_object_is_malformed(spark, tail):
+    # Corrupted on purpose for this test.
+    whole = request_message(*SET_R[0])
+    checked = RQ.validate_requests(messages_df(spark, [whole, whole + tail])).orderBy("log_offset").collect()
+    assert [r.reject_reason for r in checked] == [None, "malformed"]
+    assert checked[1].trader_id is None
+
+
+def test_values_that_end_in_a_line_break_are_refused(spark):
+    from quotelens.functions.isin import isin_status
+    from quotelens.functions.text import decimal_number, exact_long
+
+    row = spark.createDataFrame([("5\n", "12.5\n", "US0378331005\n")], "a string, b string, c string").select(
+        exact_long("a").alias("a"), decimal_number("b").alias("b"), isin_status(F.col("c")).alias("c")
+    ).first()
+    assert (row.a, row.b, row.c) == (None, None, "bad_format")

@@ -206,3 +206,33 @@ def test_raw_validate_and_redelivery_streams_after_restart(spark, small, scratch
     assert_same_rows(streamed[cols], validated)
     distinct = messages.dropDuplicates(["log_partition", "log_offset"]).toPandas()
     assert_same_rows(spark.read.parquet(f"{scratch}/dd").toPandas()[list(distinct.columns)], distinct)
+
+
+def test_lagging_partitions_and_folders_lose_nothing(spark, small, scratch):
+    """One file per log partition, read one by one: the later ones lag years behind the first."""
+    log = TB.read_rfq_messages(spark, small)
+    folder = f"{scratch}/rfq_messages.parquet"
+    log.repartition("log_partition").write.parquet(folder)
+    stream = read_message_stream(spark, TB.stream_path(scratch, "rfq_messages"), max_files_per_trigger=1)
+    J.stream_dedupe_redelivered_requests(stream, f"{scratch}/out", f"{scratch}/ck", available_now=True).awaitTermination()
+    positions = spark.read.parquet(f"{scratch}/out").select("log_partition", "log_offset")
+    assert positions.count() == positions.distinct().count() == log.select("log_partition", "log_offset").distinct().count()
+
+
+def test_service_survives_a_batch_of_rejects_and_uses_the_given_publisher(spark, small, scratch):
+    log, trades = TB.read_rfq_messages(spark, small), trade_history(TB.read_trade_reports(spark, small))
+    # A blank message, made up for this test, is all that the first batch holds.
+    log.limit(1).withColumn("message", F.lit(" ")).write.parquet(f"{scratch}/live")
+    published = []
+
+    def serve():
+        stream = read_message_stream(spark, f"{scratch}/live")
+        J.serve_request_stream(
+            spark, stream, trades, f"{scratch}/served", f"{scratch}/ck", pd.Timestamp(AS_OF).date(), available_now=True,
+            publish=lambda rows, batch: published.append((batch, rows.count())),
+        ).awaitTermination()
+
+    serve()
+    log.write.mode("append").parquet(f"{scratch}/live")
+    serve()
+    assert published == [(0, 0), (1, RQ.request_log(log).count())]
