@@ -44,7 +44,7 @@ def token_pieces(text: Column, tokenizer_json: str, end_id: int = 0, capacity: i
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        ids_of = WordMemo(lambda part: np.array(tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes(), size=500_000)
+        ids_of = WordMemo(lambda part: np.array(tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes(), size=900_000)
         end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
         fields = [pa.field("piece", pa.int32()), *(pa.field(n, pa.int64()) for n in ("start", "length", "ids_crc32"))]
         for column in columns:
