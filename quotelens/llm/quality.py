@@ -61,9 +61,12 @@ class NeighbourVote:
         """Learn the latent space and keep the sample's vectors; labels are 0 or 1."""
         mean = shares.mean(axis=0) if len(shares) else np.zeros(TERMS, np.float32)
         centred = shares - mean
-        values, left = np.linalg.eigh(centred @ centred.T) if len(shares) else (np.zeros(0), np.zeros((0, 0)))
-        best = [i for i in np.argsort(-values)[:dimensions] if values[i] > 1e-9]
-        axes = (centred.T @ left[:, best]) / np.sqrt(values[best]) if best else np.zeros((TERMS, 0))
+        # the main axes by subspace iteration: no more memory than the sample itself
+        axes, _ = np.linalg.qr(np.random.default_rng(1).normal(size=(TERMS, dimensions + 8)).astype(np.float32))
+        for _ in range(6 if len(shares) else 0):
+            axes, _ = np.linalg.qr(centred.T @ (centred @ axes))
+        _, values, turn = np.linalg.svd(centred @ axes, full_matrices=False)
+        axes = axes @ turn[:dimensions][values[:dimensions] > 1e-6].T
         return cls(mean, axes.astype(np.float32), _unit(centred @ axes).astype(np.float32), labels.astype(np.float32), neighbours)
 
     def scores(self, shares: np.ndarray) -> np.ndarray:
@@ -81,19 +84,21 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, sample: int = 3000, **opti
     """Fit on at most ``sample`` labelled texts, chosen by a hash of their ids.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and quality (0 or 1; others are left out).
-    Only the sample's term shares come to the driver, some 45 MB at the default size.
+    Only the sample's term shares come to the driver, some 25 MB at the default size.
     """
     known = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", "quality").dropDuplicates(["doc_id"])
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
     @F.arrow_udf("binary")
     def shares_of(texts: pa.Array) -> pa.Array:
-        return pa.array([term_shares(t.as_py()).astype(np.float32).tobytes() for t in texts], pa.binary())
+        return pa.array([term_shares(t.as_py()).astype(np.float16).tobytes() for t in texts], pa.binary())
 
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", shares_of("text").alias("shares")).toArrow()
     order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
-    shares = np.frombuffer(b"".join(rows["shares"].to_pylist()), np.float32).reshape(-1, TERMS)
-    return NeighbourVote.fit(shares[order], rows["quality"].to_numpy()[order], **options)
+    shares = np.zeros((len(order), TERMS), np.float32)
+    for n, row in enumerate(order):
+        shares[n] = np.frombuffer(rows["shares"][row].as_buffer(), np.float16)
+    return NeighbourVote.fit(shares, rows["quality"].to_numpy()[order], **options)
 
 
 def quality_score(text: Column, model: NeighbourVote, block: int = 256) -> Column:
