@@ -11,8 +11,9 @@ What stays well under-filled in any group is dealt anew and packed together.
 
 from __future__ import annotations
 
+import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -28,15 +29,47 @@ PIECES_PER_GROUP = 8192
 #: Sequences filled less than this are packed again with those of other groups.
 WELL_FILLED = 0.97
 
+#: Marks that often follow a word and are split from it.
+MARKS = ".,;:!?*&#$%)"
+
 PIECE = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
 
+def remembered_ids(tokenizer, size: int = 400_000) -> WordMemo:
+    """The ids of parts of a text without white space, as little-endian unsigned 32-bit numbers.
+
+    Most parts are one word of Latin letters, maybe with marks after it. Its letters are spelled as
+    the tokenizer spells each one and go straight to the merge list, which is several times faster.
+    """
+
+    def spelled(letter: str) -> str:
+        normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+        return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+    spelling = {n: spelled(chr(n)) for n in range(256) if chr(n).isalpha()}
+    merges = tokenizer.model
+
+    def encode(part: str) -> bytes:
+        word = part.rstrip(MARKS)
+        if not word.isalpha() or max(word) > "\xff":
+            ids = tokenizer.encode(part, add_special_tokens=False).ids
+        elif len(word) < len(part):
+            return memo[word] + memo[part[len(word) :]]
+        else:
+            ids = [token.id for token in merges.tokenize(word.translate(spelling))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    memo = WordMemo(encode, size)
+    return memo
+
+
 def token_pieces(text: Column, tokenizer_json: str, end_id: int = 0, capacity: int = 2048) -> Column:
     """The pieces of each document: its token ids, then ``end_id``, cut after ``capacity`` ids.
 
     Each has its number, the ids before it, its length, and a checksum of its ids as
     little-endian unsigned 32-bit numbers. A null text counts as empty. The tokenizer must
-    treat white-space separated parts of a text alone, as word-end vocabularies do.
+    treat white-space separated parts of a text alone, and so the letters and the marks in them, as
+    word-end vocabularies do.
     """
 
     @F.arrow_udf(PIECE)
@@ -44,7 +77,7 @@ def token_pieces(text: Column, tokenizer_json: str, end_id: int = 0, capacity: i
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        ids_of = WordMemo(lambda part: np.array(tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes(), size=900_000)
+        ids_of = remembered_ids(tokenizer)
         end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
         fields = [pa.field("piece", pa.int32()), *(pa.field(n, pa.int64()) for n in ("start", "length", "ids_crc32"))]
         for column in columns:

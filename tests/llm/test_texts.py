@@ -57,6 +57,17 @@ def test_token_counts_equal_the_library(spark):
     assert [c[0] for c in counts] == [*each, 0, 0, each[0] + each[3] + each[1]]
 
 
+def test_remembered_ids_equal_the_library():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    ids_of = packing.remembered_ids(library, size=8)
+    odd = ["", ".", "..", "Wörd", "ÀÉ!?", "ß).", "ª.", "µX", "Ÿa", "İ.", "don't.", "a:)", "a#$%", "x1,", "e\u0301a.", "a<|endoftext|>.", "<|endoftext|>"]
+    for part in [*odd, *odd, *"Naïve words come again, again; and AGAIN!".split()]:
+        expected = library.encode(part, add_special_tokens=False).ids
+        assert ids_of[part] == b"".join(i.to_bytes(4, "little") for i in expected)
+
+
 def test_packing_places_every_token_once(spark):
     from tokenizers import Tokenizer
 
