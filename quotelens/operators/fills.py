@@ -73,6 +73,73 @@ def strike_rate(trades: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def strike_rate_by_instrument(trades: DataFrame, requests: DataFrame) -> DataFrame:
+    """Strike rates per trader and instrument, and per legal entity.
+
+    ``level`` tells the rows apart: ``trader_instrument`` has no entity_id, ``entity`` only that.
+    Fills count under the trade's own keys, requests under the request's; requests without an
+    instrument have one row per trader.
+    """
+    fills = trades.groupBy("order_id", "trader_id", "entity_id", "security_id").agg(F.count(F.lit(1)).alias("fills"))
+    copies = _copies_per_id(requests)
+    matched = fills.join(copies, fills["order_id"] == copies["numeric_id"]).select(
+        "trader_id",
+        F.col("security_id").alias("instrument_id"),
+        "entity_id",
+        (F.col("fills") * F.col("log_copies")).alias("matches"),
+        F.lit(0).alias("requests"),
+    )
+    asked = requests.select("trader_id", "instrument_id", "entity_id", F.lit(0).alias("matches"), F.lit(1).alias("requests"))
+    levels = [[F.col("trader_id"), F.col("instrument_id")], [F.col("entity_id")]]
+    counted = matched.unionByName(asked).groupingSets(levels, "trader_id", "instrument_id", "entity_id").agg(
+        F.grouping("entity_id").alias("without_entity"), F.sum("matches").alias("matches"), F.sum("requests").alias("requests")
+    )
+    return counted.select(
+        F.when(F.col("without_entity") == 1, "trader_instrument").otherwise("entity").alias("level"),
+        F.col("entity_id").cast("long").alias("entity_id"),
+        F.col("trader_id").cast("long").alias("trader_id"),
+        "instrument_id",
+        "matches",
+        "requests",
+        F.when(F.col("requests") > 0, F.lit(100.0) * F.col("matches") / F.col("requests")).alias("strike_rate"),
+    )
+
+
+def reconcile_requests(trades: DataFrame, requests: DataFrame) -> DataFrame:
+    """How far each request was filled, at what price, and which fills were booked differently.
+
+    One row per logged request. The ``*_breaks`` columns count fills whose trader, entity,
+    instrument or side differs from the request's; null differs from any value but null.
+    """
+    booked = {"trader": "trader_id", "entity": "entity_id", "instrument": "security_id", "side": "side"}
+    # fills booked alike are added up first, so an order with very many fills joins as a few rows
+    fills = trades.groupBy("order_id", *(F.col(c).alias("fill_" + k) for k, c in booked.items())).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("last_qty").alias("sum_qty"), F.sum("last_px").alias("sum_px"), F.count("last_px").alias("n_px")
+    )
+    asked = {"trader": "trader_id", "entity": "entity_id", "instrument": "instrument_id", "side": "side"}
+    req = with_numeric_id(requests)
+    matched = req.join(fills, req["numeric_id"] == fills["order_id"])
+    position = ["log_partition", "log_offset"]
+    per_request = matched.groupBy(*position).agg(
+        F.sum("n").alias("fills"),
+        F.sum("sum_qty").alias("filled_qty"),
+        F.try_divide(F.sum("sum_px"), F.sum("n_px")).alias("avg_fill_price"),
+        *(F.sum(F.when(~F.col(c).eqNullSafe(F.col("fill_" + k)), F.col("n")).otherwise(0)).alias(k + "_breaks") for k, c in asked.items()),
+    )
+    counts = ["fills", "filled_qty", *(k + "_breaks" for k in asked)]
+    out = requests.join(per_request, position, "left").fillna(0, counts)
+    status = (
+        F.when(F.col("fills") == 0, "unfilled")
+        .when(F.col("filled_qty") < F.col("qty"), "partial")
+        .when(F.col("filled_qty") == F.col("qty"), "filled")
+        .otherwise("overfilled")
+    )
+    return out.select(
+        *position, "request_id", "trader_id", "entity_id", "instrument_id", "qty", "price",
+        "fills", "filled_qty", "avg_fill_price", status.alias("status"), *counts[2:],
+    )
+
+
 def running_strike_rate(trades: DataFrame, requests: DataFrame) -> DataFrame:
     """The strike rate each request sees on arrival: its trader's matches and requests
     over that request and all earlier ones, in (received_at, partition, offset) order.

@@ -150,6 +150,17 @@ def run_strike_rate(spark, tables_dir) -> DataFrame:
     return FL.strike_rate(_trades(spark, tables_dir, staged=True), _requests(spark, tables_dir, staged=True))
 
 
+def run_strike_rate_by_instrument(spark, tables_dir) -> DataFrame:
+    return FL.strike_rate_by_instrument(_trades(spark, tables_dir, staged=True), _requests(spark, tables_dir, staged=True))
+
+
+def run_reconcile_requests(spark, tables_dir) -> DataFrame:
+    """The fills of every request; trades that match no request go to a side table."""
+    trades, requests = _trades(spark, tables_dir, staged=True), _requests(spark, tables_dir, staged=True)
+    FL.orphan_trades(trades, requests).write.parquet(new_work_dir(spark, "orphan_trades"))
+    return FL.reconcile_requests(trades, requests)
+
+
 def run_running_strike_rate(spark, tables_dir) -> DataFrame:
     return FL.running_strike_rate(_trades(spark, tables_dir, staged=True), _requests(spark, tables_dir, staged=True))
 
