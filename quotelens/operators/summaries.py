@@ -23,6 +23,39 @@ def instrument_daily_summary(trades: DataFrame) -> DataFrame:
     )
 
 
+def entity_markouts(trades: DataFrame, days: int = 7) -> DataFrame:
+    """Per entity and side, how prices moved in the ``days`` days after its trades.
+
+    The later price of a trade is the plain mean price of its instrument over the days after it,
+    by any entity. ``price_move`` above 1 means that prices rose. Later prices come from a window
+    over one row per instrument and day, not from pairs of trades.
+    """
+    later = Window.partitionBy("security_id").orderBy(F.unix_date("trade_date")).rangeBetween(1, days)
+    prices = trades.groupBy("security_id", "trade_date").agg(F.sum("last_px").alias("total"), F.count("last_px").alias("priced"))
+    prices = prices.select(
+        "security_id", "trade_date", F.try_divide(F.sum("total").over(later), F.sum("priced").over(later)).alias("later_price")
+    )
+    counted = trades.filter(F.col("side").isin(1, 2) & F.col("last_px").isNotNull())
+    per_day = counted.groupBy("entity_id", "side", "security_id", "trade_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("last_qty").alias("qty"), F.sum(F.col("last_qty") * F.col("last_px")).alias("value")
+    )
+    moved = per_day.join(prices.filter("later_price is not null"), ["security_id", "trade_date"]).groupBy("entity_id", "side").agg(
+        F.sum("n").alias("trades"),
+        F.sum("qty").cast("long").alias("volume"),
+        F.sum("value").alias("traded_value"),
+        F.sum(F.col("qty") * F.col("later_price")).alias("later_value"),
+    )
+    return moved.select(
+        F.col("entity_id").cast("long").alias("entity_id"),
+        F.col("side").cast("int").alias("side"),
+        "trades",
+        "volume",
+        "traded_value",
+        "later_value",
+        F.try_divide("later_value", "traded_value").alias("price_move"),
+    )
+
+
 def _month_trades(trades: DataFrame, as_of) -> DataFrame:
     return trades.filter(in_window("trade_date", as_of, "month", inclusive=True))
 

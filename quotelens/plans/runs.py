@@ -392,6 +392,12 @@ def run_clean_counterparties(spark, tables_dir) -> DataFrame:
 # Summaries and approximations
 
 
+def run_entity_markouts(spark, tables_dir) -> DataFrame:
+    from quotelens.operators.summaries import entity_markouts
+
+    return entity_markouts(_trades(spark, tables_dir, staged=True))
+
+
 def run_instrument_daily_summary(spark, tables_dir) -> DataFrame:
     from quotelens.operators.summaries import instrument_daily_summary
 
