@@ -3,9 +3,10 @@ trader/entity table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelens import schemas
 from quotelens.functions.text import trim_ws
 
 PLAIN_PRICE = r"^[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
@@ -34,6 +35,19 @@ def read_instruments(instruments: DataFrame, n: int | None = None) -> DataFrame:
     return priced.orderBy("isin", "price").limit(int(n))
 
 
+def load_master_csv(spark: SparkSession, counterparties_csv: str, instruments_csv: str) -> DataFrame:
+    """The pairs of both master files, read from CSV with a header line, by field position.
+
+    Quotes inside a field are doubled; fields may hold commas, backslashes and line breaks, and
+    keep their outer white space. ``source`` names the file; the other file's columns are null.
+    """
+    options = {"header": True, "multiLine": True, "quote": '"', "escape": '"'}
+    firms = read_counterparties(spark.read.schema(schemas.COUNTERPARTIES).csv(counterparties_csv, **options))
+    bonds = read_instruments(spark.read.schema(schemas.INSTRUMENTS).csv(instruments_csv, **options))
+    both = firms.withColumn("source", F.lit("counterparties")).unionByName(bonds.withColumn("source", F.lit("instruments")), allowMissingColumns=True)
+    return both.select("source", "trader_id", "legal_entity_id", "isin", "price")
+
+
 def _most_frequent(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
     """Per key, the most frequent non-null value; ties go to the smallest in code-point order."""
     counted = df.filter(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
