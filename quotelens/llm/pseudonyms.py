@@ -40,6 +40,20 @@ VALUE = re.compile(
     """,
     re.VERBOSE,
 )
+#: How payment cards are written: a first group of four digits or more, then of three or more, the last of any length.
+CARD = re.compile(r"(?:2[2-7]|[3-6][0-9])[0-9]{2,}(?:[ -][0-9]{3,})*(?:[ -][0-9]+)?|1[0-9]{3}[ -]?[0-9]{5}[ -]?[0-9]{6}")
+#: Characters of an international bank account number by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+GROUP, NEXT_WORD = re.compile(r"[A-Za-z0-9]+"), re.compile(r"\W*\w+")
 #: No value lacks these; texts without them need no closer look.
 HINT = re.compile(r"[0-9@]|(?i:pass|secret|token|key)")
 
@@ -58,6 +72,22 @@ def iban_check(country: str, account: str) -> str:
     return f"{98 - int(''.join(str(int(c, 36)) for c in account + country + '00')) % 97:02d}"
 
 
+def possible_values(kind: str, text: str, inside: bool) -> list[str]:
+    """What of a found text can be the value: all of it, or less by its last groups.
+
+    Those can be a neighbour, such as a card's security code. Part of a row of numbers, or one that
+    starts ``inside`` such a row, must be written as cards are, or tables of numbers would be changed.
+    """
+    if kind not in ("iban", "card", "phone_abroad"):
+        return [text]
+    runs = [text[: group.end()] for group in GROUP.finditer(text)][::-1]
+    if kind == "card":
+        return [run for n, run in enumerate(runs) if not (n or inside) or CARD.fullmatch(run)]
+    if kind == "iban":
+        runs.sort(key=lambda run: len(run.replace(" ", "")) != IBAN_LENGTHS.get(run[:2]))
+    return runs
+
+
 class Pseudonyms:
     """Replaces values by pseudonyms under one secret key."""
 
@@ -116,37 +146,37 @@ class Pseudonyms:
     def access_key(self, text: str) -> str:
         return text[:4] + self.letters(text[4:], "access key")
 
-    def secret(self, text: str) -> str:
+    def secret(self, text: str) -> str | None:
         if not any(c in DIGITS for c in text):  # an ordinary word
-            return text
+            return None
         return self.letters(text, "secret", hexadecimal=not set(text) - set("0123456789abcdef"))
 
-    def card(self, text: str) -> str:
+    def card(self, text: str) -> str | None:
         digits = re.sub(r"\D", "", text)
-        if luhn_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
-            return text
+        if len(digits) < 13 or luhn_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
+            return None
         payload = digits[0] + self.number(digits[1:-1], "card")
         return _refill(text, payload + luhn_digit(payload))
 
-    def iban(self, text: str) -> str:
+    def iban(self, text: str) -> str | None:
         plain = text.replace(" ", "")
         country, check, account = plain[:2], plain[2:4], plain[4:]
         if not 15 <= len(plain) <= 34 or iban_check(country, account) != check:
-            return text
+            return None
         account = self.letters(account, f"account {country}")
         return _refill(text, country + iban_check(country, account) + account)
 
-    def ip(self, text: str) -> str:
+    def ip(self, text: str) -> str | None:
         parts = [int(p) for p in text.split(".")]
         if max(parts) > 255:
-            return text
+            return None
         value = self.permute(int.from_bytes(bytes(parts), "big"), 1 << 32, "ip")
         return ".".join(map(str, value.to_bytes(4, "big")))
 
-    def social(self, text: str) -> str:
+    def social(self, text: str) -> str | None:
         area, group, serial = map(int, text.split("-"))
         if not 0 < area < 900 or area == 666 or not group or not serial:
-            return text
+            return None
         areas = area - 1 - (area > 666)
         value = self.permute((areas * 99 + group - 1) * 9999 + serial - 1, 898 * 99 * 9999, "social")
         rest, serial = divmod(value, 9999)
@@ -162,10 +192,10 @@ class Pseudonyms:
         lead = re.sub(r"\D", "", text)[:-10]
         return _refill(text, f"{lead}{area + 200}{exchange + 200}{line:04d}")
 
-    def phone_abroad(self, text: str) -> str:
+    def phone_abroad(self, text: str) -> str | None:
         digits = re.sub(r"\D", "", text)
         if not 9 <= len(digits) <= 15:
-            return text
+            return None
         return _refill(text, digits[:3] + self.number(digits[3:], f"phone {digits[:3]}"))
 
     def day(self, year: str, month: str, day: str) -> dt.date | None:
@@ -176,31 +206,39 @@ class Pseudonyms:
         days = (LAST_DAY - FIRST_DAY).days + 1
         return FIRST_DAY + dt.timedelta(self.permute((value - FIRST_DAY).days, days, "day"))
 
-    def day_last(self, text: str) -> str:
+    def day_last(self, text: str) -> str | None:
         separator = text[4]
         found = self.day(*text.split(separator))
-        return found.strftime(f"%Y{separator}%m{separator}%d") if found else text
+        return found.strftime(f"%Y{separator}%m{separator}%d") if found else None
 
-    def day_first(self, text: str) -> str:
+    def day_first(self, text: str) -> str | None:
         separator = text[-5]
         first, second, year = text.split(separator)
         found = self.day(year, second, first)
         if found:
             return found.strftime(f"%d{separator}%m{separator}%Y")
         found = self.day(year, first, second)
-        return found.strftime(f"%m{separator}%d{separator}%Y") if found else text
+        return found.strftime(f"%m{separator}%d{separator}%Y") if found else None
 
     def replace(self, text: str) -> str:
         """The text with every valid value replaced; everything else stays as it is."""
         if not HINT.search(text):
             return text
 
-        def swap(found: re.Match) -> str:
-            kind = next(k for k in ("email", "access_key", "secret", "iban", "ip", "day_last", "day_first", "social", "card", "phone", "phone_abroad") if found[k])
-            start, end = (x - found.start() for x in found.span(kind))
-            return found[0][:start] + getattr(self, kind)(found[kind]) + found[0][end:]
-
-        return VALUE.sub(swap, text)
+        out, done, at, tried = [], 0, 0, 0
+        while found := VALUE.search(text, at):
+            kind = found.lastgroup
+            start, end = found.span(kind)
+            for value in possible_values(kind, found[kind], start < tried):
+                new = getattr(self, kind)(value)
+                if new is not None:
+                    out += text[done:start], new
+                    done = at = start + len(value)
+                    break
+            else:  # another value can start within the text that is none
+                at = NEXT_WORD.match(text, found.start()).end()
+            tried = end
+        return "".join([*out, text[done:]])
 
 
 def _refill(text: str, symbols: str) -> str:

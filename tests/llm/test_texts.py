@@ -119,6 +119,33 @@ def test_pseudonyms_are_valid_linked_and_reversible_in_number():
     assert names.replace("CC BY-NC 4.0, page 12 of 1234567890123456") == "CC BY-NC 4.0, page 12 of 1234567890123456"
 
 
+@pytest.mark.parametrize(
+    "value, text",
+    [
+        ("4111 1111 1111 1111", "{} 123"),
+        ("4111 1111 1111 1111", "{} 12/27"),
+        ("4111 1111 1111 1111", "no. 12345 {} 7"),
+        ("4111111111111111", "12 {} 123"),
+        ("3782 822463 10005", "{} 1234"),
+        ("ES91 2100 0418 4502 0005 1332", "{} BIC"),
+        ("ES91 2100 0418 4502 0005 1332", "NR12 {} 4111 1111 1111 1111"),
+        ("john.smith@mail.example.com", "token: {}"),
+    ],
+)
+def test_values_are_found_beside_others(value, text):
+    # Numbers and addresses made up for this test.
+    names = pseudonyms.Pseudonyms("one key")
+    alone = names.replace(value)
+    assert alone != value
+    assert names.replace(text.format(value)).startswith(text.split("{}")[0] + alone)
+    assert "4111 1111" not in names.replace(text.format(value))
+
+
+def test_rows_of_numbers_stay():
+    rows = " ".join(str(n) for n in range(1990, 2030)) + "\n" + " ".join(str(n) for n in range(10, 100))
+    assert pseudonyms.Pseudonyms("one key").replace(rows) == rows
+
+
 def test_pseudonymised_column_keeps_nulls(spark):
     out = docs_of(spark, [None, "", "nothing here"]).select(pseudonyms.pseudonymised(F.col("text"), "k").alias("t")).collect()
     assert [r.t for r in out] == [None, "", "nothing here"]
