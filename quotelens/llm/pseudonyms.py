@@ -34,8 +34,12 @@ VALUE = re.compile(
   | (?P<day_last>(?<![\w-])(?:19|20)[0-9]{2}(?P<y_sep>[-/.])[0-9]{1,2}(?P=y_sep)[0-9]{1,2}(?![\w-]))
   | (?P<day_first>(?<![\w/.-])[0-9]{1,2}(?P<d_sep>[-/.])[0-9]{1,2}(?P=d_sep)(?:19|20)[0-9]{2}(?![\w-]))
   | (?P<social>(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-]))
+  | (?P<phone>(?<![\w+])(?:
+        \+1[ .-]?(?:\([2-9][0-9]{2}\)|[2-9][0-9]{2})[ .-]?[2-9][0-9]{2}[ .-]?[0-9]{4}
+      | (?:\([2-9][0-9]{2}\)[ .-]?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[ .-]?[0-9]{4}
+      | [2-9][0-9]{2}[ ][2-9][0-9]{2}[ .-][0-9]{4}
+    )(?!\w))
   | (?P<card>(?<![\w+-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-]))
-  | (?P<phone>(?<![\w+])(?:\+1[ .-]?)?(?:\([2-9][0-9]{2}\)[ ]?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[ .-]?[0-9]{4}(?!\w))
   | (?P<phone_abroad>(?<![\w+])\+[2-9][0-9]{0,2}(?:[ ./-]?\(?[0-9]+\)?){2,6}(?!\w))
     """,
     re.VERBOSE,

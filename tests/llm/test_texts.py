@@ -141,6 +141,16 @@ def test_values_are_found_beside_others(value, text):
     assert "4111 1111" not in names.replace(text.format(value))
 
 
+def test_telephone_numbers_in_all_styles():
+    # Numbers made up for this test.
+    names = pseudonyms.Pseudonyms("one key")
+    styles = ["+12125550123", "+1 212 555 0123", "212 555 0123", "212-555-0123", "(212) 555-0123", "+1 (212) 555-0123", "+1.212.555.0123", "212 555-0123"]
+    found = [names.replace(f"call {s} 4567 now") for s in styles]
+    assert len({re.sub(r"\D", "", f)[-14:] for f in found}) == 1
+    for style, new in zip(styles, found):
+        assert style not in new and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"call {style} 4567 now")
+
+
 def test_rows_of_numbers_stay():
     rows = " ".join(str(n) for n in range(1990, 2030)) + "\n" + " ".join(str(n) for n in range(10, 100))
     assert pseudonyms.Pseudonyms("one key").replace(rows) == rows
