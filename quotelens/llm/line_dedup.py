@@ -81,7 +81,7 @@ def letters_apart(a: Column, b: Column) -> Column:
 
 
 def segment_keys(line: Column, edits: int) -> Column:
-    """Keys of a line (its bytes) as an array of (key, looks).
+    """Keys of a line as an array of (key, looks).
 
     Those without ``looks`` index the line by its segments. Under all of them it finds near lines
     that are indexed and not longer.
@@ -91,13 +91,13 @@ def segment_keys(line: Column, edits: int) -> Column:
     """
     parts = edits + 1
 
-    def key(shorter: int, i: int, shift: int) -> Column:
-        length = F.octet_length(line) - shorter
+    def key(text: Column, size: Column, shorter: int, i: int, shift: int) -> Column:
+        length = size - shorter
         larger = length % parts  # so many segments, the last ones, have one more byte
         base = ((length - larger) / parts).cast("int")
         start = i * base + F.greatest(F.lit(0), i - (parts - larger))
         width = base + F.when(i >= parts - larger, 1).otherwise(0)
-        return F.xxhash64(F.lit(i), length, F.substr(line, (start + shift + 1).cast("int"), width.cast("int")))
+        return F.xxhash64(F.lit(i), length, F.substr(text, (start + shift + 1).cast("int"), width.cast("int")).cast("binary"))
 
     probes = [
         (d, i, s)
@@ -105,15 +105,18 @@ def segment_keys(line: Column, edits: int) -> Column:
         for i in range(parts)
         for s in range(max(-i, d - (edits - i)), min(i, d + edits - i) + 1)
     ]
-    return F.array(*[F.struct(key(*p).alias("key"), F.lit(p[0] > 0 or p[2] != 0).alias("looks")) for p in probes])
+    keys = lambda text, size: F.array(*[F.struct(key(text, size, *p).alias("key"), F.lit(p[0] > 0 or p[2] != 0).alias("looks")) for p in probes])
+    # where each character is one byte, bytes are cut out faster, with the same keys
+    size, data = F.char_length(line), line.cast("binary")
+    return F.when(size == F.octet_length(line), keys(data, F.octet_length(data))).otherwise(keys(line, size))
 
 
 def without_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20) -> DataFrame:
     """Texts without the lines that repeat an earlier one.
 
     ``docs`` has doc_id (unique) and text. Lines end at a line feed; those of fewer than
-    ``least_chars`` characters always stay; edits insert, remove or replace one byte of UTF-8. Returns doc_id, text, n_lines and n_removed. A null text
-    counts as empty; rows without a doc_id are left out. A text may become empty.
+    ``least_chars`` characters always stay; edits insert, remove or replace one character.
+    Returns doc_id, text, n_lines and n_removed. A null text counts as empty; rows without a doc_id are left out. A text may become empty.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).filter("doc_id is not null")
     lines = F.split("text", "\n")
@@ -128,15 +131,14 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 2
     picked = let(lines, lambda all_lines: F.transform("firsts", lambda p: F.struct(p.alias("pos"), F.get(all_lines, p).alias("line"))))
     distinct = texts.join(first, "doc_id").select("doc_id", F.explode(picked).alias("at")).select("doc_id", "at.pos", "at.line")
     keyed = distinct.withColumn("letters", letter_counts(F.col("line"))).select(
-        F.struct("doc_id", "pos").alias("at"), "letters", F.explode(segment_keys(F.col("line").cast("binary"), edits)).alias("k")
+        F.struct("doc_id", "pos").alias("at"), "letters", F.explode(segment_keys(F.col("line"), edits)).alias("k")
     ).select("at", "letters", "k.key", "k.looks")
     late, early = keyed.alias("late"), keyed.alias("early")
     indexed = ~(F.col("late.looks") & F.col("early.looks"))
     alike = letters_apart(F.col("late.letters"), F.col("early.letters")) <= 2 * edits
     met = late.join(early, (F.col("late.key") == F.col("early.key")) & (F.col("late.at") > F.col("early.at")) & indexed & alike)
     met = met.select(F.col("late.at").alias("late"), F.col("early.at").alias("early")).distinct()
-    # as many characters as the line has bytes
-    line_at = lambda end: F.decode(F.get(F.split("text", "\n"), F.col(f"{end}.pos")).cast("binary"), "ISO-8859-1")
+    line_at = lambda end: F.get(F.split("text", "\n"), F.col(f"{end}.pos"))
     for end in ("late", "early"):
         met = met.join(texts, F.col(f"{end}.doc_id") == F.col("doc_id")).withColumn(f"{end}_line", line_at(end)).drop("doc_id", "text")
     near = met.filter(within_edits(F.col("late_line"), F.col("early_line"), edits))

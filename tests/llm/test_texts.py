@@ -203,7 +203,7 @@ def test_repeated_lines_against_brute_force(spark, edits):
     for doc, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
-            if len(line) < 20 or all(edit_distance(line.encode(), s.encode()) > edits for s in seen):
+            if len(line) < 20 or all(edit_distance(line, s) > edits for s in seen):
                 kept.append(line)
             if len(line) >= 20:
                 seen.append(line)
@@ -211,6 +211,16 @@ def test_repeated_lines_against_brute_force(spark, edits):
     assert line_dedup.without_repeated_lines(docs_of(spark, texts).limit(0)).count() == 0
 
 
+def test_edits_of_lines_count_characters(spark):
+    lines = ["今天天气很好我们一起去公园散步然后回家吃晚饭", "Сегодня хорошая погода и мы идём гулять", "A naive reader of the café menu"]
+    near = ["今天天气很好我们大家一起去公园散步然后回家吃晚饭", "Сегодня хорошая погодаяя и мы идём гулять", "A naïve reader of the cafe menu"]
+    far = ["今天天气很好我们和大家一起去公园散步然后回家吃晚饭", "Сегодня хорошая погодаяяя и мы идём гулять", "A naïve reader of thé cafe menu"]
+    rows = line_dedup.without_repeated_lines(docs_of(spark, [*lines, *near])).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [*lines, "", "", ""]
+    rows = line_dedup.without_repeated_lines(docs_of(spark, [*lines, *far])).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [*lines, *far]
+
+
 @pytest.mark.parametrize("length", [2, 5])
 def test_near_duplicates_against_brute_force(spark, length):
     pick = random.Random(length)
