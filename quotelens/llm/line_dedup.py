@@ -1,10 +1,11 @@
 """Removing lines that repeat, exactly or nearly, across a corpus.
 
 A line goes if an earlier line of the corpus (by doc_id, then place) is the same
-or at most a few edits away. Exact repeats are found by a hash. For near ones,
-each distinct line is cut into one segment more than edits are allowed, so one
-segment of any near line is intact. Lines are indexed by their segments; a line
-looks up, for each length a near line can have, the few substrings that could
+or at most a few edits away with the same numbers; lines that differ in a number,
+such as table rows or dated entries, say different things. Exact repeats are
+found by a hash. For near ones, each distinct line is cut into one segment more
+than edits are allowed, so one segment of any near line is intact. Lines are
+indexed by their segments; a line looks up, for each length a near line can have, the few substrings that could
 be one of its segments. Lines that meet are verified by their edit distance,
 computed within a narrow band with bit operations, one step per character.
 
@@ -80,7 +81,12 @@ def letters_apart(a: Column, b: Column) -> Column:
     return sum((apart(i) for i in range(1, 16)), apart(0))
 
 
-def segment_keys(line: Column, edits: int) -> Column:
+def numbers_key(line: Column) -> Column:
+    """A hash of the numbers in a line, in their order."""
+    return F.xxhash64(F.array_join(F.regexp_extract_all(line, F.lit(r"\p{Nd}+"), 0), " "))
+
+
+def segment_keys(line: Column, numbers: Column, edits: int) -> Column:
     """Keys of a line as an array of (key, looks).
 
     Those without ``looks`` index the line by its segments. Under all of them it finds near lines
@@ -88,16 +94,17 @@ def segment_keys(line: Column, edits: int) -> Column:
 
     For a line shorter by ``d`` whose segment ``i`` is intact, edits before and after that segment
     bound how far it can have moved: it lies within ``i`` places, and as many as remain behind it.
+    ``numbers``, a hash of the line's numbers, is part of each key, so lines with different ones never meet.
     """
     parts = edits + 1
 
     def key(text: Column, size: Column, shorter: int, i: int, shift: int) -> Column:
         length = size - shorter
-        larger = length % parts  # so many segments, the last ones, have one more byte
+        larger = length % parts  # so many segments, the last ones, have one more character
         base = ((length - larger) / parts).cast("int")
         start = i * base + F.greatest(F.lit(0), i - (parts - larger))
         width = base + F.when(i >= parts - larger, 1).otherwise(0)
-        return F.xxhash64(F.lit(i), length, F.substr(text, (start + shift + 1).cast("int"), width.cast("int")).cast("binary"))
+        return F.xxhash64(F.lit(i), length, numbers, F.substr(text, (start + shift + 1).cast("int"), width.cast("int")).cast("binary"))
 
     probes = [
         (d, i, s)
@@ -130,8 +137,8 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 2
     )
     picked = let(lines, lambda all_lines: F.transform("firsts", lambda p: F.struct(p.alias("pos"), F.get(all_lines, p).alias("line"))))
     distinct = texts.join(first, "doc_id").select("doc_id", F.explode(picked).alias("at")).select("doc_id", "at.pos", "at.line")
-    keyed = distinct.withColumn("letters", letter_counts(F.col("line"))).select(
-        F.struct("doc_id", "pos").alias("at"), "letters", F.explode(segment_keys(F.col("line"), edits)).alias("k")
+    keyed = distinct.withColumns({"letters": letter_counts(F.col("line")), "numbers": numbers_key(F.col("line"))}).select(
+        F.struct("doc_id", "pos").alias("at"), "letters", F.explode(segment_keys(F.col("line"), F.col("numbers"), edits)).alias("k")
     ).select("at", "letters", "k.key", "k.looks")
     late, early = keyed.alias("late"), keyed.alias("early")
     indexed = ~(F.col("late.looks") & F.col("early.looks"))

@@ -221,6 +221,16 @@ def test_edits_of_lines_count_characters(spark):
     assert [r.text for r in rows] == [*lines, *far]
 
 
+def test_lines_with_other_numbers_stay(spark):
+    # Invoices, log lines and table rows made up for this test.
+    kept = [f"Invoice {n} was paid in full" for n in range(1001, 1030)]
+    kept += [f"2024-05-{d:02d} 10:00 service started again" for d in range(1, 29)]
+    kept += [f"| northern region | {a} | {b} |" for a in range(3) for b in range(3)] + ["costs of 1.5 million in total", "costs of 15 million in total"]
+    near = ["Invoice 1001 was paid in full.", "invoice 1007 was paid in full", "|northern region | 1 | 2 |"]
+    rows = line_dedup.without_repeated_lines(docs_of(spark, ["\n".join(kept), "\n".join(near)])).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == ["\n".join(kept), ""]
+
+
 @pytest.mark.parametrize("length", [2, 5])
 def test_near_duplicates_against_brute_force(spark, length):
     pick = random.Random(length)
