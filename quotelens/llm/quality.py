@@ -1,7 +1,9 @@
 """Text quality by the votes of labelled neighbours in a latent semantic space.
 
 A text's terms are pairs of neighbouring characters (folded into classes, so
-that all scripts and languages share them) and words said three times in a row. The
+that all scripts and languages share them), pairs of real characters where one is
+beyond ASCII, words, and words said three times in a row. Real pairs and words are
+hashed to a fixed number of terms. The
 terms of a bounded sample of labelled texts span a latent space by singular
 value decomposition. The sample's vectors, a few thousand short ones, go to
 every task; each text is compared with all of them by cosine, block by block,
@@ -13,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import and_, eq
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,11 @@ CLASS = np.zeros(256, np.int64)
 _OWN = [b for b in range(33, 127) if not chr(b).isdigit() and not chr(b).isupper()]
 CLASS[48:58], CLASS[65:91], CLASS[128:], CLASS[_OWN] = 1, 2, 3, 4 + np.arange(len(_OWN))
 CLASSES = 4 + len(_OWN)
-TERMS = CLASSES * CLASSES + 1
+#: Terms that words, and pairs of real characters, are hashed to.
+HASHED = 2048
+WORDS_AT = CLASSES * CLASSES
+PAIRS_AT = WORDS_AT + HASHED
+TERMS = PAIRS_AT + HASHED + 1
 #: A word said a third time in a row weighs as much as so many pairs of characters.
 REPEAT_WEIGHT = 8
 
@@ -35,8 +42,16 @@ def term_shares(text: str | None) -> np.ndarray:
     counts, step = np.zeros(TERMS), 1 << 20
     for at in range(0, len(data), step):
         codes = CLASS[np.frombuffer(data[at : at + step + 1], np.uint8)]
-        counts[:-1] += np.bincount(codes[:-1] * CLASSES + codes[1:], minlength=TERMS - 1)
+        counts[:WORDS_AT] += np.bincount(codes[:-1] * CLASSES + codes[1:], minlength=WORDS_AT)
+    for at in range(0, 0 if data.isascii() else len(text), step):
+        codes = np.frombuffer(text[at : at + step + 1].encode("utf-32-le", "replace"), np.uint32)
+        beyond = np.flatnonzero((codes[:-1] > 127) | (codes[1:] > 127))
+        mixed = (codes[beyond] * np.uint32(0x9E3779B1) + codes[beyond + 1]) * np.uint32(0x85EBCA6B)
+        counts[PAIRS_AT:-1] += np.bincount(mixed >> np.uint32(21), minlength=HASHED)
     words = data.split()
+    for at in range(0, len(words), step):
+        some = words[at : at + step]
+        counts[WORDS_AT:PAIRS_AT] += np.bincount(np.fromiter(map(crc32, some), np.uint32, len(some)) % HASHED, minlength=HASHED)
     again = list(map(eq, words, words[1:]))
     counts[-1] = REPEAT_WEIGHT * sum(map(and_, again, again[1:]))
     return np.sqrt(counts / max(counts.sum(), 1))
@@ -84,7 +99,7 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, sample: int = 3000, **opti
     """Fit on at most ``sample`` labelled texts, chosen by a hash of their ids.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and quality (0 or 1; others are left out).
-    Only the sample's term shares come to the driver, some 25 MB at the default size.
+    Only the sample's term shares come to the driver, some 60 MB at the default size.
     """
     known = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", "quality").dropDuplicates(["doc_id"])
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)

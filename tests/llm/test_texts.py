@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,6 +175,33 @@ def test_quality_votes_on_held_out_texts(spark):
     assert {r[0] for r in docs.select(quality.quality_score(F.col("text"), none)).collect()} == {0.5}
 
 
+PROSE = {
+    "Cyrillic": "сегодня утром мы пошли на рынок чтобы купить свежий хлеб и молоко потом вернулись домой где нас ждали дети они хотели играть во дворе",
+    "Greek": "σήμερα το πρωί πήγαμε στην αγορά για να πάρουμε φρέσκο ψωμί και γάλα μετά γυρίσαμε στο σπίτι όπου μας περίμεναν τα παιδιά",
+    "Arabic": "ذهبنا هذا الصباح إلى السوق لشراء الخبز الطازج والحليب ثم عدنا إلى البيت حيث كان الأطفال ينتظرون اللعب في الحديقة",
+    "Chinese": "今天 早上 我们 去 市场 买 新鲜 面包 和 牛奶 然后 回家 孩子 都在 等着 我们 他们 想在 院子 里面 玩耍",
+}
+
+
+@pytest.mark.parametrize("script", PROSE)
+def test_quality_tells_prose_from_random_letters_in_each_script(script):
+    # Texts made up for this test: the bad ones have the good ones' letters and spacing in random order.
+    pick, texts, labels = random.Random(6), [], []
+    for i in range(1200):
+        name = list(PROSE)[i // 2 % 4]
+        words = pick.choices(PROSE[name].split(), k=60)
+        if i % 2:
+            letters = pick.sample("".join(words), len("".join(words)))
+            words = ["".join(letters.pop() for _ in word) for word in words]
+        texts.append((name, ("" if name == "Chinese" else " ").join(words)))
+        labels.append(1 - i % 2)
+    shares, labels = np.stack([quality.term_shares(t) for _, t in texts]).astype(np.float32), np.array(labels)
+    model = quality.NeighbourVote.fit(shares[:800], labels[:800])
+    held_out = [i for i in range(800, 1200) if texts[i][0] == script]
+    right = (model.scores(shares[held_out]) >= 0.7) == labels[held_out]
+    assert right.mean() >= 0.95, right.mean()
+
+
 def edited(pick, text, edits):
     letters = list(text)
     for _ in range(edits):
