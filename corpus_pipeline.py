@@ -24,6 +24,18 @@ def with_text(docs: DataFrame, text) -> DataFrame:
     return docs.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in columns else docs
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, a number of each row in the order of doc_id.
+
+    It is the doc_id itself unless some are null or repeated.
+    """
+    key = F.col("doc_id").cast("long")
+    if docs.groupBy(key.alias("id")).count().filter("id is null or count > 1").isEmpty():
+        return docs.withColumn("row_key", key)
+    ordered = docs.orderBy(key.asc_nulls_last(), F.xxhash64("text"))
+    return store(ordered.withColumn("row_key", F.monotonically_increasing_id()), "row-keys")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose labelled neighbours speak for good quality."""
     model = quality.fit_on_sample(docs, read_table(spark, tables_dir, "labels"))
@@ -32,15 +44,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the lines that repeat earlier ones."""
-    cleaned = line_dedup.without_repeated_lines(docs).select(F.col("doc_id").alias("id"), F.col("text").alias("cleaned"))
-    joined = docs.drop("text").join(cleaned, F.col("doc_id") == F.col("id"))
+    keyed = with_row_key(docs)
+    cleaned = line_dedup.without_repeated_lines(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    cleaned = cleaned.select(F.col("doc_id").alias("id"), F.col("text").alias("cleaned"))
+    joined = keyed.drop("text").join(cleaned, F.col("row_key") == F.col("id"))
     return with_text(joined, F.col("cleaned")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates by runs of five words."""
-    kept = text_duplicates.near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(store(kept, "kept"), "doc_id", "left_semi")
+    keyed = with_row_key(docs)
+    groups = text_duplicates.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    kept = groups.filter("kept").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(store(kept, "kept"), "row_key", "left_semi").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
