@@ -37,8 +37,10 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose labelled neighbours speak for good quality."""
+    """Documents whose labelled neighbours speak for good quality; all of them if no label belongs to a document."""
     model = quality.fit_on_sample(docs, read_table(spark, tables_dir, "labels"))
+    if not len(model.labels):
+        return docs
     return docs.filter(quality.quality_score(F.col("text"), model) >= 0.7)
 
 

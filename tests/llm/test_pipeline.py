@@ -10,3 +10,9 @@ def test_stages_keep_rows_with_null_or_repeated_ids(spark):
         out = stage(spark, docs, "")
         assert out.columns == docs.columns
         assert sorted(map(str, out.collect())) == sorted(map(str, docs.collect()))
+
+
+def test_all_documents_stay_without_labels_of_their_own(spark, scratch):
+    docs = spark.createDataFrame([(1, "a clean text"), (2, "another one")], "doc_id long, text string")
+    spark.createDataFrame([(77, 1), (78, 0)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.keep_good_documents(spark, docs, scratch).count() == 2
