@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quotelens.llm.tables import store, vectors_of, whole_groups
 from quotelens.llm.vectors import usable_vectors
 
-#: A cell with more vectors is split, so that no task gets a large cell whole.
+#: A cell with more vectors, or more queries that visit it, is split, so that no task gets a large cell whole.
 CELL_BLOCK = 4096
 
 
@@ -72,6 +72,25 @@ class MultiIndex:
         return out
 
 
+def met_in_cells(indexed: DataFrame, asking: DataFrame, held: dict[int, int]) -> DataFrame:
+    """Deal entries and queries so that each query meets each entry of its cells in one block.
+
+    ``indexed`` has vec_id, embedding and cell, ``asking`` vec_id, embedding and the cells to visit,
+    ``held`` the entries of each cell. Both sides of a cell are split by a hash of vec_id; every pair
+    of parts is a block of about ``CELL_BLOCK`` entries and as many queries.
+    """
+    visits = asking.select("vec_id", "embedding", F.explode("cells").alias("cell"))
+    visited = {r["cell"]: r["count"] for r in visits.groupBy("cell").count().collect()}  # no more than cells
+    parts = [(c, -(-held[c] // CELL_BLOCK), -(-n // CELL_BLOCK)) for c, n in visited.items()]
+    parts = F.broadcast(indexed.sparkSession.createDataFrame(parts, "cell int, entry_parts int, query_parts int"))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    own = lambda count: F.pmod(F.xxhash64("vec_id"), count)
+    entries = indexed.join(parts, "cell").select("cell", "vec_id", "embedding", F.lit(False).alias("asks"), own("entry_parts").alias("e"), every("query_parts").alias("q"))
+    queries = visits.join(parts, "cell").select("cell", "vec_id", "embedding", F.lit(True).alias("asks"), every("entry_parts").alias("e"), own("query_parts").alias("q"))
+    block = F.shiftleft(F.col("cell").cast("long"), 40) + F.shiftleft(F.col("e").cast("long"), 20) + F.col("q")
+    return entries.unionByName(queries).select(block.alias("block"), "asks", "vec_id", "embedding")
+
+
 def nearest_vectors(
     vectors: DataFrame, is_query, neighbours: int = 10, centroids: int = 32, share: float = 0.5, least: int = 2000, sample: int = 20_000
 ) -> DataFrame:
@@ -103,17 +122,7 @@ def nearest_vectors(
     def cells_to_visit(column: pa.Array) -> pa.Array:
         return pa.array([index.value.visit(q, held, enough) for q in vectors_of(column)], pa.list_(pa.int32()))
 
-    blocks = F.broadcast(spark.createDataFrame([(c, -(-n // CELL_BLOCK)) for c, n in held.items()], "cell int, blocks int"))
-    entries = indexed.join(blocks, "cell").select(
-        F.shiftleft(F.col("cell").cast("long"), 32).bitwiseOR(F.pmod(F.xxhash64("vec_id"), "blocks")).alias("block"),
-        F.lit(False).alias("asks"),
-        "vec_id",
-        "embedding",
-    )
-    asking = indexed.filter(is_query).select("vec_id", "embedding", F.explode(cells_to_visit("embedding")).alias("cell")).join(blocks, "cell")
-    asking = asking.select(
-        "cell", "vec_id", "embedding", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("n")
-    ).select(F.shiftleft(F.col("cell").cast("long"), 32).bitwiseOR(F.col("n").cast("long")).alias("block"), F.lit(True).alias("asks"), "vec_id", "embedding")
+    asking = store(indexed.filter(is_query).select("vec_id", "embedding", cells_to_visit("embedding").alias("cells")), "visits")
 
     def rank_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "block"):
@@ -133,7 +142,7 @@ def nearest_vectors(
             columns = [np.concatenate(c) for c in zip(*found)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
 
-    dealt = entries.unionByName(asking).repartition("block").sortWithinPartitions("block")
+    dealt = met_in_cells(indexed, asking, held).repartition("block").sortWithinPartitions("block")
     found = dealt.mapInArrow(rank_block, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")

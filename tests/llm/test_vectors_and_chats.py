@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from quotelens.llm import chat
+from quotelens.llm import chat, vector_search
 from quotelens.llm.vector_duplicates import linked_vectors
 from quotelens.llm.vector_search import nearest_vectors
 
@@ -32,6 +32,23 @@ def test_search_finds_the_nearest(spark):
     assert nearest_vectors(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
 
 
+def test_search_deals_entries_and_queries_into_blocks(spark, monkeypatch):
+    _, data = vector_rows()
+    vectors, sizes = spark.createDataFrame(data, SCHEMA), []
+    search = lambda: nearest_vectors(vectors, F.lit(True), share=1.0, centroids=1).orderBy("query_id", "rank").collect()
+    whole = search()
+    monkeypatch.setattr(vector_search, "CELL_BLOCK", 50)
+    met = vector_search.met_in_cells
+
+    def watched(*args):
+        sizes.extend(r["count"] for r in met(*args).groupBy("block").count().collect())
+        return met(*args)
+
+    monkeypatch.setattr(vector_search, "met_in_cells", watched)
+    assert search() == whole and len(whole) == 3000
+    assert len(sizes) == 36 and max(sizes) < 200
+
+
 def test_links_between_vectors(spark):
     rows, data = vector_rows()
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
