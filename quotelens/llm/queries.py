@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelens.llm import bpe, line_dedup, packing, pseudonyms, quality, text_duplicates, token_counts, vector_duplicates, vector_search
+from quotelens.llm import bpe, collocations, line_dedup, packing, pseudonyms, quality
+from quotelens.llm import text_duplicates, token_counts, vector_duplicates, vector_search, window_packing
 from quotelens.llm.tables import read_table
 
 PSEUDONYM_KEY_SETTING = "spark.quotelens.pseudonymKey"
@@ -82,3 +83,14 @@ def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without lines that repeat earlier ones."""
     return line_dedup.without_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def fill_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token pieces in windows of 1024 tokens, with next to no padding."""
+    tokenizer = Path(tokenizer_file("byte_bpe_50k.json")).read_text()
+    return window_packing.pack_windows(read_table(spark, tables_dir, "documents"), tokenizer)
+
+
+def find_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 best collocations of two and three words in each language."""
+    return collocations.best_phrases(read_table(spark, tables_dir, "documents"), 2000)
