@@ -131,6 +131,17 @@ def _side_volume(label: str, side: str):
     return F.when(F.col(f"{side}_trades_{label}") > 0, F.col(f"{side}_volume_{label}"))
 
 
+def ratio_of_sums(label: str):
+    """The buy/sell ratio of a window from its sums of volume and trades by side."""
+    return M.ratio_text(_side_volume(label, "buy"), _side_volume(label, "sell"))
+
+
+def instrument_metric_columns() -> list:
+    """An instrument's average price and volume from its window sums; 0.0 without priced trades."""
+    average = F.when(F.col("_priced") > 0, (F.col("_price_sum") / F.col("_priced")).cast("double")).otherwise(F.lit(0.0))
+    return [average.alias("instrument_avg_price_week"), F.col("instrument_volume_month")]
+
+
 def pair_metrics_by_date(rollup: DataFrame, key_dates: DataFrame, columns=None) -> DataFrame:
     """Pair metrics as of each (entity_id, instrument_id, as_of) in ``key_dates``.
 
@@ -147,7 +158,7 @@ def pair_metrics_by_date(rollup: DataFrame, key_dates: DataFrame, columns=None)
         "as_of",
         *[F.col(name).cast("long").alias(name) for name in M.PAIR_METRICS if name in wanted],
         *[
-            M.ratio_text(_side_volume(label, "buy"), _side_volume(label, "sell")).alias(f"buy_sell_ratio_{label}")
+            ratio_of_sums(label).alias(f"buy_sell_ratio_{label}")
             for label in ratios
         ],
     )

@@ -614,6 +614,24 @@ def run_stream_trade_archive_ingest(spark, tables_dir) -> DataFrame:
     return compact_archive(spark, out)
 
 
+def run_stream_request_outcomes(spark, tables_dir, hours: float = 24) -> DataFrame:
+    """Requests and trade reports as two streams: the fills of each request within ``hours``."""
+    from quotelens.streaming.outcomes import request_outcomes, stream_request_outcomes
+
+    out, ck = _stream_dirs(spark, "stream_request_outcomes")
+    stream_request_outcomes(_messages_stream(spark, tables_dir), _reports_stream(spark, tables_dir), out, ck, hours, available_now=True).awaitTermination()
+    return request_outcomes(spark, out)
+
+
+def run_stream_pair_metric_updates(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The metrics of every pair as the stream of trade reports leaves them."""
+    from quotelens.streaming.pair_metrics import current_pair_metrics, stream_pair_metrics
+
+    out, ck = _stream_dirs(spark, "stream_pair_metric_updates")
+    stream_pair_metrics(_reports_stream(spark, tables_dir), out, ck, as_of, available_now=True).awaitTermination()
+    return current_pair_metrics(spark, out)
+
+
 def run_serve_request_stream(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The live service over the logged messages, with a fixed as-of date."""
     from quotelens.streaming.jobs import serve_request_stream, served_table
