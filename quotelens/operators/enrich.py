@@ -275,8 +275,6 @@ class CustomMetric:
     default: float | None = 0.0
 
     def column(self, as_of):
-        if self.key not in CUSTOM_KEYS:
-            raise ValueError(f"metric {self.name}: unknown key {self.key!r}")
         d = as_date_column(as_of)
         inside = (F.col("trade_date") >= F.date_sub(d, int(self.days))) & (F.col("trade_date") <= d)
         qty, px = F.col("last_qty"), F.col("last_px")
@@ -296,12 +294,44 @@ class CustomMetric:
 
 
 def check_metric_names(custom: list[CustomMetric], taken=()) -> None:
+    for m in custom:
+        if m.key not in CUSTOM_KEYS:
+            raise ValueError(f"metric {m.name}: unknown key {m.key!r}")
     names = [m.name for m in custom]
     repeated = {n for n in names if names.count(n) > 1} | (set(names) & set(taken))
     if repeated:
         raise ValueError(f"repeated metric names: {sorted(repeated)}")
 
 
+def check_metric_choice(standard, custom) -> None:
+    """An error for an unknown standard metric, or a name that comes twice."""
+    unknown = set(standard) - set(schemas.METRIC_COLUMNS)
+    if unknown:
+        raise ValueError(f"unknown standard metrics: {sorted(unknown)}")
+    check_metric_names(list(custom), taken=standard)
+
+
+def custom_metric_tables(trades: DataFrame, as_of, custom: list[CustomMetric]) -> list[tuple[list[str], DataFrame]]:
+    """One table per key that the metrics share, with its key columns; a key without trades in the window has no row."""
+    earliest = F.date_sub(as_date_column(as_of), max((int(m.days) for m in custom), default=0))
+    window_trades = trades.filter(
+        (F.col("trade_date") >= earliest) & (F.col("trade_date") <= as_date_column(as_of))
+    ).withColumnRenamed("security_id", "instrument_id")
+    by_key = {key: [m.column(as_of) for m in custom if m.key == key] for key in CUSTOM_KEYS}
+    return [(list(CUSTOM_KEYS[key]), window_trades.groupBy(*CUSTOM_KEYS[key]).agg(*columns)) for key, columns in by_key.items() if columns]
+
+
+def standard_metric_tables(trades: DataFrame, as_of, standard, rollup: DataFrame | None = None) -> list[tuple[list[str], DataFrame]]:
+    """The chosen dated metrics as one table per key, with its key columns."""
+    keys = (list(M.PAIR_KEYS), ["instrument_id"], ["entity_id"])
+    out = []
+    for cols, table in zip(keys, dated_metric_tables(trades, as_of, rollup=rollup)):
+        chosen = [c for c in standard if c in table.columns]
+        if chosen:
+            out.append((cols, table.select(*cols, *chosen)))
+    return out
+
+
 def custom_metric_columns(requests: DataFrame, trades: DataFrame, as_of, custom: list[CustomMetric]) -> DataFrame:
     """Requests (log position and keys) with one column per custom metric.
 
@@ -309,17 +339,9 @@ def custom_metric_columns(requests: DataFrame, trades: DataFrame, as_of, custom:
     trades; each key level costs one join.
     """
     check_metric_names(custom)
-    earliest = F.date_sub(as_date_column(as_of), max(int(m.days) for m in custom))
-    window_trades = trades.filter(
-        (F.col("trade_date") >= earliest) & (F.col("trade_date") <= as_date_column(as_of))
-    ).withColumnRenamed("security_id", "instrument_id")
     out = requests.select("log_partition", "log_offset", "trader_id", "entity_id", "instrument_id")
-    for key, cols in CUSTOM_KEYS.items():
-        mine = [m for m in custom if m.key == key]
-        if not mine:
-            continue
-        table = window_trades.groupBy(*cols).agg(*[m.column(as_of) for m in mine])
-        out = out.join(table, list(cols), "left")
+    for cols, table in custom_metric_tables(trades, as_of, custom):
+        out = out.join(table, cols, "left")
     for m in custom:
         out = out.withColumn(m.name, F.coalesce(F.col(m.name), F.lit(m.default).cast("double")))
     return out.select("log_partition", "log_offset", *[m.name for m in custom])
@@ -342,10 +364,7 @@ def custom_metric_set(
     request_log: DataFrame | None = None,
 ) -> DataFrame:
     """Requests with a chosen subset of the fifteen standard metrics plus custom ones."""
-    unknown = set(standard) - set(schemas.METRIC_COLUMNS)
-    if unknown:
-        raise ValueError(f"unknown standard metrics: {sorted(unknown)}")
-    check_metric_names(list(custom), taken=standard)
+    check_metric_choice(standard, custom)
     base = enrich_requests(requests, trades, as_of, request_log).select("log_partition", "log_offset", *standard)
     if custom:
         extra = custom_metric_columns(requests, trades, as_of, list(custom))

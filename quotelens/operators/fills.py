@@ -164,7 +164,17 @@ def running_strike_rate(trades: DataFrame, requests: DataFrame) -> DataFrame:
             F.col("fills").cast("long").alias("mat"),
         )
     )
-    events = asked.unionByName(filled).withColumn(
+    counted = running_counts(asked.unionByName(filled))
+    rate = F.lit(100.0) * F.col("running_matches").cast("double") / F.col("running_requests").cast("double")
+    return counted.withColumn("running_strike_rate", rate)
+
+
+def running_counts(events: DataFrame) -> DataFrame:
+    """Each request's running counts of its trader's requests and matches, up to and with its own.
+
+    ``events`` has the arrival columns, trader_id, and ``req`` and ``mat``: what the event adds to either.
+    """
+    events = events.withColumn(
         "bucket", F.floor(F.unix_seconds(F.col("received_at")) / F.lit(3600)).cast("long")
     )
     per_bucket = events.groupBy("trader_id", "bucket").agg(F.sum("req").alias("b_req"), F.sum("mat").alias("b_mat"))
@@ -196,7 +206,6 @@ def running_strike_rate(trades: DataFrame, requests: DataFrame) -> DataFrame:
         F.col("trader_id").cast("long").alias("trader_id"),
         m.alias("running_matches"),
         n.alias("running_requests"),
-        (F.lit(100.0) * m.cast("double") / n.cast("double")).alias("running_strike_rate"),
     )
 
 

@@ -641,6 +641,24 @@ def run_serve_request_stream(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFram
     return served_table(spark, out)
 
 
+SHOWN_METRICS = ("pair_volume_month", "strike_rate")
+SHOWN_CUSTOM = (E.CustomMetric("trader_trades_90d", "trader", "count", 90, 0.0),)
+
+
+def run_serve_chosen_metrics(spark, tables_dir, as_of=DEFAULT_AS_OF, standard=SHOWN_METRICS, custom=SHOWN_CUSTOM) -> DataFrame:
+    """The live service with chosen metrics and a publisher of the user's own, which stores what it is handed."""
+    from quotelens.sources.sinks import batch_partitioned_writer
+    from quotelens.streaming.jobs import serve_request_stream
+
+    out, ck = _stream_dirs(spark, "serve_chosen_metrics")
+    published = new_work_dir(spark, "chosen_metrics_published")
+    serve_request_stream(
+        spark, _messages_stream(spark, tables_dir), TB.table_path(tables_dir, "trade_reports"), out, ck, as_of,
+        available_now=True, publish=batch_partitioned_writer("parquet", published), standard=standard, custom=custom,
+    ).awaitTermination()
+    return spark.read.parquet(published).select("log_partition", "log_offset", *standard, *[m.name for m in custom])
+
+
 def run_enrich_stream_live_clock(spark, tables_dir) -> DataFrame:
     """The live service taking each batch's UTC wall-clock date as its as-of date."""
     from quotelens.streaming.jobs import serve_request_stream, served_table

@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from quotelens import schemas
 
 
-def published_json(enriched: DataFrame) -> DataFrame:
+def published_json(enriched: DataFrame, custom=()) -> DataFrame:
     """One JSON object per enriched request under the published metric names.
 
-    Keys: ``id`` (the request id as text, or null) then the fifteen metrics in
-    their usual order; nulls are written, not dropped.
+    Keys: ``id`` (the request id as text, or null), then the standard metrics that
+    ``enriched`` has in their usual order, then the custom ones named in ``custom``;
+    nulls are written, not dropped.
     """
-    fields = [F.col("request_id").alias("id")] + [
-        F.col(ours).alias(published) for ours, published in schemas.METRIC_PUBLISHED_NAMES
-    ]
+    standard = [F.col(ours).alias(published) for ours, published in schemas.METRIC_PUBLISHED_NAMES if ours in enriched.columns]
+    fields = [F.col("request_id").alias("id"), *standard, *custom]
     return enriched.select(
         "log_partition",
         "log_offset",

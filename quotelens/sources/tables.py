@@ -22,24 +22,25 @@ def stream_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def _read_fixed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_fixed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table's declared columns, each cast to its declared type."""
     df = spark.read.parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_trade_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trade report archive, one row per delivered report."""
-    return _read_fixed(spark, table_path(tables_dir, "trade_reports"), schemas.TRADE_REPORTS)
+    return read_fixed(spark, table_path(tables_dir, "trade_reports"), schemas.TRADE_REPORTS)
 
 
 def read_rfq_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw request message log, one row per delivered record."""
-    return _read_fixed(spark, table_path(tables_dir, "rfq_messages"), schemas.RFQ_MESSAGES)
+    return read_fixed(spark, table_path(tables_dir, "rfq_messages"), schemas.RFQ_MESSAGES)
 
 
 def read_counterparty_master(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _read_fixed(spark, table_path(tables_dir, "counterparties"), schemas.COUNTERPARTIES)
+    return read_fixed(spark, table_path(tables_dir, "counterparties"), schemas.COUNTERPARTIES)
 
 
 def read_instrument_master(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _read_fixed(spark, table_path(tables_dir, "instruments"), schemas.INSTRUMENTS)
+    return read_fixed(spark, table_path(tables_dir, "instruments"), schemas.INSTRUMENTS)

@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,10 +29,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from quotelens import schemas
 from quotelens.functions.text import exact_long, utc_date
 from quotelens.operators import metrics as M
-from quotelens.operators.enrich import REQUEST_COLUMNS, dated_metric_tables
+from quotelens.operators.enrich import REQUEST_COLUMNS, check_metric_choice, custom_metric_tables, standard_metric_tables
+from quotelens.operators.fills import running_counts
 from quotelens.sources import requests as RQ
 from quotelens.sources import sinks
-from quotelens.sources.trades import first_delivery
+from quotelens.sources.tables import read_fixed
+from quotelens.sources.trades import first_delivery, trade_history
 
 ARRIVAL = ("received_at", "log_partition", "log_offset")
 
@@ -419,73 +421,57 @@ def compact_archive(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # The live service
 
-SERVED_COLUMNS = [c for c in REQUEST_COLUMNS if c not in ("qty", "price", "side")] + list(schemas.METRIC_COLUMNS)
+SERVED_KEYS = [c for c in REQUEST_COLUMNS if c not in ("qty", "price", "side")]
 
 
 class MetricTables:
     """The static side of the service, computed once and stored: fill counts per order,
-    and the dated metric tables for one as-of date.
+    and one table for each key of the chosen metrics, for one as-of date.
 
     With a fixed date the metric tables are built before the stream starts; with
     the live clock they are rebuilt the first time a batch runs on a new day.
     """
 
-    def __init__(self, spark: SparkSession, trades: DataFrame, out_dir: str):
+    def __init__(self, spark: SparkSession, trades: DataFrame, out_dir: str, standard=schemas.METRIC_COLUMNS, custom=()):
+        check_metric_choice(standard, custom)
         self.spark, self.trades, self.out_dir = spark, trades, out_dir
+        self.standard, self.custom = list(standard), list(custom)
         self._date = None
-        self._tables = None
-        self.fills = stored_fills(spark, trades, f"{out_dir}/fills_by_order")
+        self._tables: list[tuple[list[str], DataFrame]] = []
+        self.fills = stored_fills(spark, trades, f"{out_dir}/fills_by_order") if "strike_rate" in standard else None
         M.pair_day_rollup(trades).write.mode("overwrite").parquet(f"{out_dir}/pair_day_rollup")
         self.rollup = spark.read.parquet(f"{out_dir}/pair_day_rollup")
 
-    def for_date(self, as_of: dt.date):
+    def for_date(self, as_of: dt.date) -> list[tuple[list[str], DataFrame]]:
+        """Key columns and stored table of each kind of metric."""
         if as_of != self._date:
-            base = f"{self.out_dir}/metrics/as_of={as_of.isoformat()}"
-            tables = dated_metric_tables(self.trades, as_of, rollup=self.rollup)
-            stored = []
-            for name, table in zip(("pairs", "instruments", "entities"), tables):
-                table.write.mode("overwrite").parquet(f"{base}/{name}")
-                stored.append(self.spark.read.parquet(f"{base}/{name}"))
-            self._date, self._tables = as_of, tuple(stored)
+            tables = standard_metric_tables(self.trades, as_of, self.standard, self.rollup) + custom_metric_tables(self.trades, as_of, self.custom)
+            self._tables = []
+            for number, (keys, table) in enumerate(tables):
+                path = f"{self.out_dir}/metrics/as_of={as_of.isoformat()}/{number}_{'_'.join(keys)}"
+                table.write.mode("overwrite").parquet(path)
+                self._tables.append((keys, self.spark.read.parquet(path)))
+            self._date = as_of
         return self._tables
 
+    def defaults(self) -> dict:
+        """What a metric is without trades in its window."""
+        standard = {c: F.lit(schemas.METRIC_EMPTY_VALUES[c]).cast(schemas.METRIC_TYPES[c]) for c in self.standard if c != "strike_rate"}
+        return standard | {m.name: F.lit(m.default).cast("double") for m in self.custom}
 
-def _previous(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    stored = read_table(spark, path)
-    if stored is None:
-        return None
-    return stored.filter(F.col("batch_id") == F.lit(int(batch_id) - 1)).drop("batch_id")
 
+def first_time_served(spark: SparkSession, batch: DataFrame, accepted: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Requests whose stream position no earlier batch served; their positions are noted under ``path``.
 
-def serve_batch(
-    spark: SparkSession,
-    batch: DataFrame,
-    batch_id: int,
-    trades: DataFrame,
-    metric_tables: MetricTables,
-    as_of: dt.date | None,
-    out_dir: str,
-    publish: Callable[[DataFrame, int], None] | None = None,
-) -> None:
-    """One micro-batch of the live service: log, quarantine, enrich, publish."""
-    batch = batch.persist()
-    write_batch(batch, f"{out_dir}/request_log", batch_id)
-    checked = RQ.validate_requests(batch).persist()
-    write_batch(checked.filter(F.col("reject_reason").isNotNull()), f"{out_dir}/quarantine", batch_id)
-
-    # One request per stream position. A redelivered record carries the same
-    # arrival time as its first delivery, so only positions served in the batch's
-    # own arrival months, with arrival times inside the batch's range, need
-    # checking; the served-position table is partitioned by arrival month.
-    accepted = RQ.accepted(checked).drop("message").distinct()
-    served = read_table(spark, f"{out_dir}/served_positions")
+    A redelivered record carries the same arrival time as its first delivery, so only positions served
+    in the batch's own arrival months, with arrival times inside the batch's range, need checking.
+    """
+    served = read_table(spark, path)
     if served is not None:
         first_seen, last_seen = batch.agg(F.min("received_at"), F.max("received_at")).first()
         if first_seen is not None:
-            # Copies share received_at exactly, so only positions served with an
-            # arrival time inside this batch's range can be copies; file statistics
-            # on received_at skip the rest of each month. The month range is
-            # widened by a day on each side to cover any session time zone.
+            # The month range is widened by a day on each side to cover any session time zone;
+            # file statistics on received_at skip what else the months hold.
             day = dt.timedelta(days=1)
             months = [(first_seen - day).strftime("%Y-%m"), (last_seen + day).strftime("%Y-%m")]
             earlier = served.filter(
@@ -509,87 +495,102 @@ def serve_batch(
         .sortWithinPartitions("month", "received_at")
         .write.mode("append")
         .partitionBy("month")
-        .parquet(f"{out_dir}/served_positions")
+        .parquet(path)
     )
+    return accepted
 
-    # Strike rate on arrival: totals of earlier batches plus a running count in this one.
-    events = fill_events(accepted, metric_tables.fills)
-    before = _previous(spark, f"{out_dir}/trader_totals", batch_id)
-    in_batch = Window.partitionBy("trader_id").orderBy(*ARRIVAL).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    running = events.select(
-        *ARRIVAL, "trader_id", "req", F.sum("req").over(in_batch).alias("r"), F.sum("mat").over(in_batch).alias("m")
-    ).filter(F.col("req") == 1)
-    batch_totals = events.groupBy("trader_id").agg(F.sum("req").alias("requests"), F.sum("mat").alias("matches"))
+
+def rates_on_arrival(spark: SparkSession, accepted: DataFrame, fills: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Each request's strike rate: its trader's totals of earlier batches plus a running count in this one.
+
+    The new totals are stored under ``path``. Only the folder of the batch before is read there.
+    """
+    events = fill_events(accepted, fills)
+    totals = events.groupBy("trader_id").agg(F.sum("req").alias("requests"), F.sum("mat").alias("matches"))
+    running = running_counts(events)
+    before = read_table(spark, f"{path}/batch_id={int(batch_id) - 1}")
     if before is not None:
         running = running.join(before, "trader_id", "left")
-        totals = batch_totals.unionByName(before).groupBy("trader_id").agg(
-            F.sum("requests").alias("requests"), F.sum("matches").alias("matches")
-        )
+        totals = totals.unionByName(before).groupBy("trader_id").agg(F.sum("requests").alias("requests"), F.sum("matches").alias("matches"))
     else:
-        running = running.withColumn("requests", F.lit(0)).withColumn("matches", F.lit(0))
-        totals = batch_totals
-    write_batch(totals, f"{out_dir}/trader_totals", batch_id)
-    n = F.col("r") + F.coalesce(F.col("requests"), F.lit(0))
-    m = F.col("m") + F.coalesce(F.col("matches"), F.lit(0))
-    rates = running.select("log_partition", "log_offset", (F.lit(100.0) * m / n).alias("strike_rate"))
-
-    day = as_of or dt.datetime.now(dt.timezone.utc).date()
-    pairs, instruments, entities = metric_tables.for_date(day)
-    enriched = (
-        accepted.select(*REQUEST_COLUMNS)
-        .join(pairs, list(M.PAIR_KEYS), "left")
-        .join(instruments, "instrument_id", "left")
-        .join(entities, "entity_id", "left")
-        .join(rates, ["log_partition", "log_offset"], "left")
-    )
-    defaults = {c: schemas.METRIC_EMPTY_VALUES[c] for c in schemas.DATED_METRIC_COLUMNS}
-    out = enriched.select(
-        *REQUEST_COLUMNS,
-        *[F.coalesce(F.col(c), F.lit(defaults[c])).cast(schemas.METRIC_TYPES[c]).alias(c) for c in schemas.DATED_METRIC_COLUMNS],
-        F.col("strike_rate").cast("double"),
-    )
-    out = out.persist()
+        running = running.withColumns({"requests": F.lit(0), "matches": F.lit(0)})
+    write_batch(totals, path, batch_id)
+    n = F.col("running_requests") + F.coalesce("requests", F.lit(0))
+    m = F.col("running_matches") + F.coalesce("matches", F.lit(0))
+    return running.select("log_partition", "log_offset", (F.lit(100.0) * m / n).alias("strike_rate"))
+
+
+def serve_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    tables: MetricTables,
+    as_of: dt.date | None,
+    out_dir: str,
+    publish: Callable[[DataFrame, int], None] | None = None,
+) -> None:
+    """One micro-batch of the live service: log, quarantine, enrich, publish."""
+    batch = batch.persist()
+    write_batch(batch, f"{out_dir}/request_log", batch_id)
+    checked = RQ.validate_requests(batch).persist()
+    write_batch(checked.filter(F.col("reject_reason").isNotNull()), f"{out_dir}/quarantine", batch_id)
+    unique = RQ.accepted(checked).drop("message").distinct()
+    accepted = first_time_served(spark, batch, unique, batch_id, f"{out_dir}/served_positions")
+
+    enriched = accepted.select(*REQUEST_COLUMNS)
+    for keys, table in tables.for_date(as_of or dt.datetime.now(dt.timezone.utc).date()):
+        enriched = enriched.join(table, keys, "left")
+    if tables.fills is not None:
+        rates = rates_on_arrival(spark, accepted, tables.fills, batch_id, f"{out_dir}/trader_totals")
+        enriched = enriched.join(rates, ["log_partition", "log_offset"], "left")
+    enriched = enriched.withColumns({name: F.coalesce(F.col(name), empty) for name, empty in tables.defaults().items()})
+    custom = [m.name for m in tables.custom]
+    out = enriched.select(*REQUEST_COLUMNS, *tables.standard, *custom).persist()
     write_batch(out, f"{out_dir}/enriched", batch_id)
     if publish:
         publish(out, batch_id)
     else:
-        write_batch(sinks.published_json(out).select("json"), f"{out_dir}/published", batch_id, format="text")
-    out.unpersist()
-    accepted.unpersist()
-    checked.unpersist()
-    batch.unpersist()
+        write_batch(sinks.published_json(out, custom).select("json"), f"{out_dir}/published", batch_id, format="text")
+    for frame in (out, accepted, checked, batch):
+        frame.unpersist()
 
 
 def serve_request_stream(
     spark: SparkSession,
     messages: DataFrame,
-    trades: DataFrame,
+    trades: DataFrame | str,
     out_dir: str,
     checkpoint: str,
     as_of: dt.date | None = None,
     trigger: str = "1 second",
     available_now: bool = False,
-    publish: Callable[[DataFrame, int], None] | None = None,
+    publish: Callable[[DataFrame, int], None] | tuple[str, str] | None = None,
+    standard=schemas.METRIC_COLUMNS,
+    custom=(),
 ) -> StreamingQuery:
     """The live service: log every message, quarantine rejects, enrich each request
-    with the fifteen metrics and publish one JSON record per request.
-
-    With ``publish`` given, each batch's enriched requests go to it instead, with the batch's
-    number. A batch that failed is given again under the same number.
-
-    ``trades`` is the de-duplicated trade history (static). With ``as_of`` None,
-    each batch uses the current UTC date, as the original service did.
+    with the chosen metrics and publish one JSON record per request.
+
+    ``trades`` is the de-duplicated trade history, or the path of the trade report archive.
+    ``standard`` names some of the fifteen standard metrics (all by default) and ``custom`` adds
+    metrics of the user's own. With ``publish`` given, each batch's enriched requests go there
+    instead: to a callable, with the batch's number, or to a (format, path). A batch that failed is
+    given again under the same number. With ``as_of`` None, each batch uses the current UTC date,
+    as the original service did.
     """
-    tables = MetricTables(spark, trades, out_dir)
+    if isinstance(trades, str):
+        trades = trade_history(read_fixed(spark, trades, schemas.TRADE_REPORTS))
+    tables = MetricTables(spark, trades, out_dir, standard, custom)
     if as_of is not None:
         tables.for_date(as_of)
+    publisher = sinks.publish_batch_to(publish) if publish else None
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        serve_batch(spark, batch, batch_id, trades, tables, as_of, out_dir, publish)
+        serve_batch(spark, batch, batch_id, tables, as_of, out_dir, publisher)
 
     return _start(messages.writeStream.foreachBatch(run), checkpoint, trigger, available_now)
 
 
-def served_table(spark: SparkSession, out_dir: str) -> DataFrame:
+def served_table(spark: SparkSession, out_dir: str, metrics=schemas.METRIC_COLUMNS) -> DataFrame:
     """Everything the service has published so far, as enriched rows."""
-    return spark.read.parquet(f"{out_dir}/enriched").select(*SERVED_COLUMNS)
+    return spark.read.parquet(f"{out_dir}/enriched").select(*SERVED_KEYS, *metrics)

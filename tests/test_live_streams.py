@@ -9,18 +9,23 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quotelens.operators import enrich as E
+from quotelens.operators.fills import running_strike_rate
 from quotelens.sources import requests as RQ
 from quotelens.sources import tables as TB
 from quotelens.sources.trades import trade_history
+from quotelens.streaming import jobs as J
 from quotelens.streaming import pair_metrics as PM
 from quotelens.streaming.outcomes import request_outcomes, stream_request_outcomes, unfilled_alerts
 from quotelens.streaming.sources import read_message_stream, read_trade_report_stream
 from tests.frames import assert_same_rows
 from tests.test_streams import split_by_arrival
 
+AS_OF = dt.date(2026, 6, 30)
+
 
 @pytest.fixture(scope="module")
 def small(data_root):
@@ -86,3 +91,52 @@ def test_pair_metrics_equal_the_snapshot_after_every_batch_and_date(spark, small
     again = trade_history(spark.read.parquet(files[3])).join(seen, "trade_report_id", "left_anti")
     PM.update_batch(spark, again, 3, days[3], out)
     assert_same_rows(PM.current_pair_metrics(spark, out).toPandas(), before)
+
+
+def test_service_with_chosen_metrics_a_trade_path_and_a_publisher_that_fails_once(spark, small, scratch):
+    messages, live = TB.read_rfq_messages(spark, small), f"{scratch}/live"
+    files = split_by_arrival(spark, messages, f"{scratch}/files", 3)
+    Path(live).mkdir()
+    custom, handed, failing = [E.CustomMetric("trader_trades_90d", "trader", "count", 90, 0.0)], {}, [True]
+
+    def publish(rows, batch_id):
+        handed.setdefault(batch_id, []).append(rows.toPandas())
+        if batch_id == 1 and failing.pop():
+            failing.append(False)
+            raise RuntimeError("made up for this test")
+
+    def serve():
+        stream = read_message_stream(spark, live, max_files_per_trigger=1)
+        return J.serve_request_stream(
+            spark, stream, TB.table_path(small, "trade_reports"), f"{scratch}/out", f"{scratch}/ck", AS_OF,
+            available_now=True, publish=publish, standard=["pair_volume_month", "strike_rate"], custom=custom,
+        )
+
+    for file in files:
+        shutil.copy2(file, live)
+    with pytest.raises(StreamingQueryException):
+        serve().awaitTermination()
+    serve().awaitTermination()
+    first, again = handed[1]
+    assert sorted(handed) == [0, 1, 2]
+    assert_same_rows(again, first)
+
+    requests, trades = RQ.request_log(messages), trade_history(TB.read_trade_reports(spark, small))
+    on_arrival = running_strike_rate(trades, requests).select("log_partition", "log_offset", F.col("running_strike_rate").alias("strike_rate"))
+    expected = E.custom_metric_set(requests, trades, AS_OF, ["pair_volume_month"], custom).join(on_arrival, ["log_partition", "log_offset"]).toPandas()
+    published = pd.concat([attempts[-1] for attempts in handed.values()])
+    assert_same_rows(published[list(expected.columns)], expected)
+    assert not {"entity_volume_week", "pair_trades_today"} & set(published.columns)
+
+
+def test_service_publishes_to_a_format_and_path(spark, small, scratch):
+    messages = TB.read_rfq_messages(spark, small)
+    messages.coalesce(1).write.parquet(f"{scratch}/live")
+    J.serve_request_stream(
+        spark, read_message_stream(spark, f"{scratch}/live"), TB.table_path(small, "trade_reports"), f"{scratch}/out", f"{scratch}/ck", AS_OF,
+        available_now=True, publish=("orc", f"{scratch}/sink"), standard=["entity_volume_week"],
+    ).awaitTermination()
+    stored = spark.read.orc(f"{scratch}/sink")
+    assert stored.count() == RQ.request_log(messages).count()
+    with pytest.raises(ValueError):
+        J.MetricTables(spark, messages, f"{scratch}/none", ["entity_volume_week"], [E.CustomMetric("entity_volume_week", "entity", "sum", 7)])
