@@ -151,52 +151,6 @@ def replay_requests(
     return new_rows
 
 
-ARCHIVE_BUCKETS = 16
-
-
-def merge_into_archive(
-    spark: SparkSession,
-    increment: DataFrame,
-    archive_path: str,
-    buckets: int = ARCHIVE_BUCKETS,
-    exists: bool | None = None,
-) -> None:
-    """Merge delivered reports into an archive keyed by report id; the newest delivery wins.
-
-    The archive is partitioned by a hash bucket of the report id, so a merge
-    rewrites only the buckets the increment touches. ``exists`` says whether an
-    archive is already stored (looked up when not given). Merging the same increment
-    again leaves the archive unchanged, and the result does not depend on how
-    deliveries are cut into increments.
-    """
-    from pyspark.errors import AnalysisException
-
-    from quotelens.operators.trade_quality import latest_delivery
-
-    bucket = F.pmod(F.xxhash64("trade_report_id"), F.lit(buckets)).cast("int")
-    inc = increment.withColumn("bucket", bucket)
-    touched = inc.select("bucket").distinct()
-    merged_input = inc
-    if exists is not False:
-        try:
-            current = spark.read.parquet(archive_path)
-            # ``touched`` has at most ``buckets`` rows, so broadcasting it is safe.
-            merged_input = current.join(F.broadcast(touched), "bucket").unionByName(inc)
-        except AnalysisException:
-            if exists:
-                raise
-    merged = latest_delivery(merged_input.drop("bucket")).withColumn("bucket", bucket)
-    staged = f"{archive_path}__staged"
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(staged)
-    (
-        spark.read.parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(archive_path)
-    )
-
-
 def synthesize_archive(
     spark: SparkSession,
     counterparties: DataFrame,
@@ -221,17 +175,20 @@ def synthesize_archive(
     return stored
 
 
-def store_trade_history(spark: SparkSession, reports: DataFrame, path: str) -> DataFrame:
+def store_trade_history(spark: SparkSession, reports: DataFrame, path: str, files_per_day: int = 1) -> DataFrame:
     """Write the first-delivery trade history partitioned by trade date and return it.
 
+    Busy archives take more ``files_per_day``, so that several tasks write one day.
+
     Daily metric jobs that read this table instead of the raw archive skip the
     de-duplication shuffle, and their window filters on ``trade_date`` prune
     whole partitions at the scan.
     """
-    writers = spark.sparkContext.defaultParallelism
     (
         trade_history(reports)
-        .repartition(writers, "trade_date")
+        .withColumn("part", F.pmod(F.xxhash64("trade_report_id"), F.lit(files_per_day)))
+        .repartition("trade_date", "part")
+        .drop("part")
         .write.mode("overwrite")
         .partitionBy("trade_date")
         .parquet(path)

@@ -326,16 +326,15 @@ def run_dedupe_trade_reports(spark, tables_dir) -> DataFrame:
 
 def run_upsert_trade_archive(spark, tables_dir, increment: str = "quarter") -> DataFrame:
     """Merge the delivered reports into an archive, one ``increment`` of arrival time at a time."""
-    from quotelens.operators.trade_quality import REPORT_FIELDS
-    from quotelens.plans.jobs import merge_into_archive
+    from quotelens.plans.archive import merge_into_archive, read_archive
 
     reports = TB.read_trade_reports(spark, tables_dir)
     period = F.date_trunc(increment, F.col("received_at"))
     periods = [r[0] for r in reports.select(period.alias("p")).distinct().orderBy("p").collect()]
     archive = new_work_dir(spark, "upsert_trade_archive") + "/archive"
-    for i, start in enumerate(periods):
-        merge_into_archive(spark, reports.filter(period == F.lit(start)), archive, exists=i > 0)
-    return spark.read.parquet(archive).select("trade_report_id", *REPORT_FIELDS, "received_at")
+    for start in periods:
+        merge_into_archive(spark, reports.filter(period == F.lit(start)), archive)
+    return read_archive(spark, archive)
 
 
 def run_late_trade_reports(spark, tables_dir, hours: float = 1) -> DataFrame:
@@ -583,11 +582,11 @@ def run_stream_dedupe_redelivered_requests(spark, tables_dir) -> DataFrame:
 
 
 def run_stream_running_strike_rate(spark, tables_dir) -> DataFrame:
-    from quotelens.streaming.jobs import stream_running_strike_rate
+    from quotelens.streaming.jobs import running_rates_table, stream_running_strike_rate
 
     out, ck = _stream_dirs(spark, "stream_running_strike_rate")
     stream_running_strike_rate(_messages_stream(spark, tables_dir), _trades(spark, tables_dir), out, ck, available_now=True).awaitTermination()
-    return spark.read.parquet(out)
+    return running_rates_table(spark, out)
 
 
 def run_stream_latest_requests(spark, tables_dir, n: int = 5) -> DataFrame:

@@ -15,70 +15,34 @@ Exactly-once output comes from two mechanisms:
 from __future__ import annotations
 
 import datetime as dt
-import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quotelens import schemas
-from quotelens.functions.text import exact_long, utc_date
+from quotelens.functions.text import exact_long
 from quotelens.operators import metrics as M
 from quotelens.operators.enrich import REQUEST_COLUMNS, check_metric_choice, custom_metric_tables, standard_metric_tables
 from quotelens.operators.fills import running_counts
+from quotelens.operators.requests import latest_requests_per_trader
 from quotelens.sources import requests as RQ
 from quotelens.sources import sinks
 from quotelens.sources.tables import read_fixed
 from quotelens.sources.trades import first_delivery, trade_history
+from quotelens.streaming.batches import left_by_batch, read_table, start_stream, write_batch
+from quotelens.streaming.positions import unseen
 
 ARRIVAL = ("received_at", "log_partition", "log_offset")
 
 
-# Batch-keyed tables
-
-
-def write_batch(df: DataFrame, path: str, batch_id: int, *extra_partitions: str, format: str = "parquet") -> None:
-    """Write one micro-batch's rows under ``batch_id``, replacing only that batch."""
-    (
-        df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        .write.format(format)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", *extra_partitions)
-        .save(path)
-    )
-
-
-def read_table(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame | None:
-    """A stored table, or None when nothing has been written there yet; other errors are raised."""
-    try:
-        return spark.read.format(format).load(path)
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
-def _start(writer, checkpoint: str, trigger: str | None, available_now: bool) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif trigger:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.start()
-
-
 # Raw lines, the request log, validation and redelivery
 
 
 def stream_raw_lines(lines: DataFrame, out_path: str, checkpoint: str, trigger="1 second", available_now=False) -> StreamingQuery:
     """Copy the raw stream to a Parquet table, exactly once across restarts."""
-    return _start(lines.writeStream.format("parquet").option("path", out_path), checkpoint, trigger, available_now)
+    return start_stream(lines.writeStream.format("parquet").option("path", out_path), checkpoint, trigger, available_now)
 
 
 def append_request_log(messages: DataFrame, log_path: str, checkpoint: str, trigger="1 second", available_now=False) -> StreamingQuery:
@@ -87,7 +51,7 @@ def append_request_log(messages: DataFrame, log_path: str, checkpoint: str, trig
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("log_partition", "log_offset", "received_at", "message"), log_path, batch_id)
 
-    return _start(messages.writeStream.foreachBatch(write), checkpoint, trigger, available_now)
+    return start_stream(messages.writeStream.foreachBatch(write), checkpoint, trigger, available_now)
 
 
 def stream_validate_requests(
@@ -101,46 +65,28 @@ def stream_validate_requests(
         write_batch(checked.filter(F.col("reject_reason").isNotNull()), quarantine_path, batch_id)
         checked.unpersist()
 
-    return _start(messages.writeStream.foreachBatch(write), checkpoint, trigger, available_now)
-
-
-def dedupe_redelivered(messages: DataFrame, remembered: str = "30 days") -> DataFrame:
-    """Drop records delivered twice at one stream position.
-
-    Positions are remembered from when this query first saw them, on its own clock. Nothing is
-    ever too late for that clock, so a log partition that lags behind the others loses no request,
-    and state stays bounded by what arrives in the time given.
-    """
-    seen = messages.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", remembered)
-    return seen.dropDuplicatesWithinWatermark(["log_partition", "log_offset"]).drop("seen_at")
+    return start_stream(messages.writeStream.foreachBatch(write), checkpoint, trigger, available_now)
 
 
 def stream_dedupe_redelivered_requests(
-    messages: DataFrame, out_path: str, checkpoint: str, remembered="30 days", trigger="1 second", available_now=False
+    messages: DataFrame, out_path: str, checkpoint: str, trigger="1 second", available_now=False
 ) -> StreamingQuery:
-    deduped = dedupe_redelivered(messages, remembered).select("log_partition", "log_offset", "received_at", "message")
-    return _start(deduped.writeStream.format("parquet").option("path", out_path), checkpoint, trigger, available_now)
+    """Keep each stream position's message once, however late a copy comes; the positions that
+    were read are remembered as ranges beside the output."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = unseen(batch, batch.dropDuplicates(["log_partition", "log_offset"]), batch_id, f"{out_path}__positions")
+        write_batch(fresh.select("log_partition", "log_offset", "received_at", "message"), out_path, batch_id)
 
-def accepted_requests(messages: DataFrame, remembered: str = "30 days") -> DataFrame:
-    """Typed, accepted requests from a message stream, one per stream position."""
-    validated = RQ.validate_requests(dedupe_redelivered(messages, remembered))
-    return RQ.accepted(validated).drop("message")
+    return start_stream(messages.writeStream.foreachBatch(write), checkpoint, trigger, available_now)
 
 
-# Running strike rate with per-trader state
+def accepted_once(batch: DataFrame, batch_id: int, positions_path: str) -> DataFrame:
+    """A batch's typed, accepted requests, without those of positions that earlier batches read."""
+    return unseen(batch, RQ.accepted(RQ.validate_requests(batch)).drop("message").distinct(), batch_id, positions_path)
 
-RUNNING_SCHEMA = T.StructType(
-    [
-        T.StructField("log_partition", T.IntegerType()),
-        T.StructField("log_offset", T.LongType()),
-        T.StructField("trader_id", T.LongType()),
-        T.StructField("running_matches", T.LongType()),
-        T.StructField("running_requests", T.LongType()),
-        T.StructField("running_strike_rate", T.DoubleType()),
-    ]
-)
-RUNNING_STATE = T.StructType([T.StructField("requests", T.LongType()), T.StructField("matches", T.LongType())])
+
+# Running strike rate
 
 
 def fills_by_order(trades: DataFrame) -> DataFrame:
@@ -172,149 +118,76 @@ def fill_events(requests: DataFrame, fills: DataFrame) -> DataFrame:
     return asked.unionByName(filled)
 
 
-def _running_counts(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    requests, matches = state.get if state.exists else (0, 0)
-    events = pd.concat(list(frames), ignore_index=True)
-    # A request's own fills share its position and sort before it, so they count.
-    events = events.sort_values(["received_at", "log_partition", "log_offset", "req"], kind="mergesort")
-    cum_req = events["req"].cumsum() + requests
-    cum_mat = events["mat"].cumsum() + matches
-    is_req = events["req"] == 1
-    out = pd.DataFrame(
-        {
-            "log_partition": events.loc[is_req, "log_partition"].astype("int32"),
-            "log_offset": events.loc[is_req, "log_offset"].astype("int64"),
-            "trader_id": events.loc[is_req, "trader_id"].astype("int64"),
-            "running_matches": cum_mat[is_req].astype("int64"),
-            "running_requests": cum_req[is_req].astype("int64"),
-        }
-    )
-    out["running_strike_rate"] = 100.0 * out["running_matches"] / out["running_requests"]
-    state.update((int(events["req"].sum()) + requests, int(events["mat"].sum()) + matches))
-    yield out
-
-
-def fills_per_order(fills: DataFrame) -> DataFrame:
-    """One row per order id with the list of (filling trader, fills) pairs.
-
-    The list holds one entry per distinct trader that filled the order, after
-    the fills were already counted per (order, trader), so its length is bounded
-    by the traders on one order, not by the number of trades.
-    """
-    return fills.groupBy("order_id").agg(
-        F.collect_list(F.struct(F.col("trader_id"), F.col("fills"))).alias("fillers")
-    )
-
-
-def single_pass_fill_events(requests: DataFrame, fillers: DataFrame) -> DataFrame:
-    """The events of ``fill_events`` from one pass over the requests: each request
-    joins its order's filler list and explodes into its own event plus one per filler."""
-    req = requests.select(*ARRIVAL, "trader_id", exact_long("request_id").alias("numeric_id"))
-    joined = req.join(fillers, req["numeric_id"] == fillers["order_id"], "left")
-    own = F.struct(F.col("trader_id").alias("t"), F.lit(1).cast("long").alias("req"), F.lit(0).cast("long").alias("mat"))
-    theirs = F.transform(
-        F.coalesce(F.col("fillers"), F.array().cast("array<struct<trader_id:bigint,fills:bigint>>")),
-        lambda f: F.struct(f["trader_id"].alias("t"), F.lit(0).cast("long").alias("req"), f["fills"].cast("long").alias("mat")),
-    )
-    events = joined.select(*ARRIVAL, F.explode(F.concat(F.array(own), theirs)).alias("e"))
-    return events.select(*ARRIVAL, F.col("e.t").alias("trader_id"), F.col("e.req").alias("req"), F.col("e.mat").alias("mat"))
-
-
-def running_strike_rate_stream(requests: DataFrame, fillers: DataFrame) -> DataFrame:
-    """Each request's strike rate on arrival, keeping per-trader totals in streaming state.
-
-    ``fillers`` is ``fills_per_order`` of the trade history's fill counts,
-    preferably stored, so each micro-batch joins a stored table.
-    """
-    return (
-        single_pass_fill_events(requests, fillers)
-        .groupBy("trader_id")
-        .applyInPandasWithState(_running_counts, RUNNING_SCHEMA, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
+def rates_on_arrival(spark: SparkSession, accepted: DataFrame, fills: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Each request's running counts and strike rate: its trader's totals of earlier batches plus
+    those in this one. The new totals are stored under ``path``."""
+    events = fill_events(accepted, fills)
+    totals = events.groupBy("trader_id").agg(F.sum("req").alias("requests"), F.sum("mat").alias("matches"))
+    running = running_counts(events)
+    before = left_by_batch(spark, path, batch_id)
+    if before is not None:
+        running = running.join(before, "trader_id", "left")
+        totals = totals.unionByName(before).groupBy("trader_id").agg(F.sum("requests").alias("requests"), F.sum("matches").alias("matches"))
+    else:
+        running = running.withColumns({"requests": F.lit(0), "matches": F.lit(0)})
+    write_batch(totals, path, batch_id)
+    n = F.col("running_requests") + F.coalesce("requests", F.lit(0))
+    m = F.col("running_matches") + F.coalesce("matches", F.lit(0))
+    return running.select(
+        "log_partition",
+        "log_offset",
+        "trader_id",
+        m.cast("long").alias("running_matches"),
+        n.cast("long").alias("running_requests"),
+        (F.lit(100.0) * m / n).alias("running_strike_rate"),
     )
 
 
 def stream_running_strike_rate(
-    messages: DataFrame, trades: DataFrame, out_path: str, checkpoint: str, trigger="1 second", available_now=False
+    messages: DataFrame, trades: DataFrame, out_dir: str, checkpoint: str, trigger="1 second", available_now=False
 ) -> StreamingQuery:
+    """Each request's strike rate on arrival, under ``out_dir``/rates; totals per trader are kept beside it."""
     spark = messages.sparkSession
-    fills_per_order(fills_by_order(trades)).write.mode("overwrite").parquet(f"{out_path}__fillers")
-    fillers = spark.read.parquet(f"{out_path}__fillers")
-    rates = running_strike_rate_stream(accepted_requests(messages), fillers)
-    return _start(rates.writeStream.format("parquet").option("path", out_path), checkpoint, trigger, available_now)
-
+    fills = stored_fills(spark, trades, f"{out_dir}/fills_by_order")
 
-# Latest requests per trader with bounded state
-
-LATEST_FIELDS = ("received_at", "log_partition", "log_offset", "request_id", "instrument_id")
-LATEST_SCHEMA = T.StructType(
-    [
-        T.StructField("trader_id", T.LongType()),
-        T.StructField("rank", T.IntegerType()),
-        T.StructField("log_partition", T.IntegerType()),
-        T.StructField("log_offset", T.LongType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("request_id", T.StringType()),
-        T.StructField("instrument_id", T.StringType()),
-    ]
-)
-LATEST_STATE = T.StructType([T.StructField("rows", T.StringType())])
+    def write(batch: DataFrame, batch_id: int) -> None:
+        accepted = accepted_once(batch, batch_id, f"{out_dir}/positions").persist()
+        write_batch(rates_on_arrival(spark, accepted, fills, batch_id, f"{out_dir}/trader_totals"), f"{out_dir}/rates", batch_id)
+        accepted.unpersist()
 
+    return start_stream(messages.writeStream.foreachBatch(write), checkpoint, trigger, available_now)
 
-def _latest_keeper(n: int):
-    """Per trader, merge the batch's requests into the kept list and keep the newest ``n``.
 
-    The state is the kept list as JSON: at most ``n`` entries per trader.
-    """
+def running_rates_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All that ``stream_running_strike_rate`` has emitted."""
+    return spark.read.parquet(f"{out_dir}/rates").drop("batch_id")
 
-    def keep(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(frames), ignore_index=True)
-        kept = json.loads(state.get[0]) if state.exists else []
-        stamps = new["received_at"].astype("datetime64[ns]").astype("int64")
-        for ns, part, off, rid, iid in zip(
-            stamps, new["log_partition"], new["log_offset"], new["request_id"], new["instrument_id"]
-        ):
-            kept.append([int(ns), int(part), int(off), None if pd.isna(rid) else rid, None if pd.isna(iid) else iid])
-        unique = {(r[1], r[2]): r for r in kept}
-        top = sorted(unique.values(), key=lambda r: (r[0], r[1], r[2]), reverse=True)[:n]
-        state.update((json.dumps(top),))
-        yield pd.DataFrame(
-            {
-                "trader_id": [int(key[0])] * len(top),
-                "rank": list(range(1, len(top) + 1)),
-                "log_partition": [r[1] for r in top],
-                "log_offset": [r[2] for r in top],
-                "received_at": pd.to_datetime([r[0] for r in top], unit="ns"),
-                "request_id": [r[3] for r in top],
-                "instrument_id": [r[4] for r in top],
-            }
-        )
 
-    return keep
+# Latest requests per trader
 
 
 def stream_latest_requests(
     messages: DataFrame, out_dir: str, checkpoint: str, n: int = 5, trigger="1 second", available_now=False
 ) -> StreamingQuery:
-    """Keep each trader's ``n`` latest requests. Every batch writes the current list of
-    the traders it touched; the live table is each trader's most recent list."""
-    latest = (
-        accepted_requests(messages)
-        .select("trader_id", *LATEST_FIELDS)
-        .groupBy("trader_id")
-        .applyInPandasWithState(_latest_keeper(int(n)), LATEST_SCHEMA, LATEST_STATE, "update", GroupStateTimeout.NoTimeout)
-    )
+    """Keep each trader's ``n`` latest requests: every batch merges its own into the list that the
+    one before left, so a request that is no longer among them is gone from the next list."""
+    spark = messages.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/emitted", batch_id)
+        new = accepted_once(batch, batch_id, f"{out_dir}/positions")
+        latest = latest_requests_per_trader(new, n)
+        before = left_by_batch(spark, f"{out_dir}/latest", batch_id)
+        if before is not None:
+            latest = latest_requests_per_trader(latest.unionByName(before).drop("rank"), n)
+        write_batch(latest, f"{out_dir}/latest", batch_id)
 
-    return _start(latest.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger, available_now)
+    return start_stream(messages.writeStream.foreachBatch(write), checkpoint, trigger, available_now)
 
 
 def latest_requests_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The live table of ``stream_latest_requests``: each trader's most recent list."""
-    emitted = spark.read.parquet(f"{out_dir}/emitted")
-    newest = emitted.groupBy("trader_id").agg(F.max("batch_id").alias("batch_id"))
-    return emitted.join(newest, ["trader_id", "batch_id"]).select(*[f.name for f in LATEST_SCHEMA.fields])
+    """The live table of ``stream_latest_requests``: the list that the last batch left."""
+    lists = spark.read.parquet(f"{out_dir}/latest")
+    return lists.filter(F.col("batch_id") == lists.agg(F.max("batch_id")).first()[0]).drop("batch_id")
 
 
 # Trade report feed
@@ -332,39 +205,32 @@ def stream_daily_trade_rollups(
 
     A delivery is in time when it arrives before midnight UTC that starts day
     trade_date + 1 + lateness; later ones go to ``late``. Each report id counts
-    once, with its first in-time copy: ids already counted live in ``seen``,
-    partitioned by trade date, and only the dates that can still take in-time
-    deliveries are read back. Rollup deltas per batch are summed on read.
+    once, with its first in-time copy. Every batch leaves the ids already counted
+    for dates that can still take deliveries, and no others, to the next one.
+    Rollup deltas per batch are summed on read.
     """
     spark = reports.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         write_batch(batch.filter(~_in_time(lateness_days)), f"{out_dir}/late", batch_id)
-        in_time = batch.filter(_in_time(lateness_days))
-        first = first_delivery(in_time)
-        oldest = batch.agg(F.min("received_at")).first()[0]
-        seen = read_table(spark, f"{out_dir}/seen")
-        if seen is not None and oldest is not None:
-            horizon = (oldest - dt.timedelta(days=int(lateness_days) + 2)).date()
-            earlier = seen.filter((F.col("batch_id") < batch_id) & (F.col("trade_date") >= F.lit(horizon)))
-            first = first.join(earlier.select("trade_report_id"), "trade_report_id", "left_anti")
+        first = first_delivery(batch.filter(_in_time(lateness_days)))
+        counted = left_by_batch(spark, f"{out_dir}/counted", batch_id)
+        if counted is not None:
+            first = first.join(counted, "trade_report_id", "left_anti")
         first = first.persist()
-        # Seen ids are a set: appending again on a replay is harmless, as batch b
-        # reads only ids of earlier batches.
-        (
-            first.select("trade_report_id", "trade_date")
-            .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-            .repartition(spark.sparkContext.defaultParallelism, "trade_date")
-            .write.mode("append")
-            .partitionBy("trade_date")
-            .parquet(f"{out_dir}/seen")
-        )
+        ids = first.select("trade_report_id", "trade_date")
+        ids = ids if counted is None else ids.unionByName(counted)
+        newest = batch.agg(F.max("received_at")).first()[0]
+        if newest is not None:
+            # a day more on either side covers any session time zone
+            ids = ids.filter(F.col("trade_date") >= F.lit((newest - dt.timedelta(days=int(lateness_days) + 2)).date()))
+        write_batch(ids, f"{out_dir}/counted", batch_id)
         write_batch(M.pair_day_rollup(first), f"{out_dir}/deltas", batch_id)
         first.unpersist()
         batch.unpersist()
 
-    return _start(reports.writeStream.foreachBatch(write), checkpoint, trigger, available_now)
+    return start_stream(reports.writeStream.foreachBatch(write), checkpoint, trigger, available_now)
 
 
 def rollups_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -396,7 +262,7 @@ def stream_trade_archive_ingest(reports: DataFrame, out_dir: str, checkpoint: st
         )
         write_batch(summary, f"{out_dir}/deltas", batch_id)
 
-    return _start(reports.writeStream.foreachBatch(write), checkpoint, trigger, available_now)
+    return start_stream(reports.writeStream.foreachBatch(write), checkpoint, trigger, available_now)
 
 
 def archive_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -460,66 +326,6 @@ class MetricTables:
         return standard | {m.name: F.lit(m.default).cast("double") for m in self.custom}
 
 
-def first_time_served(spark: SparkSession, batch: DataFrame, accepted: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """Requests whose stream position no earlier batch served; their positions are noted under ``path``.
-
-    A redelivered record carries the same arrival time as its first delivery, so only positions served
-    in the batch's own arrival months, with arrival times inside the batch's range, need checking.
-    """
-    served = read_table(spark, path)
-    if served is not None:
-        first_seen, last_seen = batch.agg(F.min("received_at"), F.max("received_at")).first()
-        if first_seen is not None:
-            # The month range is widened by a day on each side to cover any session time zone;
-            # file statistics on received_at skip what else the months hold.
-            day = dt.timedelta(days=1)
-            months = [(first_seen - day).strftime("%Y-%m"), (last_seen + day).strftime("%Y-%m")]
-            earlier = served.filter(
-                (F.col("batch_id") < F.lit(int(batch_id)))
-                & F.col("month").between(F.lit(min(months)), F.lit(max(months)))
-                & F.col("received_at").between(F.lit(first_seen), F.lit(last_seen))
-            ).select("log_partition", "log_offset")
-            accepted = accepted.join(earlier, ["log_partition", "log_offset"], "left_anti")
-    accepted = accepted.persist()
-    # Served positions are a set: a replayed batch may append its positions a
-    # second time without harm, since batch b reads only rows of earlier batches.
-    # Appending avoids a partition-overwrite commit, partitions by arrival month
-    # keep a catch-up batch that spans years to a few dozen files, and sorting
-    # by arrival time keeps each file's statistics narrow for the lookup above.
-    cores = spark.sparkContext.defaultParallelism
-    (
-        accepted.select("log_partition", "log_offset", "received_at")
-        .withColumn("month", F.date_format(utc_date("received_at"), "yyyy-MM"))
-        .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        .repartition(cores, "month")
-        .sortWithinPartitions("month", "received_at")
-        .write.mode("append")
-        .partitionBy("month")
-        .parquet(path)
-    )
-    return accepted
-
-
-def rates_on_arrival(spark: SparkSession, accepted: DataFrame, fills: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """Each request's strike rate: its trader's totals of earlier batches plus a running count in this one.
-
-    The new totals are stored under ``path``. Only the folder of the batch before is read there.
-    """
-    events = fill_events(accepted, fills)
-    totals = events.groupBy("trader_id").agg(F.sum("req").alias("requests"), F.sum("mat").alias("matches"))
-    running = running_counts(events)
-    before = read_table(spark, f"{path}/batch_id={int(batch_id) - 1}")
-    if before is not None:
-        running = running.join(before, "trader_id", "left")
-        totals = totals.unionByName(before).groupBy("trader_id").agg(F.sum("requests").alias("requests"), F.sum("matches").alias("matches"))
-    else:
-        running = running.withColumns({"requests": F.lit(0), "matches": F.lit(0)})
-    write_batch(totals, path, batch_id)
-    n = F.col("running_requests") + F.coalesce("requests", F.lit(0))
-    m = F.col("running_matches") + F.coalesce("matches", F.lit(0))
-    return running.select("log_partition", "log_offset", (F.lit(100.0) * m / n).alias("strike_rate"))
-
-
 def serve_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -535,13 +341,14 @@ def serve_batch(
     checked = RQ.validate_requests(batch).persist()
     write_batch(checked.filter(F.col("reject_reason").isNotNull()), f"{out_dir}/quarantine", batch_id)
     unique = RQ.accepted(checked).drop("message").distinct()
-    accepted = first_time_served(spark, batch, unique, batch_id, f"{out_dir}/served_positions")
+    accepted = unseen(batch, unique, batch_id, f"{out_dir}/served_positions").persist()
 
     enriched = accepted.select(*REQUEST_COLUMNS)
     for keys, table in tables.for_date(as_of or dt.datetime.now(dt.timezone.utc).date()):
         enriched = enriched.join(table, keys, "left")
     if tables.fills is not None:
         rates = rates_on_arrival(spark, accepted, tables.fills, batch_id, f"{out_dir}/trader_totals")
+        rates = rates.select("log_partition", "log_offset", F.col("running_strike_rate").alias("strike_rate"))
         enriched = enriched.join(rates, ["log_partition", "log_offset"], "left")
     enriched = enriched.withColumns({name: F.coalesce(F.col(name), empty) for name, empty in tables.defaults().items()})
     custom = [m.name for m in tables.custom]
@@ -588,7 +395,7 @@ def serve_request_stream(
     def run(batch: DataFrame, batch_id: int) -> None:
         serve_batch(spark, batch, batch_id, tables, as_of, out_dir, publisher)
 
-    return _start(messages.writeStream.foreachBatch(run), checkpoint, trigger, available_now)
+    return start_stream(messages.writeStream.foreachBatch(run), checkpoint, trigger, available_now)
 
 
 def served_table(spark: SparkSession, out_dir: str, metrics=schemas.METRIC_COLUMNS) -> DataFrame:

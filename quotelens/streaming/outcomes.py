@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotelens.functions.text import exact_long
 from quotelens.sources import requests as RQ
-from quotelens.streaming.jobs import _start, write_batch
+from quotelens.streaming.batches import start_stream, write_batch
 
 REQUEST = ("log_partition", "log_offset", "request_id", "trader_id", "received_at")
 
@@ -48,7 +48,7 @@ def stream_request_outcomes(
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out_path, batch_id, "event")
 
-    return _start(outcome_events(messages, reports, hours, late).writeStream.foreachBatch(write), checkpoint, trigger, available_now)
+    return start_stream(outcome_events(messages, reports, hours, late).writeStream.foreachBatch(write), checkpoint, trigger, available_now)
 
 
 def unfilled_alerts(spark: SparkSession, out_path: str) -> DataFrame:

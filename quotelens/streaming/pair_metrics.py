@@ -20,7 +20,7 @@ from quotelens.functions.windows import as_date_column
 from quotelens.operators import enrich as E
 from quotelens.operators import metrics as M
 from quotelens.sources.trades import TRADE_FIELDS
-from quotelens.streaming.jobs import _start, read_table, write_batch
+from quotelens.streaming.batches import read_table, start_stream, write_batch
 
 #: Keys and window sums (name, rollup measure, window) of each level.
 LEVELS = {
@@ -131,7 +131,7 @@ def stream_pair_metrics(
     def write(batch: DataFrame, batch_id: int) -> None:
         update_batch(batch.sparkSession, batch, batch_id, as_of or dt.datetime.now(dt.timezone.utc).date(), out_dir)
 
-    return _start(new_trades(reports).writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger, available_now)
+    return start_stream(new_trades(reports).writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger, available_now)
 
 
 def current_pair_metrics(spark: SparkSession, out_dir: str, as_of: dt.date | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ from quotelens.operators.backfill import backfill_daily_pair_metrics
 from quotelens.operators.graph import counterparty_groups
 from quotelens.operators.trade_quality import isin_check
 from quotelens.plans import jobs, runs
+from quotelens.plans.archive import compact_archive, merge_into_archive, read_archive
 from quotelens.sources import requests as RQ
 from quotelens.sources import tables as TB
 from quotelens.sources.masters import read_counterparties, read_instruments
@@ -281,16 +282,45 @@ def test_dated_tables_rewrite_only_their_date(spark, tables, scratch):
     assert sorted(r["count"] for r in stored) == sorted([a, b])
 
 
-def test_upsert_archive_independent_of_increments(spark, small):
-    from quotelens.operators.trade_quality import latest_delivery
+def newest_copies(reports):
+    """One row per report id, the one received last."""
+    return reports.toPandas().sort_values("received_at", kind="stable").drop_duplicates("trade_report_id", keep="last")
 
-    reports = TB.read_trade_reports(spark, small)
-    expected = latest_delivery(reports).toPandas()
+
+def test_upsert_archive_independent_of_increments(spark, small):
+    expected = newest_copies(TB.read_trade_reports(spark, small))
     for increment in ("year", "month"):
         got = runs.run_upsert_trade_archive(spark, small, increment).toPandas()
         assert_same_rows(got[list(expected.columns)], expected)
 
 
+def test_merges_and_compactions_leave_older_archive_files_alone(spark, small, scratch):
+    reports, path = TB.read_trade_reports(spark, small), f"{scratch}/archive"
+    expected = newest_copies(reports)
+    year = lambda y: reports.filter(F.year("received_at") == y)
+    files = lambda: {str(f): f.stat().st_mtime_ns for f in Path(path).rglob("*.parquet")}
+    before = {}
+    for step in (2026, 2023, 2024, 2023, "compact 2025", 2025, "compact 2026", 2024):
+        if isinstance(step, int):
+            merge_into_archive(spark, year(step), path)
+        else:
+            compact_archive(spark, path, f"{step[-4:]}-01-01")
+        after = files()
+        assert before.items() <= after.items(), step
+        before = after
+    assert len([p for p in Path(f"{path}/deltas").iterdir() if p.is_dir()]) == 4
+    assert len([p for p in Path(f"{path}/periods").iterdir() if p.is_dir()]) == 2
+    assert_same_rows(read_archive(spark, path).toPandas()[list(expected.columns)], expected)
+
+
+def test_stored_history_holds_first_deliveries_by_day(spark, small, scratch):
+    stored = jobs.store_trade_history(spark, TB.read_trade_reports(spark, small), f"{scratch}/history", files_per_day=2).toPandas()
+    reports = TB.read_trade_reports(spark, small).toPandas()
+    expected = reports.sort_values("received_at", kind="stable").drop_duplicates("trade_report_id")[list(stored.columns)]
+    assert_same_rows(stored, expected)
+    assert {p.name.partition("=")[0] for p in Path(f"{scratch}/history").iterdir() if p.is_dir()} == {"trade_date"}
+
+
 def test_replay_twice_leaves_same_result(spark, small, scratch):
     messages, reports = TB.read_rfq_messages(spark, small), TB.read_trade_reports(spark, small)
     stored = f"{scratch}/enriched"

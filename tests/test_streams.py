@@ -18,6 +18,7 @@ from quotelens.sources import requests as RQ
 from quotelens.sources import tables as TB
 from quotelens.sources.trades import trade_history
 from quotelens.streaming import jobs as J
+from quotelens.streaming import positions
 from quotelens.streaming.sources import read_message_stream, read_trade_report_stream
 from tests.frames import assert_same_rows
 
@@ -101,7 +102,7 @@ def test_running_strike_rate_stream_any_split(spark, small, scratch):
 
         Path(f"{base}/run").mkdir()
         run_in_two_legs(spark, files, start, f"{base}/run")
-        actual = spark.read.parquet(f"{base}/out").toPandas()
+        actual = J.running_rates_table(spark, f"{base}/out").toPandas()
         assert_same_rows(actual[list(expected.columns)], expected)
 
 
@@ -159,6 +160,8 @@ def test_trade_archive_ingest_and_rollups(spark, small, scratch):
         }
     ).reset_index().rename(columns={"security_id": "instrument_id"})
     assert_same_rows(actual[list(expected.columns)], expected, rel=1e-9, abs_tol=1e-6)
+    counted = spark.read.parquet(f"{scratch}/rollups/counted").filter("batch_id = 4")
+    assert counted.agg(F.min("trade_date")).first()[0] >= (received.max() - pd.Timedelta(days=5)).date()
 
 
 def test_batch_writer_replay_adds_nothing(spark, scratch):
@@ -215,14 +218,17 @@ def test_lagging_partitions_and_folders_lose_nothing(spark, small, scratch):
     log.repartition("log_partition").write.parquet(folder)
     stream = read_message_stream(spark, TB.stream_path(scratch, "rfq_messages"), max_files_per_trigger=1)
     J.stream_dedupe_redelivered_requests(stream, f"{scratch}/out", f"{scratch}/ck", available_now=True).awaitTermination()
+    ranges = spark.read.parquet(f"{scratch}/out__positions")
+    last = ranges.filter(F.col("batch_id") == ranges.agg(F.max("batch_id")).first()[0])
+    assert last.count() == log.select("log_partition").distinct().count()  # gapless, so one range each
     positions = spark.read.parquet(f"{scratch}/out").select("log_partition", "log_offset")
     assert positions.count() == positions.distinct().count() == log.select("log_partition", "log_offset").distinct().count()
 
 
 def test_service_survives_a_batch_of_rejects_and_uses_the_given_publisher(spark, small, scratch):
     log, trades = TB.read_rfq_messages(spark, small), trade_history(TB.read_trade_reports(spark, small))
-    # A blank message, made up for this test, is all that the first batch holds.
-    log.limit(1).withColumn("message", F.lit(" ")).write.parquet(f"{scratch}/live")
+    # A blank message at a position of its own, made up for this test, is all that the first batch holds.
+    log.limit(1).withColumns({"log_offset": F.lit(-1).cast("long"), "message": F.lit(" ")}).write.parquet(f"{scratch}/live")
     published = []
 
     def serve():
@@ -236,3 +242,16 @@ def test_service_survives_a_batch_of_rejects_and_uses_the_given_publisher(spark,
     log.write.mode("append").parquet(f"{scratch}/live")
     serve()
     assert published == [(0, 0), (1, RQ.request_log(log).count())]
+
+
+def test_positions_are_kept_as_ranges_and_no_late_copy_passes(spark, scratch, monkeypatch):
+    monkeypatch.setattr(positions, "BLOCK_BITS", 3)
+    batches, seen = [[0, 1, 2, 7, 8], [3, 3, 9, 20], [2, 20, 21, 0], [4, 5, 6, 7, 8]], set()
+    for number, offsets in enumerate(batches):
+        rows = spark.createDataFrame([(p, o) for p in (0, 1) for o in offsets], "log_partition int, log_offset long")
+        for _ in range(2):  # the second time as after a failure
+            fresh = positions.unseen(rows, rows.distinct(), number, f"{scratch}/ranges").collect()
+            assert sorted(tuple(r) for r in fresh) == [(p, o) for p in (0, 1) for o in sorted(set(offsets) - seen)]
+        seen |= set(offsets)
+    left = spark.read.parquet(f"{scratch}/ranges/batch_id=3").filter("log_partition = 1").orderBy("first")
+    assert [tuple(r)[1:] for r in left.collect()] == [(0, 7), (8, 9), (20, 21)]
