@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import ipaddress
 import math
 import re
 from collections.abc import Iterator
@@ -24,24 +25,40 @@ from pyspark.sql import functions as F
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
 
+#: Names of the months as dates are written in English (whole and short), German, French and Spanish.
+MONTHS = [
+    names.split()
+    for names in (
+        "January February March April May June July August September October November December",
+        "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec",
+        "Januar Februar März April Mai Juni Juli August September Oktober November Dezember",
+        "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
+        "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre",
+    )
+]
+
 VALUE = re.compile(
     r"""
-    (?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})
+    (?P<email>[^\W_][\w.%+-]*@(?:[^\W_](?:[\w-]*[^\W_])?\.)+[^\W\d_]{2,})
   | (?P<access_key>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b)
-  | \b(?i:password|passwd|secret|token|api[_-]?key)\b["']?\s*[=:]\s*["']?(?P<secret>[A-Za-z0-9+/_-]{8,})
-  | (?P<iban>\b[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
+  | \b(?i:password|passwd|pwd)\b["']?\s*[=:]\s*["']?(?P<password>[^\s"'<>]{7,}[^\s"'<>.,;:)])
+  | \b(?i:secret|token|api[_-]?key)\b["']?\s*[=:]\s*["']?(?P<secret>[A-Za-z0-9+/_-]{8,})
+  | (?P<iban>\b(?:[A-Z]{2}|[a-z]{2})[0-9]{2}(?:[ -]?[A-Za-z0-9]{4}){2,7}(?:[ -]?[A-Za-z0-9]{1,3})?\b)
+  | (?P<ip6>(?<![\w:.])(?=[0-9A-Fa-f:]*[0-9])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:]))
   | (?P<ip>(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9]))
-  | (?P<day_last>(?<![\w-])(?:19|20)[0-9]{2}(?P<y_sep>[-/.])[0-9]{1,2}(?P=y_sep)[0-9]{1,2}(?![\w-]))
+  | (?P<day_last>(?<![\w-])(?:19|20)[0-9]{2}(?P<y_sep>[-/.])[0-9]{1,2}(?P=y_sep)[0-9]{1,2}(?=T[0-9]{2}:|(?![\w-])))
   | (?P<day_first>(?<![\w/.-])[0-9]{1,2}(?P<d_sep>[-/.])[0-9]{1,2}(?P=d_sep)(?:19|20)[0-9]{2}(?![\w-]))
-  | (?P<social>(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-]))
+  | (?P<short_day>(?<![\w/.-])[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}(?![\w/-]))
+  | (?P<named_day>(?<![\w-])(?:[0-9]{1,2}\.?[ ](?:(?:de|of)[ ])?MONTH[ ](?:de[ ])?|MONTH[ ][0-9]{1,2},?[ ])(?:19|20)[0-9]{2}(?![\w-]))
+  | (?P<social>(?<![\w-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|(?<![0-9][ ])[0-9]{3}[ ][0-9]{2}[ ][0-9]{4}(?![ ][0-9]))(?![\w-]))
   | (?P<phone>(?<![\w+])(?:
         \+1[ .-]?(?:\([2-9][0-9]{2}\)|[2-9][0-9]{2})[ .-]?[2-9][0-9]{2}[ .-]?[0-9]{4}
       | (?:\([2-9][0-9]{2}\)[ .-]?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[ .-]?[0-9]{4}
       | [2-9][0-9]{2}[ ][2-9][0-9]{2}[ .-][0-9]{4}
     )(?!\w))
-  | (?P<card>(?<![\w+-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-]))
+  | (?P<card>(?<![^\W_])(?<![+-])[0-9](?:[ -]?[0-9]){12,18}(?![^\W_]|-))
   | (?P<phone_abroad>(?<![\w+])\+[2-9][0-9]{0,2}(?:[ ./-]?\(?[0-9]+\)?){2,6}(?!\w))
-    """,
+    """.replace("MONTH", f"(?i:{'|'.join(sorted({m for names in MONTHS for m in names}, key=len, reverse=True))})"),
     re.VERBOSE,
 )
 #: How payment cards are written: a first group of four digits or more, then of three or more, the last of any length.
@@ -88,10 +105,19 @@ def possible_values(kind: str, text: str, inside: bool) -> list[str]:
     if kind == "card":
         return [run for n, run in enumerate(runs) if not (n or inside) or CARD.fullmatch(run)]
     if kind == "iban":
-        runs.sort(key=lambda run: len(run.replace(" ", "")) != IBAN_LENGTHS.get(run[:2]))
+        runs.sort(key=lambda run: len(re.sub("[ -]", "", run)) != IBAN_LENGTHS.get(run[:2].upper()))
     return runs
 
 
+@lru_cache(4096)
+def letters_near(letter: str) -> str | None:
+    """Letters beyond ASCII of the same case and script as one: those around it in Unicode."""
+    if letter.isascii() or not letter.isalpha():
+        return None
+    block = ord(letter) & ~31
+    return "".join(c for c in map(chr, range(block, block + 32)) if c.isalpha() and c.islower() == letter.islower())
+
+
 class Pseudonyms:
     """Replaces values by pseudonyms under one secret key."""
 
@@ -125,12 +151,12 @@ class Pseudonyms:
     def letters(self, text: str, kind: str, hexadecimal: bool = False) -> str:
         """Permute letters and digits, each within its class; other characters stay."""
         alphabets = ("0123456789abcdef",) if hexadecimal else (LOWER, UPPER, DIGITS)
-        classes = [next((a for a in alphabets if c in a), None) for c in text]
+        classes = [next((a for a in alphabets if c in a), None if hexadecimal else letters_near(c)) for c in text]
         value, count = 0, 1
         for c, alphabet in zip(text, classes):
             if alphabet:
                 value, count = value * len(alphabet) + alphabet.index(c), count * len(alphabet)
-        shape = "".join(str(len(a)) if a else "-" for a in classes)
+        shape = "".join(a[0] + str(len(a)) if a and not a.isascii() else str(len(a)) if a else "-" for a in classes)
         value, out = self.permute(value, count, f"{kind}|{shape}"), []
         for c, alphabet in zip(reversed(text), reversed(classes)):
             if alphabet:
@@ -155,6 +181,9 @@ class Pseudonyms:
             return None
         return self.letters(text, "secret", hexadecimal=not set(text) - set("0123456789abcdef"))
 
+    def password(self, text: str) -> str:
+        return self.letters(text, "secret")
+
     def card(self, text: str) -> str | None:
         digits = re.sub(r"\D", "", text)
         if len(digits) < 13 or luhn_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
@@ -163,12 +192,21 @@ class Pseudonyms:
         return _refill(text, payload + luhn_digit(payload))
 
     def iban(self, text: str) -> str | None:
-        plain = text.replace(" ", "")
+        plain = re.sub("[ -]", "", text).upper()
         country, check, account = plain[:2], plain[2:4], plain[4:]
         if not 15 <= len(plain) <= 34 or iban_check(country, account) != check:
             return None
         account = self.letters(account, f"account {country}")
-        return _refill(text, country + iban_check(country, account) + account)
+        new = country + iban_check(country, account) + account
+        return _refill(text, new if text[:2].isupper() else new.lower())
+
+    def ip6(self, text: str) -> str | None:
+        try:
+            ipaddress.IPv6Address(text)
+        except ValueError:
+            return None
+        new = self.letters(text.lower(), "ip6", hexadecimal=True)
+        return new.upper() if text.isupper() else new
 
     def ip(self, text: str) -> str | None:
         parts = [int(p) for p in text.split(".")]
@@ -178,14 +216,14 @@ class Pseudonyms:
         return ".".join(map(str, value.to_bytes(4, "big")))
 
     def social(self, text: str) -> str | None:
-        area, group, serial = map(int, text.split("-"))
+        area, group, serial = map(int, re.split("[ -]", text))
         if not 0 < area < 900 or area == 666 or not group or not serial:
             return None
         areas = area - 1 - (area > 666)
         value = self.permute((areas * 99 + group - 1) * 9999 + serial - 1, 898 * 99 * 9999, "social")
         rest, serial = divmod(value, 9999)
         areas, group = divmod(rest, 99)
-        return f"{areas + 1 + (areas >= 665):03d}-{group + 1:02d}-{serial + 1:04d}"
+        return _refill(text, f"{areas + 1 + (areas >= 665):03d}{group + 1:02d}{serial + 1:04d}")
 
     def phone(self, text: str) -> str:
         digits = re.sub(r"\D", "", text)[-10:]
@@ -213,16 +251,42 @@ class Pseudonyms:
     def day_last(self, text: str) -> str | None:
         separator = text[4]
         found = self.day(*text.split(separator))
-        return found.strftime(f"%Y{separator}%m{separator}%d") if found else None
+        return _written([f"{found:%Y}", f"{found:%m}", f"{found:%d}"], text, separator) if found else None
 
     def day_first(self, text: str) -> str | None:
         separator = text[-5]
         first, second, year = text.split(separator)
         found = self.day(year, second, first)
         if found:
-            return found.strftime(f"%d{separator}%m{separator}%Y")
+            return _written([f"{found:%d}", f"{found:%m}", f"{found:%Y}"], text, separator)
         found = self.day(year, first, second)
-        return found.strftime(f"%m{separator}%d{separator}%Y") if found else None
+        return _written([f"{found:%m}", f"{found:%d}", f"{found:%Y}"], text, separator) if found else None
+
+    def short_day(self, text: str) -> str | None:
+        """A date with a year of two digits, from 1950 to 2049; its pseudonym is one, too."""
+        first, second, year = text.split("/")
+        start, days = dt.date(1950, 1, 1), 36525
+        for day, month, order in ((first, second, "%d %m %y"), (second, first, "%m %d %y")):
+            try:
+                value = dt.date(int(year) + (1900 if int(year) >= 50 else 2000), int(month), int(day))
+            except ValueError:
+                continue
+            found = start + dt.timedelta(self.permute((value - start).days, days, "short day"))
+            return _written(found.strftime(order).split(), text, "/")
+        return None
+
+    def named_day(self, text: str) -> str | None:
+        """A date with the month's name, written with another of the same language."""
+        name = next(word for word in re.findall(r"[^\W\d_]+", text) if word.lower() not in ("de", "of"))
+        names = next(names for names in MONTHS if name.lower() in map(str.lower, names))
+        day, year = re.findall("[0-9]+", text)
+        found = self.day(year, str(1 + [n.lower() for n in names].index(name.lower())), day)
+        if not found:
+            return None
+        other = names[found.month - 1]
+        other = other.upper() if name.isupper() else other.lower() if name.islower() else other[0].upper() + other[1:]
+        numbers = iter([f"{found:%d}" if day[0] == "0" else str(found.day), f"{found:%Y}"])
+        return re.sub("[0-9]+", lambda _: next(numbers), text.replace(name, other))
 
     def replace(self, text: str) -> str:
         """The text with every valid value replaced; everything else stays as it is."""
@@ -245,6 +309,12 @@ class Pseudonyms:
         return "".join([*out, text[done:]])
 
 
+def _written(parts: list[str], text: str, separator: str) -> str:
+    """Parts of a date, without leading zeros if the original goes without them."""
+    bare = any(len(part) == 1 for part in text.split(separator))
+    return separator.join(part.lstrip("0") if bare else part for part in parts)
+
+
 def _refill(text: str, symbols: str) -> str:
     """Write symbols over the letters and digits of a text, from its end, keeping separators."""
     left, out = list(symbols), []

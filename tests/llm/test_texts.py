@@ -280,3 +280,38 @@ def test_near_duplicates_against_brute_force(spark, length):
                 group = [new if g == old else g for g in group]
     rows = text_duplicates.near_duplicates(docs_of(spark, texts), length).orderBy("doc_id").collect()
     assert [(r.n_shingles, r.component_id, r.kept) for r in rows] == [(len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group))]
+
+
+def test_values_in_many_styles_get_pseudonyms_of_their_format():
+    # All values are invented for this test.
+    names = pseudonyms.Pseudonyms("key")
+    styles = {
+        "at 1999-12-31T10:00:00Z": r"at \d{4}-\d\d-\d\dT10:00:00Z",
+        "born 31 December 1999": r"born \d{1,2} [A-Z][a-z]+ \d{4}",
+        "le 3 août 2001": r"le \d{1,2} [a-zéû]+ \d{4}",
+        "MARCH 05, 2020.": r"[A-Z]+ \d\d, \d{4}\.",
+        "due 12/31/99": r"due \d\d/\d\d/\d\d",
+        "on 1/2/2020": r"on [1-9]\d?/[1-9]\d?/\d{4}",
+        "id 123 45 6789": r"id \d{3} \d\d \d{4}",
+        "password=P@ssw0rd!x9": r"password=[A-Z]@[a-z]{3}\d[a-z]{2}![a-z]\d",
+        "password: hunterlongword": r"password: [a-z]{14}",
+        "name@münchen.de": r"[a-z]{4}@[a-z][^\W\d_a-zA-Z][a-z]{5}\.de",
+        "jörg.müller@example.de": r"[a-z][^\W\d_a-zA-Z][a-z]{2}\.[a-z][^\W\d_a-zA-Z][a-z]{4}@[a-z]{7}\.de",
+        "from 2001:db8::8a2e:370:7334": r"from [0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]{4}:[0-9a-f]{3}:[0-9a-f]{4}",
+        "de89 3704 0044 0532 0130 00": r"de\d\d \d{4} \d{4} \d{4} \d{4} \d\d",
+        "GB29-NWBK-6016-1331-9268-19": r"GB\d\d-[A-Z]{4}-\d{4}-\d{4}-\d{4}-\d\d",
+        "id_4111111111111111": r"id_4\d{15}",
+    }
+    for text, style in styles.items():
+        assert names.replace(text) != text, text
+        assert re.fullmatch(style, names.replace(text)), (text, names.replace(text))
+    for text in ("std::vector a::b 12:30:45", "12 345 67 8901 23", "1/2/3", "May 2020", "secret: everything", "99/99/99", "ratio 3:4:5"):
+        assert names.replace(text) == text
+    assert names.replace("31 December 1999")[-4:] == names.replace("1999-12-31")[:4]
+
+
+def test_short_dates_and_letters_keep_apart():
+    names = pseudonyms.Pseudonyms("key")
+    days = [f"{d:02d}/{m:02d}/{y:02d}" for y in range(100) for m in range(1, 13) for d in range(13, 29)]
+    assert len({names.replace(day) for day in days}) == len(days)
+    assert len({names.replace(f"{c}@example.org") for c in "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"}) == 30
