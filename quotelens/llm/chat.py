@@ -102,17 +102,14 @@ def parsed_turns(formatted: Column) -> Column:
 
 
 def chat_digests(chats: DataFrame) -> DataFrame:
-    """Digests of what a reader of the formatted chats gets back, to compare with the source."""
-    turns = F.array_join(F.transform(parsed_turns(F.col("formatted")), lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
-    trained = F.col("trained")
-    return (
-        chats.select("conv_id", "n_turns", formatted_text(F.col("segments")).alias("formatted"), trained_text(F.col("segments")).alias("trained"))
-        .select(
-            "conv_id",
-            "n_turns",
-            F.sha2(turns, 256).alias("turns_sha256"),
-            F.char_length(trained).cast("long").alias("loss_chars"),
-            F.sha2(trained, 256).alias("loss_sha256"),
-            F.char_length("formatted").cast("long").alias("formatted_chars"),
-        )
+    """What a reader of the formatted chats gets back, as counts and digests to compare with the source."""
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    read = chats.select("conv_id", formatted_text(F.col("segments")).alias("formatted"), trained_text(F.col("segments")).alias("trained"))
+    return read.withColumn("turns", parsed_turns(F.col("formatted"))).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.char_length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
     )
