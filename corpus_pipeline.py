@@ -24,16 +24,17 @@ def with_text(docs: DataFrame, text) -> DataFrame:
     return docs.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in columns else docs
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add ``row_key``, a number of each row in the order of doc_id.
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a number of each row in the order of doc_id, and return its column's name.
 
-    It is the doc_id itself unless some are null or repeated.
+    It is the doc_id itself unless some are null or repeated. The name is longer than any other, so
+    it can't clash.
     """
-    key = F.col("doc_id").cast("long")
+    name, key = "row".ljust(1 + max(map(len, docs.columns)), "_"), F.col("doc_id").cast("long")
     if docs.groupBy(key.alias("id")).count().filter("id is null or count > 1").isEmpty():
-        return docs.withColumn("row_key", key)
+        return docs.withColumn(name, key), name
     ordered = docs.orderBy(key.asc_nulls_last(), F.xxhash64("text"))
-    return store(ordered.withColumn("row_key", F.monotonically_increasing_id()), "row-keys")
+    return store(ordered.withColumn(name, F.monotonically_increasing_id()), "row-keys"), name
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,19 +47,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the lines that repeat earlier ones."""
-    keyed = with_row_key(docs)
-    cleaned = line_dedup.without_repeated_lines(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    cleaned = cleaned.select(F.col("doc_id").alias("id"), F.col("text").alias("cleaned"))
-    joined = keyed.drop("text").join(cleaned, F.col("row_key") == F.col("id"))
-    return with_text(joined, F.col("cleaned")).select(docs.columns)
+    keyed, key = with_row_key(docs)
+    cleaned = line_dedup.without_repeated_lines(keyed.select(F.col(key).alias("doc_id"), "text"))
+    cleaned = cleaned.select(F.col("doc_id").alias(key), F.col("text").alias(key + "text"))
+    return with_text(keyed.join(cleaned, key), F.col(key + "text")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates by runs of five words."""
-    keyed = with_row_key(docs)
-    groups = text_duplicates.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    kept = groups.filter("kept").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(store(kept, "kept"), "row_key", "left_semi").select(docs.columns)
+    keyed, key = with_row_key(docs)
+    groups = text_duplicates.near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"))
+    kept = groups.filter("kept").select(F.col("doc_id").alias(key))
+    return keyed.join(store(kept, "kept"), key, "left_semi").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
