@@ -61,6 +61,30 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
+class SparseShares:
+    """Term shares of a sample of texts, kept without their zeros; a slice gives dense rows."""
+
+    def __init__(self, rows: list[bytes]):
+        self.rows = rows
+
+    @staticmethod
+    def packed(shares: np.ndarray) -> bytes:
+        """The places and values of one text's terms."""
+        terms = np.flatnonzero(shares)
+        return terms.astype(np.uint16).tobytes() + shares[terms].astype(np.float16).tobytes()
+
+    def __len__(self) -> int:
+        return len(self.rows)
+
+    def __getitem__(self, part: slice) -> np.ndarray:
+        rows = self.rows[part]
+        out = np.zeros((len(rows), TERMS), np.float32)
+        for n, row in enumerate(rows):
+            half = len(row) // 2
+            out[n, np.frombuffer(row, np.uint16, half // 2)] = np.frombuffer(row, np.float16, offset=half)
+        return out
+
+
 @dataclass(frozen=True)
 class NeighbourVote:
     """Labelled vectors in a latent space, with what turns a text's terms into such a vector."""
@@ -72,17 +96,25 @@ class NeighbourVote:
     neighbours: int
 
     @classmethod
-    def fit(cls, shares: np.ndarray, labels: np.ndarray, dimensions: int = 48, neighbours: int = 11) -> NeighbourVote:
-        """Learn the latent space and keep the sample's vectors; labels are 0 or 1."""
-        mean = shares.mean(axis=0) if len(shares) else np.zeros(TERMS, np.float32)
-        centred = shares - mean
-        # the main axes by subspace iteration: no more memory than the sample itself
+    def fit(cls, shares: np.ndarray | SparseShares, labels: np.ndarray, dimensions: int = 48, neighbours: int = 11, block: int = 256) -> NeighbourVote:
+        """Learn the latent space and keep the sample's vectors; labels are 0 or 1.
+
+        The sample is read in blocks of rows, again and again, so only one of them is ever dense.
+        """
+        blocks = [slice(at, at + block) for at in range(0, len(shares), block)]
+        mean = sum((shares[b].sum(axis=0) for b in blocks), np.zeros(TERMS, np.float32)) / np.float32(max(len(shares), 1))
+        # the main axes by subspace iteration
         axes, _ = np.linalg.qr(np.random.default_rng(1).normal(size=(TERMS, dimensions + 8)).astype(np.float32))
-        for _ in range(6 if len(shares) else 0):
-            axes, _ = np.linalg.qr(centred.T @ (centred @ axes))
-        _, values, turn = np.linalg.svd(centred @ axes, full_matrices=False)
+        for _ in range(6 if blocks else 0):
+            turned = np.zeros_like(axes)
+            for b in blocks:
+                centred = shares[b] - mean
+                turned += centred.T @ (centred @ axes)
+            axes, _ = np.linalg.qr(turned)
+        placed = lambda: np.concatenate([np.zeros((0, axes.shape[1]), np.float32), *((shares[b] - mean) @ axes for b in blocks)])
+        _, values, turn = np.linalg.svd(placed(), full_matrices=False)
         axes = axes @ turn[:dimensions][values[:dimensions] > 1e-6].T
-        return cls(mean, axes.astype(np.float32), _unit(centred @ axes).astype(np.float32), labels.astype(np.float32), neighbours)
+        return cls(mean, axes.astype(np.float32), _unit(placed()).astype(np.float32), labels.astype(np.float32), neighbours)
 
     def scores(self, shares: np.ndarray) -> np.ndarray:
         """Each text's chance of label 1: its neighbours' labels, weighted by similarity."""
@@ -99,20 +131,18 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, sample: int = 3000, **opti
     """Fit on at most ``sample`` labelled texts, chosen by a hash of their ids.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and quality (0 or 1; others are left out).
-    Only the sample's term shares come to the driver, some 60 MB at the default size.
+    Only the sample's terms come to the driver, without zeros: some kilobytes a text.
     """
     known = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", "quality").dropDuplicates(["doc_id"])
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
     @F.arrow_udf("binary")
     def shares_of(texts: pa.Array) -> pa.Array:
-        return pa.array([term_shares(t.as_py()).astype(np.float16).tobytes() for t in texts], pa.binary())
+        return pa.array([SparseShares.packed(term_shares(t.as_py())) for t in texts], pa.binary())
 
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", shares_of("text").alias("shares")).toArrow()
     order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
-    shares = np.zeros((len(order), TERMS), np.float32)
-    for n, row in enumerate(order):
-        shares[n] = np.frombuffer(rows["shares"][row].as_buffer(), np.float16)
+    shares = SparseShares(rows["shares"].take(pa.array(order)).to_pylist())
     return NeighbourVote.fit(shares, rows["quality"].to_numpy()[order], **options)
 
 
