@@ -66,9 +66,16 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 
 
 def letter_counts(line: Column, letters: str = "etaoinrsdlhucgwb") -> Column:
-    """How often each of sixteen frequent letters occurs, modulo 16, as the digits of a long."""
-    count = lambda c: (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c)))).cast("long").bitwiseAND(F.lit(15).cast("long"))
-    return sum((F.shiftleft(count(c), 4 * i) for i, c in enumerate(letters[1:], 1)), count(letters[0]))
+    """How often each of sixteen frequent letters occurs, modulo 16, as the digits of a long.
+
+    Each letter is taken out before the next one is counted, so the text gets shorter on the way.
+    """
+    counts, rest = F.lit(0).cast("long"), line
+    for i, letter in enumerate(letters):
+        fewer = F.replace(rest, F.lit(letter))
+        count = (F.octet_length(rest) - F.octet_length(fewer)).cast("long").bitwiseAND(F.lit(15).cast("long"))
+        counts, rest = counts + F.shiftleft(count, 4 * i), fewer
+    return counts
 
 
 def letters_apart(a: Column, b: Column) -> Column:
@@ -86,8 +93,8 @@ def numbers_key(line: Column) -> Column:
     return F.xxhash64(F.array_join(F.regexp_extract_all(line, F.lit(r"\p{Nd}+"), 0), " "))
 
 
-def segment_keys(line: Column, numbers: Column, edits: int) -> Column:
-    """Keys of a line as an array of (key, looks).
+def with_segment_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """Lines (line, numbers and other columns) once for each of their keys, with key and looks.
 
     Those without ``looks`` index the line by its segments. Under all of them it finds near lines
     that are indexed and not longer.
@@ -95,27 +102,29 @@ def segment_keys(line: Column, numbers: Column, edits: int) -> Column:
     For a line shorter by ``d`` whose segment ``i`` is intact, edits before and after that segment
     bound how far it can have moved: it lies within ``i`` places, and as many as remain behind it.
     ``numbers``, a hash of the line's numbers, is part of each key, so lines with different ones never meet.
+
+    The places to look at are rows, not columns: one short expression makes all keys. Spelt out for
+    every place, it grows beyond the size up to which the JVM compiles a method.
     """
     parts = edits + 1
-
-    def key(text: Column, size: Column, shorter: int, i: int, shift: int) -> Column:
-        length = size - shorter
-        larger = length % parts  # so many segments, the last ones, have one more character
-        base = ((length - larger) / parts).cast("int")
-        start = i * base + F.greatest(F.lit(0), i - (parts - larger))
-        width = base + F.when(i >= parts - larger, 1).otherwise(0)
-        return F.xxhash64(F.lit(i), length, numbers, F.substr(text, (start + shift + 1).cast("int"), width.cast("int")).cast("binary"))
-
-    probes = [
-        (d, i, s)
+    places = [
+        F.struct(F.lit(d).alias("shorter"), F.lit(i).alias("segment"), F.lit(s).alias("shift"))
         for d in range(parts)
         for i in range(parts)
         for s in range(max(-i, d - (edits - i)), min(i, d + edits - i) + 1)
     ]
-    keys = lambda text, size: F.array(*[F.struct(key(text, size, *p).alias("key"), F.lit(p[0] > 0 or p[2] != 0).alias("looks")) for p in probes])
+    placed = lines.withColumn("size", F.char_length("line")).select("*", F.inline(F.array(*places)))
+    segment, length = F.col("segment"), F.col("size") - F.col("shorter")
+    larger = length % parts  # so many segments, the last ones, have one more character
+    base = ((length - larger) / parts).cast("int")
+    start = segment * base + F.greatest(F.lit(0), segment - parts + larger) + F.col("shift") + 1
+    width = base + F.when(segment >= parts - larger, 1).otherwise(0)
     # where each character is one byte, bytes are cut out faster, with the same keys
-    size, data = F.char_length(line), line.cast("binary")
-    return F.when(size == F.octet_length(line), keys(data, F.octet_length(data))).otherwise(keys(line, size))
+    one_byte = F.col("size") == F.octet_length("line")
+    cut = F.when(one_byte, F.substr(F.col("line").cast("binary"), start, width)).otherwise(F.substr("line", start, width).cast("binary"))
+    looks = (F.col("shorter") > 0) | (F.col("shift") != 0)
+    keyed = placed.withColumns({"key": F.xxhash64(segment, length, "numbers", cut), "looks": looks})
+    return keyed.drop("size", "shorter", "segment", "shift")
 
 
 def without_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20) -> DataFrame:
@@ -137,9 +146,10 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 2
     )
     picked = let(lines, lambda all_lines: F.transform("firsts", lambda p: F.struct(p.alias("pos"), F.get(all_lines, p).alias("line"))))
     distinct = texts.join(first, "doc_id").select("doc_id", F.explode(picked).alias("at")).select("doc_id", "at.pos", "at.line")
-    keyed = distinct.withColumns({"letters": letter_counts(F.col("line")), "numbers": numbers_key(F.col("line"))}).select(
-        F.struct("doc_id", "pos").alias("at"), "letters", F.explode(segment_keys(F.col("line"), F.col("numbers"), edits)).alias("k")
-    ).select("at", "letters", "k.key", "k.looks")
+    described = distinct.select(
+        F.struct("doc_id", "pos").alias("at"), "line", letter_counts(F.col("line")).alias("letters"), numbers_key(F.col("line")).alias("numbers")
+    )
+    keyed = with_segment_keys(described, edits).select("at", "letters", "key", "looks")
     late, early = keyed.alias("late"), keyed.alias("early")
     indexed = ~(F.col("late.looks") & F.col("early.looks"))
     alike = letters_apart(F.col("late.letters"), F.col("early.letters")) <= 2 * edits
