@@ -4,6 +4,7 @@ trips, laws between queries, and held-out accuracy."""
 import datetime as dt
 import json
 import math
+import random
 import re
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from quotelens.operators import metrics as M
 from quotelens.operators import requests as R
 from quotelens.operators import synth as S
 from quotelens.operators.backfill import backfill_daily_pair_metrics
-from quotelens.operators.graph import counterparty_groups
+from quotelens.operators.graph import counterparty_groups, entity_links, group_labels
 from quotelens.operators.trade_quality import isin_check
 from quotelens.plans import jobs, runs
 from quotelens.plans.archive import compact_archive, merge_into_archive, read_archive
@@ -160,6 +161,17 @@ def test_counterparty_groups_follow_long_chains(spark):
     assert {r.group_id for r in out} == {1000} and {r.group_entities for r in out} == {7}
 
 
+def test_groups_of_a_chain_take_few_rounds(spark):
+    firms = list(range(1000))
+    random.Random(5).shuffle(firms)
+    for chain in (sorted(firms), firms):
+        rows = [(trader, firm) for trader, pair in enumerate(zip(chain, chain[1:])) for firm in pair]
+        edges = spark.createDataFrame(rows, "trader_id long, entity_id long")
+        labels, rounds = group_labels(edges.select("entity_id").distinct(), entity_links(edges))
+        assert [(r.label, r["count"]) for r in labels.groupBy("label").count().collect()] == [(0, 1000)]
+        assert rounds <= 13
+
+
 def test_masters_readers(spark, tables):
     ins = tables["ins"].toPandas()
     plain = ins[ins.ref_price.fillna("").str.fullmatch(r"[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")]
