@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelens import schemas
@@ -74,26 +74,27 @@ def enrich_requests(
     as_of,
     request_log: DataFrame | None = None,
     compat: bool = False,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every request with the fifteen metrics as of ``as_of``; one output row per request.
 
     ``requests`` is the typed request log (or any subset of it); ``request_log``
     is what the strike rate counts and defaults to ``requests``. ``compat``
     reproduces the original windows: no window has an end and "today" counts
-    trades dated after the as-of date.
+    trades dated after the as-of date. ``carried`` names further request columns to keep.
     """
     log = requests if request_log is None else request_log
     pairs, instruments, entities = dated_metric_tables(trades, as_of, compat)
     rates = strike_rate(trades, log).select("trader_id", "strike_rate")
     out = (
-        requests.select(*REQUEST_COLUMNS)
+        requests.select(*REQUEST_COLUMNS, *carried)
         .join(pairs, list(M.PAIR_KEYS), "left")
         .join(instruments, "instrument_id", "left")
         .join(entities, "entity_id", "left")
         .join(rates, "trader_id", "left")
     )
     out = _with_defaults(out, schemas.METRIC_COLUMNS)
-    return out.select(*REQUEST_COLUMNS, *schemas.METRIC_COLUMNS)
+    return out.select(*REQUEST_COLUMNS, *carried, *schemas.METRIC_COLUMNS)
 
 
 def metrics_snapshot(trades: DataFrame, as_of) -> DataFrame:
@@ -311,12 +312,15 @@ def check_metric_choice(standard, custom) -> None:
     check_metric_names(list(custom), taken=standard)
 
 
+def in_custom_windows(custom, as_of) -> Column:
+    """Whether a trade lies in the longest window of the metrics."""
+    earliest = F.date_sub(as_date_column(as_of), max((int(m.days) for m in custom), default=0))
+    return F.col("trade_date").between(earliest, as_date_column(as_of))
+
+
 def custom_metric_tables(trades: DataFrame, as_of, custom: list[CustomMetric]) -> list[tuple[list[str], DataFrame]]:
     """One table per key that the metrics share, with its key columns; a key without trades in the window has no row."""
-    earliest = F.date_sub(as_date_column(as_of), max((int(m.days) for m in custom), default=0))
-    window_trades = trades.filter(
-        (F.col("trade_date") >= earliest) & (F.col("trade_date") <= as_date_column(as_of))
-    ).withColumnRenamed("security_id", "instrument_id")
+    window_trades = trades.filter(in_custom_windows(custom, as_of)).withColumnRenamed("security_id", "instrument_id")
     by_key = {key: [m.column(as_of) for m in custom if m.key == key] for key in CUSTOM_KEYS}
     return [(list(CUSTOM_KEYS[key]), window_trades.groupBy(*CUSTOM_KEYS[key]).agg(*columns)) for key, columns in by_key.items() if columns]
 

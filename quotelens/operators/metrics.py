@@ -4,8 +4,9 @@ Every metric is a (key, measure, window) triple declared in ``PAIR_METRICS``,
 ``INSTRUMENT_METRICS`` and ``ENTITY_METRICS``. All metrics of one key are
 computed in a single aggregation with conditional sums, over a daily rollup of
 the de-duplicated trades, so the trade history is scanned and shuffled once no
-matter how many metrics or requests there are. Hot keys (an entity with a tenth
-of all trades) are absorbed by the map-side partial aggregation.
+matter how many metrics or requests there are. Tables of a single key group the
+trades themselves. Hot keys (an entity with a tenth of all trades) are absorbed
+by the map-side partial aggregation.
 
 Inputs are de-duplicated trades with report field names (``trade_history``).
 """
@@ -103,6 +104,22 @@ def pair_day_rollup(trades: DataFrame) -> DataFrame:
     )
 
 
+def trade_measures(trades: DataFrame) -> DataFrame:
+    """Every trade with the measures of the pair-day rollup, for metrics that need one key and one date only."""
+    side, qty, px = F.col("side"), F.col("last_qty"), F.col("last_px")
+    return trades.select(
+        "entity_id",
+        F.col("security_id").alias("instrument_id"),
+        "trade_date",
+        F.lit(1).alias("trades"),
+        qty.alias("volume"),
+        F.when(side == 1, qty).alias("buy_volume"),
+        F.when(side == 2, qty).alias("sell_volume"),
+        px.isNotNull().cast("int").alias("priced_trades"),
+        px.alias("price_sum"),
+    )
+
+
 def daily_key_rollups(trades: DataFrame) -> DataFrame:
     """The pair-day rollup as published: the base for dated metrics over many dates."""
     return pair_day_rollup(trades).select(
@@ -192,7 +209,7 @@ def entity_metrics(rollup: DataFrame, as_of, compat: bool = False, restrict: boo
 
 
 def pair_trade_counts(trades: DataFrame, as_of) -> DataFrame:
-    return pair_metrics(pair_day_rollup(trades), as_of).select(
+    return pair_metrics(trade_measures(trades), as_of).select(
         *PAIR_KEYS, "pair_trades_today", "pair_trades_week", "pair_trades_year"
     )
 
@@ -200,36 +217,36 @@ def pair_trade_counts(trades: DataFrame, as_of) -> DataFrame:
 def pair_volume_ytd(trades: DataFrame, as_of, since=None) -> DataFrame:
     window = Lookback("since", since=since) if since is not None else Lookback("ytd")
     return (
-        pair_day_rollup(trades)
+        trade_measures(trades)
         .groupBy(*PAIR_KEYS)
         .agg(F.coalesce(_sum_in(window, "volume", as_of, False), F.lit(0)).cast("long").alias("pair_volume_ytd"))
     )
 
 
 def instrument_avg_price(trades: DataFrame, as_of, since=None) -> DataFrame:
-    return instrument_metrics(pair_day_rollup(trades), as_of, since=since).select(
+    return instrument_metrics(trade_measures(trades), as_of, since=since).select(
         "instrument_id", "instrument_avg_price_week"
     )
 
 
 def instrument_volume(trades: DataFrame, as_of, since=None) -> DataFrame:
-    return instrument_metrics(pair_day_rollup(trades), as_of, since=since).select(
+    return instrument_metrics(trade_measures(trades), as_of, since=since).select(
         "instrument_id", "instrument_volume_month"
     )
 
 
 def entity_volume(trades: DataFrame, as_of) -> DataFrame:
-    return entity_metrics(pair_day_rollup(trades), as_of)
+    return entity_metrics(trade_measures(trades), as_of)
 
 
 def pair_volume(trades: DataFrame, as_of) -> DataFrame:
-    return pair_metrics(pair_day_rollup(trades), as_of).select(
+    return pair_metrics(trade_measures(trades), as_of).select(
         *PAIR_KEYS, "pair_volume_week", "pair_volume_month", "pair_volume_year"
     )
 
 
 def buy_sell_ratio(trades: DataFrame, as_of) -> DataFrame:
-    return pair_metrics(pair_day_rollup(trades), as_of).select(
+    return pair_metrics(trade_measures(trades), as_of).select(
         *PAIR_KEYS,
         "buy_volume_week",
         "sell_volume_week",

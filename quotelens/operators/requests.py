@@ -110,10 +110,11 @@ def resent_requests(accepted_messages: DataFrame) -> DataFrame:
     """Request ids logged at two or more stream positions.
 
     ``accepted_messages`` holds accepted requests with their raw ``message``;
-    a record delivered twice at one position counts once.
+    a record delivered twice at one position counts once. Only digests of the
+    texts are shuffled.
     """
     one_per_position = accepted_messages.filter(F.col("request_id").isNotNull()).select(
-        "log_partition", "log_offset", "request_id", "received_at", trim_ws("message").alias("_text")
+        "log_partition", "log_offset", "request_id", "received_at", F.unhex(F.md5(trim_ws("message"))).alias("_text")
     ).distinct()
     return (
         one_per_position.groupBy("request_id")

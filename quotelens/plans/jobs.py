@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quotelens import schemas
 from quotelens.operators import enrich as E
+from quotelens.plans.results import publish_results, received_within
 from quotelens.sources import requests as RQ
 from quotelens.sources import sinks
 from quotelens.session import stage
@@ -110,45 +111,16 @@ def snapshot_metrics(spark: SparkSession, reports: DataFrame, as_of, path: str)
     return stored.select(*snapshot.columns)
 
 
-def replay_requests(
-    spark: SparkSession,
-    messages: DataFrame,
-    reports: DataFrame,
-    as_of,
-    from_time,
-    stored_path: str,
-) -> DataFrame:
-    """Re-enrich requests received at or after ``from_time`` and replace their stored rows.
-
-    Returns the replayed rows; the table at ``stored_path`` then holds them in
-    place of the earlier rows for the same stream positions.
+def publish_enriched(requests: DataFrame, trades: DataFrame, as_of, path: str, since=None, until=None) -> DataFrame:
+    """Enrich the requests received within a span and publish them in place of their earlier results.
 
-    Strike rates still count every request and fill. The stored table is keyed
-    by stream position; rows of earlier requests are kept as they are, so a
-    second replay leaves the same result.
+    Strike rates still count every request and fill. Returns the rows as stored, with ``received_at``;
+    ``results.read_results`` reads the whole table. Publishing a span again leaves the same results,
+    and no run touches the files of earlier ones.
     """
-    requests = RQ.request_log(messages)
-    replayed = E.enrich_requests(
-        requests.filter(F.col("received_at") >= F.lit(from_time).cast("timestamp")),
-        trade_history(reports),
-        as_of,
-        request_log=requests,
-    )
-    staged = f"{stored_path}__replay"
-    replayed.write.mode("overwrite").parquet(staged)
-    new_rows = spark.read.parquet(staged)
-    try:
-        old = spark.read.parquet(stored_path)
-        kept = old.join(new_rows.select("log_partition", "log_offset"), ["log_partition", "log_offset"], "left_anti")
-        merged = kept.unionByName(new_rows)
-    except Exception as err:  # first run: nothing stored yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        merged = new_rows
-    merged_path = f"{stored_path}__merged"
-    merged.write.mode("overwrite").parquet(merged_path)
-    spark.read.parquet(merged_path).write.mode("overwrite").parquet(stored_path)
-    return new_rows
+    wanted = requests.filter(received_within(since, until)) if since is not None or until is not None else requests
+    enriched = E.enrich_requests(wanted, trades, as_of, request_log=requests, carried=("received_at",))
+    return publish_results(enriched, path, since, until)
 
 
 def synthesize_archive(

@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelens.functions.windows import in_window
 from quotelens.operators import enrich as E
 from quotelens.operators import fills as FL
 from quotelens.operators import metrics as M
@@ -25,23 +26,39 @@ from quotelens.operators import requests as R
 from quotelens.session import new_work_dir, stage
 from quotelens.sources import requests as RQ
 from quotelens.sources import tables as TB
-from quotelens.sources.trades import load_trade_archive, trade_history
+from quotelens.sources.trades import load_trade_archive, trade_history, with_copy_in
 
 DEFAULT_AS_OF = dt.date(2026, 6, 30)
 
 
-def _trades(spark: SparkSession, tables_dir: str, staged: bool = False) -> DataFrame:
-    """First-delivery trades; ``staged`` stores them once for jobs that read them in several branches."""
-    trades = trade_history(TB.read_trade_reports(spark, tables_dir))
+def _trades(spark: SparkSession, tables_dir: str, staged: bool = False, inside: Column | None = None) -> DataFrame:
+    """First-delivery trades; ``staged`` stores them once for jobs that read them in several branches.
+
+    Jobs that only need trades for which ``inside`` holds name it, and drop the few others themselves.
+    """
+    reports = TB.read_trade_reports(spark, tables_dir)
+    trades = trade_history(reports if inside is None else with_copy_in(reports, inside))
     return stage(trades.drop("received_at")) if staged else trades
 
 
+def in_past_month(as_of) -> Column:
+    return in_window("trade_date", as_of, "month", inclusive=True)
+
+
 def _requests(spark: SparkSession, tables_dir: str, staged: bool = False) -> DataFrame:
     """The typed request log; ``staged`` stores it once for jobs that read it in several branches."""
     requests = RQ.request_log(TB.read_rfq_messages(spark, tables_dir))
     return stage(requests) if staged else requests
 
 
+def _stored_by_status(checked: DataFrame, job: str) -> DataFrame:
+    """Store checked rows in one pass, those with a ``reject_reason`` in a folder of their own, and read them back."""
+    path = new_work_dir(checked.sparkSession, job)
+    status = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
+    checked.withColumn("status", status).write.partitionBy("status").parquet(path)
+    return checked.sparkSession.read.parquet(path).select(*checked.columns)
+
+
 # Loading and parsing
 
 
@@ -62,14 +79,8 @@ def run_parse_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate every message; rejects are also written to a quarantine table."""
-    validated = RQ.validate_requests(TB.read_rfq_messages(spark, tables_dir))
-    out = new_work_dir(spark, "validate_requests")
-    RQ.accepted(validated).write.mode("overwrite").parquet(f"{out}/accepted")
-    RQ.rejected(validated).write.mode("overwrite").parquet(f"{out}/quarantine")
-    cols = validated.columns
-    acc = spark.read.parquet(f"{out}/accepted").withColumn("reject_reason", F.lit(None).cast("string"))
-    return acc.select(*cols).unionByName(spark.read.parquet(f"{out}/quarantine").select(*cols))
+    """Validate every message; accepted and rejected ones are stored apart."""
+    return _stored_by_status(RQ.validate_requests(TB.read_rfq_messages(spark, tables_dir)), "validate_requests")
 
 
 def run_side_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +104,8 @@ def run_filter_trades(
     inclusive: bool = False,
     since=None,
 ) -> DataFrame:
-    kept = M.filter_trades(_trades(spark, tables_dir), as_of, window, entity_id, instrument_id, inclusive, since)
+    trades = _trades(spark, tables_dir, inside=in_window("trade_date", as_of, window, inclusive, since))
+    kept = M.filter_trades(trades, as_of, window, entity_id, instrument_id, inclusive, since)
     return kept.select(
         "trade_report_id",
         "trader_id",
@@ -271,13 +283,12 @@ def run_replay_request_log(
     spark, tables_dir, as_of=DEFAULT_AS_OF, from_time=dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 ) -> DataFrame:
     """Publish all requests once, then replay those received from ``from_time`` onward."""
-    from quotelens.plans.jobs import replay_requests
+    from quotelens.plans.jobs import publish_enriched
 
-    messages = TB.read_rfq_messages(spark, tables_dir)
-    reports = TB.read_trade_reports(spark, tables_dir)
-    stored = new_work_dir(spark, "replay_request_log") + "/enriched"
-    E.enrich_requests(RQ.request_log(messages), trade_history(reports), as_of).write.parquet(stored)
-    return replay_requests(spark, messages, reports, as_of, from_time, stored)
+    requests, trades = _requests(spark, tables_dir, staged=True), _trades(spark, tables_dir, staged=True)
+    results = new_work_dir(spark, "replay_request_log")
+    publish_enriched(requests, trades, as_of, results)
+    return publish_enriched(requests, trades, as_of, results, since=from_time).drop("received_at")
 
 
 DEFAULT_CUSTOM_METRICS = (
@@ -290,7 +301,8 @@ DEFAULT_CUSTOM_METRICS = (
 
 
 def run_custom_metric(spark, tables_dir, as_of=DEFAULT_AS_OF, metrics=DEFAULT_CUSTOM_METRICS) -> DataFrame:
-    return E.custom_metric(_requests(spark, tables_dir, staged=True), _trades(spark, tables_dir, staged=True), as_of, list(metrics))
+    trades = _trades(spark, tables_dir, staged=True, inside=E.in_custom_windows(metrics, as_of))
+    return E.custom_metric(_requests(spark, tables_dir, staged=True), trades, as_of, list(metrics))
 
 
 def run_custom_metric_set(
@@ -305,17 +317,10 @@ def run_custom_metric_set(
 
 
 def run_quarantine_trade_reports(spark, tables_dir) -> DataFrame:
-    """Check every delivered report; valid and rejected reports go to separate tables."""
+    """Check every delivered report; accepted and rejected ones are stored apart."""
     from quotelens.operators.trade_quality import quarantine_trade_reports
 
-    checked = quarantine_trade_reports(TB.read_trade_reports(spark, tables_dir))
-    out = new_work_dir(spark, "quarantine_trade_reports")
-    checked.filter(F.col("reject_reason").isNull()).write.mode("overwrite").parquet(out + "/valid")
-    checked.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(out + "/quarantine")
-    cols = checked.columns
-    return spark.read.parquet(out + "/valid").select(*cols).unionByName(
-        spark.read.parquet(out + "/quarantine").select(*cols)
-    )
+    return _stored_by_status(quarantine_trade_reports(TB.read_trade_reports(spark, tables_dir)), "quarantine_trade_reports")
 
 
 def run_dedupe_trade_reports(spark, tables_dir) -> DataFrame:
@@ -406,19 +411,19 @@ def run_instrument_daily_summary(spark, tables_dir) -> DataFrame:
 def run_top_entities_per_instrument(spark, tables_dir, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     from quotelens.operators.summaries import top_entities_per_instrument
 
-    return top_entities_per_instrument(_trades(spark, tables_dir), as_of, k)
+    return top_entities_per_instrument(_trades(spark, tables_dir, inside=in_past_month(as_of)), as_of, k)
 
 
 def run_top_instruments_by_volume(spark, tables_dir, as_of=DEFAULT_AS_OF, k: int = 20) -> DataFrame:
     from quotelens.operators.summaries import top_instruments_by_volume
 
-    return top_instruments_by_volume(_trades(spark, tables_dir), as_of, k)
+    return top_instruments_by_volume(_trades(spark, tables_dir, inside=in_past_month(as_of)), as_of, k)
 
 
 def run_approx_instrument_price_quantiles(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     from quotelens.operators.approx import approx_instrument_price_quantiles
 
-    return approx_instrument_price_quantiles(_trades(spark, tables_dir), as_of)
+    return approx_instrument_price_quantiles(_trades(spark, tables_dir, inside=in_past_month(as_of)), as_of)
 
 
 def run_approx_distinct_traders_per_instrument(spark, tables_dir) -> DataFrame:
@@ -444,7 +449,8 @@ def run_backfill_daily_pair_metrics(
     from quotelens.plans.jobs import write_dated_partition
 
     path = new_work_dir(spark, "backfill_daily_pair_metrics")
-    write_dated_partition(backfill_daily_pair_metrics(_trades(spark, tables_dir, staged=True), first, last), path)
+    inside = F.col("trade_date").between(F.add_months(F.lit(first), -12), F.lit(last))
+    write_dated_partition(backfill_daily_pair_metrics(_trades(spark, tables_dir, staged=True, inside=inside), first, last), path)
     from quotelens.operators.backfill import BACKFILL_COLUMNS
 
     return spark.read.parquet(path).select(*BACKFILL_COLUMNS)

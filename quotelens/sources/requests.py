@@ -187,7 +187,7 @@ def request_log(messages: DataFrame) -> DataFrame:
 
 
 def load_request_log(messages: DataFrame) -> tuple[DataFrame, LoadReport]:
-    """The typed request log with its load report (fixed schema; row count on request)."""
+    """The typed request log with its load report (fixed schema; row count once it is read)."""
     return report_load(request_log(messages), "request_log")
 
 

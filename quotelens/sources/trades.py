@@ -9,7 +9,7 @@ than one with two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,25 @@ def first_delivery(reports: DataFrame, fields=TRADE_FIELDS) -> DataFrame:
     )
 
 
+#: Bits of the filter in ``with_copy_in``: a million words of 64, some 50 MB in each executor.
+FILTER_BITS = 1 << 26
+
+
+def with_copy_in(reports: DataFrame, inside: Column) -> DataFrame:
+    """Reports of every id that has a copy for which ``inside`` holds, and a few others.
+
+    A narrow scan marks a bit for each such id; all reports are then checked against the
+    bits as they are read, so that a job on a short window shuffles little of a long history.
+    The bits never outgrow their fixed size: more ids only let more others through. Rows
+    that must lie inside are still to be told after de-duplication.
+    """
+    place = F.pmod(F.xxhash64("trade_report_id"), F.lit(FILTER_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))
+    marked = reports.filter(inside).groupBy(F.shiftright(place, 6).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    known = (F.shiftright(place, 6) == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return reports.join(F.broadcast(marked), known, "left_semi")
+
+
 def as_trades(reports_or_first: DataFrame) -> DataFrame:
     """Rename report fields to the nine trade columns that metrics read."""
     return reports_or_first.select(
@@ -63,7 +82,7 @@ def as_trades(reports_or_first: DataFrame) -> DataFrame:
 
 def load_trade_archive(reports: DataFrame) -> tuple[DataFrame, LoadReport]:
     """All delivered reports as the nine trade columns, repeats kept, with a load report
-    (fixed schema; row count on request)."""
+    (fixed schema; row count once they are read)."""
     return report_load(as_trades(reports), "trade_archive")
 
 

@@ -29,6 +29,7 @@ from quotelens.operators.fills import running_counts
 from quotelens.operators.requests import latest_requests_per_trader
 from quotelens.sources import requests as RQ
 from quotelens.sources import sinks
+from quotelens.sources.parts import add_part, listed_parts, read_parts
 from quotelens.sources.tables import read_fixed
 from quotelens.sources.trades import first_delivery, trade_history
 from quotelens.streaming.batches import left_by_batch, read_table, start_stream, write_batch
@@ -252,7 +253,7 @@ ARCHIVE_FIELDS = ("trader_id", "entity_id", "security_id", "last_qty", "last_px"
 def stream_trade_archive_ingest(reports: DataFrame, out_dir: str, checkpoint: str, trigger="1 second", available_now=False) -> StreamingQuery:
     """Ingest reports into a de-duplicated archive: each batch writes its per-id summary
     (first copy, copies, resend seen) under its batch id; ``archive_table`` merges the
-    summaries by report id, and ``compact_archive`` stores that merge."""
+    summaries by report id, and ``compact_archive`` gathers many small ones into one."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         summary = batch.groupBy("trade_report_id").agg(
@@ -265,11 +266,23 @@ def stream_trade_archive_ingest(reports: DataFrame, out_dir: str, checkpoint: st
     return start_stream(reports.writeStream.foreachBatch(write), checkpoint, trigger, available_now)
 
 
-def archive_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    deltas = spark.read.parquet(f"{out_dir}/deltas")
-    merged = deltas.groupBy("trade_report_id").agg(
+def _gathered(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy("trade_report_id").agg(
         F.min("first").alias("first"), F.sum("copies").alias("copies"), F.max("resent").alias("resent")
     )
+
+
+def _open_summaries(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The summaries of all batches that no compaction has gathered yet."""
+    gathered = listed_parts(spark, f"{out_dir}/gathered")
+    return spark.read.parquet(f"{out_dir}/deltas").filter(F.col("batch_id") > (gathered[-1]["last_batch"] if gathered else -1))
+
+
+def archive_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The archive as one row per report id."""
+    summaries = _open_summaries(spark, out_dir).drop("batch_id")
+    gathered = read_parts(spark, f"{out_dir}/gathered", listed_parts(spark, f"{out_dir}/gathered"))
+    merged = _gathered(summaries if gathered is None else summaries.unionByName(gathered.drop("part")))
     return merged.select(
         "trade_report_id",
         *[F.col("first." + f).alias(f) for f in ARCHIVE_FIELDS],
@@ -280,9 +293,16 @@ def archive_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def compact_archive(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Store the merged archive (one row per report id) and return it."""
-    archive_table(spark, out_dir).write.mode("overwrite").parquet(f"{out_dir}/archive")
-    return spark.read.parquet(f"{out_dir}/archive")
+    """Gather the batches since the last compaction into one part, and return the archive.
+
+    Parts gathered earlier stay as they are, so the work grows with what is new.
+    """
+    summaries = _open_summaries(spark, out_dir)
+    last = summaries.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        new = summaries.filter(F.col("batch_id") <= last).drop("batch_id")
+        add_part(_gathered(new), f"{out_dir}/gathered", last_batch=last)
+    return archive_table(spark, out_dir)
 
 
 # The live service

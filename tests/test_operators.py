@@ -6,6 +6,7 @@ import json
 import math
 import random
 import re
+import threading
 from pathlib import Path
 
 import duckdb
@@ -24,10 +25,11 @@ from quotelens.operators.graph import counterparty_groups, entity_links, group_l
 from quotelens.operators.trade_quality import isin_check
 from quotelens.plans import jobs, runs
 from quotelens.plans.archive import compact_archive, merge_into_archive, read_archive
+from quotelens.plans.results import publish_results, read_results
 from quotelens.sources import requests as RQ
 from quotelens.sources import tables as TB
 from quotelens.sources.masters import read_counterparties, read_instruments
-from quotelens.sources.trades import trade_history
+from quotelens.sources.trades import trade_history, with_copy_in
 from tests.builders import I1, T1, messages_df, request_message
 from tests.frames import assert_same_rows
 
@@ -333,24 +335,31 @@ def test_stored_history_holds_first_deliveries_by_day(spark, small, scratch):
     assert {p.name.partition("=")[0] for p in Path(f"{scratch}/history").iterdir() if p.is_dir()} == {"trade_date"}
 
 
-def test_replay_twice_leaves_same_result(spark, small, scratch):
-    messages, reports = TB.read_rfq_messages(spark, small), TB.read_trade_reports(spark, small)
-    stored = f"{scratch}/enriched"
-    full = E.enrich_requests(RQ.request_log(messages), trade_history(reports), AS_OF)
-    full.write.parquet(stored)
-    before = spark.read.parquet(stored).toPandas()
-    t0 = dt.datetime(2026, 1, 1)
-    first = jobs.replay_requests(spark, messages, reports, dt.date(2026, 5, 1), t0, stored).toPandas()
-    after1 = spark.read.parquet(stored).toPandas()
-    jobs.replay_requests(spark, messages, reports, dt.date(2026, 5, 1), t0, stored)
-    after2 = spark.read.parquet(stored).toPandas()
-    assert_same_rows(after1, after2)
-    assert len(after1) == len(before)
-    key = ["log_partition", "log_offset"]
-    untouched = before.merge(first[key], on=key, how="left", indicator=True)
-    untouched = untouched[untouched._merge == "left_only"].drop(columns="_merge")
-    kept = after1.merge(untouched[key], on=key)
-    assert_same_rows(kept[list(before.columns)], untouched[list(before.columns)])
+def test_replays_replace_their_span_and_leave_earlier_files(spark, small, scratch):
+    requests, trades = RQ.request_log(TB.read_rfq_messages(spark, small)), trade_history(TB.read_trade_reports(spark, small))
+    files = lambda: {p: p.stat().st_mtime_ns for p in Path(scratch).rglob("*.parquet")}
+    jobs.publish_enriched(requests, trades, AS_OF, scratch)
+    before, old_files = read_results(spark, scratch).toPandas(), files()
+    since, until, as_of = dt.datetime(2026, 1, 1), dt.datetime(2026, 3, 1), dt.date(2026, 2, 1)
+    replayed = jobs.publish_enriched(requests, trades, as_of, scratch, since, until).toPandas()
+    after = read_results(spark, scratch).toPandas()
+    assert old_files.items() <= files().items()
+
+    dated = E.enrich_requests(requests, trades, as_of, carried=("received_at",)).toPandas()
+    inside = lambda rows: (rows.received_at >= since) & (rows.received_at < until)
+    assert 0 < len(replayed) < len(before)
+    assert_same_rows(replayed, dated[inside(dated)])
+    assert_same_rows(after, pd.concat([before[~inside(before)], dated[inside(dated)]]))
+    jobs.publish_enriched(requests, trades, as_of, scratch, since, until)
+    assert_same_rows(read_results(spark, scratch).toPandas(), after)
+
+
+def test_results_of_a_run_that_stopped_halfway_do_not_count(spark, scratch):
+    rows = spark.createDataFrame([(1, dt.datetime(2026, 1, 1)), (2, None)], "log_offset long, received_at timestamp")
+    publish_results(rows, scratch)
+    rows.write.parquet(f"{scratch}/rows/part=unlisted")
+    publish_results(rows.filter("log_offset = 1"), scratch, since=dt.datetime(2025, 12, 31))
+    assert sorted(r.log_offset for r in read_results(spark, scratch).collect()) == [1, 2]
 
 
 def test_published_json_round_trip(spark, small, scratch):
@@ -473,12 +482,33 @@ def test_load_reports_count_and_schema(spark, small):
     from quotelens.sources.trades import load_trade_archive
 
     df, report = load_trade_archive(TB.read_trade_reports(spark, small))
-    n = df.count()
+    n = len(df.collect())
     assert report.row_count == n == duckdb.sql(f"select count(*) from '{small}/trade_reports.parquet'").fetchall()[0][0]
     df2, report2 = RQ.load_request_log(TB.read_rfq_messages(spark, small))
     assert df2.count() == report2.row_count
 
 
+def test_load_logs_its_row_count_after_one_pass(spark, small, caplog):
+    df = runs.run_load_request_log(spark, small)
+    assert not caplog.records
+    rows = len(df.collect())
+    for thread in threading.enumerate():
+        if thread.name == "load-request_log":
+            thread.join(30)
+    assert f"request_log: {rows} rows" in caplog.text
+
+
+def test_only_ids_with_a_copy_inside_reach_deduplication(spark, tables):
+    reports, inside = tables["reports"], F.col("trade_date").between("2026-06-01", "2026-06-07")
+    wanted = reports.filter(inside).select("trade_report_id").distinct()
+    passed = with_copy_in(reports, inside)
+    expected = reports.join(wanted, "trade_report_id", "left_semi")
+    assert 0 < expected.count() <= passed.count() <= expected.count() + 0.01 * reports.count()
+    assert expected.exceptAll(passed).isEmpty()
+    plan = passed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_text_request_log_numbers_lines_across_splits(spark, scratch):
     folder = Path(scratch) / "log"
     folder.mkdir()

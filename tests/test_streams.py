@@ -129,9 +129,17 @@ def test_trade_archive_ingest_and_rollups(spark, small, scratch):
         return J.stream_trade_archive_ingest(stream, f"{scratch}/archive", f"{scratch}/ck1", available_now=True)
 
     Path(f"{scratch}/a").mkdir()
-    run_in_two_legs(spark, files, start_ingest, f"{scratch}/a")
-    archive = J.compact_archive(spark, f"{scratch}/archive").toPandas()
-    assert_same_rows(archive, dedupe_trade_reports(reports).toPandas())
+    run_in_two_legs(spark, files[:3], start_ingest, f"{scratch}/a")
+    J.compact_archive(spark, f"{scratch}/archive")
+    gathered = {p: p.stat().st_mtime_ns for p in Path(f"{scratch}/archive/gathered").rglob("*.parquet")}
+    for file in files[3:]:
+        shutil.copy2(file, f"{scratch}/a/live")
+    start_ingest(f"{scratch}/a/live").awaitTermination()
+    expected = dedupe_trade_reports(reports).toPandas()
+    assert_same_rows(J.archive_table(spark, f"{scratch}/archive").toPandas(), expected)
+    for _ in range(2):  # the second compaction finds nothing new
+        assert_same_rows(J.compact_archive(spark, f"{scratch}/archive").toPandas(), expected)
+    assert gathered.items() <= {p: p.stat().st_mtime_ns for p in Path(f"{scratch}/archive/gathered").rglob("*.parquet")}.items()
 
     def start_rollups(path):
         stream = read_trade_report_stream(spark, path, max_files_per_trigger=1)
