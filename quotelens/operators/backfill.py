@@ -1,12 +1,12 @@
 """Daily history of the pair metrics over a date range.
 
 For every day D of the range and every pair with a trade in the year up to D,
-the pair metrics as of D. The (day, pair) grid is generated from the pairs'
-trade days: each trade day d covers the days from d up to the pair's next trade
-day, for as long as d stays inside the year window, so every output row is
-generated exactly once and the work grows with the output, not with
-days x pairs. The metrics then come from the same running-sum lookups as the
-point-in-time enrichment.
+the pair metrics as of D. A pair's metrics change only on days on which it
+trades or on which a trade leaves one of the windows. Each trade day therefore
+adds its sums to all windows once and takes them out of each window once; a
+running sum over these changes gives the metrics of whole spans of days, which
+are written out as days at the very end. Sorting and summing grow with the
+trade days, not with the days of the range.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from quotelens.functions.windows import as_date_column
 from quotelens.operators import metrics as M
-from quotelens.operators.enrich import pair_metrics_by_date
+from quotelens.operators.asof import first_day_without
+from quotelens.operators.enrich import PAIR_WINDOW_SPECS, ratio_of_sums
 
 BACKFILL_COLUMNS = (
     "as_of",
@@ -32,30 +33,41 @@ BACKFILL_COLUMNS = (
 )
 
 
-def active_pair_days(rollup: DataFrame, first, last) -> DataFrame:
-    """(entity_id, instrument_id, as_of) for each day in [first, last] on which the pair
-    has a trade in the twelve calendar months up to and including that day."""
+#: The sums that the columns need, as (name, rollup measure, window).
+SUMS = [spec for spec in PAIR_WINDOW_SPECS if spec[0] in BACKFILL_COLUMNS or not spec[0].startswith("pair_")]
+
+
+def metric_spans(rollup: DataFrame, first, last) -> DataFrame:
+    """Each pair's window sums over spans of days (``_from`` to ``_to``) within [first, last].
+
+    Only spans with a trade in the twelve calendar months up to each of their days are kept.
+    """
     lo, hi = as_date_column(first), as_date_column(last)
-    days = rollup.select(*M.PAIR_KEYS, "trade_date").distinct()
-    nxt = F.lead("trade_date").over(Window.partitionBy(*M.PAIR_KEYS).orderBy("trade_date"))
-    spans = days.withColumn("_next", nxt).select(
+    windows = list(dict.fromkeys(window for _, _, window in SUMS))
+    day = F.col("trade_date")
+    # change 0 is the trade day itself; change i takes the day out of the i-th window
+    days = F.array(day, *[first_day_without(window, day) for window in windows])
+    changes = rollup.filter(day <= hi).select("*", F.posexplode(days).alias("_change", "_day"))
+    so_far = Window.partitionBy(*M.PAIR_KEYS).orderBy("_day")
+    running = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def added(measure, window):
+        leaves = F.col("_change") == windows.index(window) + 1
+        return F.when(F.col("_change") == 0, F.col(measure)).when(leaves, -F.col(measure))
+
+    # of several changes on one day the last one has them all; the spans of the others are empty
+    spans = changes.select(
         *M.PAIR_KEYS,
-        "trade_date",
-        F.greatest(F.col("trade_date"), lo).alias("_from"),
-        F.least(
-            F.coalesce(F.date_sub(F.col("_next"), 1), hi),
-            F.date_add(F.add_months(F.col("trade_date"), 12), 1),
-            hi,
-        ).alias("_to"),
-    ).filter(F.col("_from") <= F.col("_to"))
-    grid = spans.select(
-        *M.PAIR_KEYS, "trade_date", F.explode(F.sequence("_from", "_to")).alias("as_of")
+        F.greatest("_day", lo).alias("_from"),
+        F.least(F.date_sub(F.lead("_day").over(so_far), 1), hi).alias("_to"),
+        *[F.coalesce(F.sum(added(measure, window)).over(running), F.lit(0)).alias(name) for name, measure, window in SUMS],
     )
-    return grid.filter(F.add_months(F.col("as_of"), -12) < F.col("trade_date")).select(*M.PAIR_KEYS, "as_of")
+    return spans.filter((F.col("_from") <= F.col("_to")) & (F.col("pair_trades_year") > 0))
 
 
 def backfill_daily_pair_metrics(trades: DataFrame, first, last) -> DataFrame:
     """Pair metrics as of every day in [first, last], for pairs active that day."""
-    rollup = M.pair_day_rollup(trades)
-    grid = active_pair_days(rollup, first, last)
-    return pair_metrics_by_date(rollup, grid, BACKFILL_COLUMNS[3:]).select(*BACKFILL_COLUMNS)
+    spans = metric_spans(M.pair_day_rollup(trades), first, last)
+    ratios = {f"buy_sell_ratio_{label}": ratio_of_sums(label) for label in M.RATIO_WINDOWS}
+    known = spans.withColumns(ratios).select("_from", "_to", *BACKFILL_COLUMNS[1:])
+    return known.withColumn("as_of", F.explode(F.sequence("_from", "_to"))).select(*BACKFILL_COLUMNS)

@@ -30,7 +30,7 @@ from quotelens.sources import requests as RQ
 from quotelens.sources import tables as TB
 from quotelens.sources.masters import read_counterparties, read_instruments
 from quotelens.sources.trades import trade_history, with_copy_in
-from tests.builders import I1, T1, messages_df, request_message
+from tests.builders import I1, T1, messages_df, report, reports_df, request_message
 from tests.frames import assert_same_rows
 
 AS_OF = dt.date(2026, 6, 30)
@@ -277,6 +277,23 @@ def test_backfill_equals_snapshots(spark, tables):
         assert_same_rows(got[cols], snap[cols])
 
 
+def test_backfill_over_month_ends_and_a_leap_day(spark):
+    days = ["2023-01-29", "2023-01-31", "2023-02-28", "2023-12-31", "2024-01-30", "2024-01-31", "2024-02-29", "2024-02-29"]
+    trades = trade_history(reports_df(spark, [report(T1, n, I1, 10 ** (n % 5), 1.0, day, 1 + n % 2) for n, day in enumerate(days)]))
+    for first, last in ((dt.date(2023, 2, 26), dt.date(2023, 3, 3)), (dt.date(2024, 2, 27), dt.date(2024, 3, 2)), (dt.date(2025, 2, 26), dt.date(2025, 3, 2))):
+        got = backfill_daily_pair_metrics(trades, first, last).toPandas()
+        for day in pd.date_range(first, last):
+            want = E.metrics_snapshot(trades, day.date()).filter(F.col("pair_trades_year") >= 1).toPandas()
+            assert_same_rows(got[pd.to_datetime(got.as_of) == day], want[list(got.columns)])
+
+
+def test_backfill_sums_before_it_makes_days(spark, tables):
+    """Rows per day come last, so that nothing is sorted or summed once for every day of the range."""
+    daily = backfill_daily_pair_metrics(trade_history(tables["reports"]), dt.date(2026, 6, 1), AS_OF)
+    plan = daily._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("explode(sequence") < plan.index("Window")
+
+
 def test_snapshot_metrics_equal_their_own_queries(spark, tables):
     trades = trade_history(tables["reports"])
     snap = E.metrics_snapshot(trades, AS_OF)
