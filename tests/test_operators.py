@@ -4,6 +4,7 @@ trips, laws between queries, and held-out accuracy."""
 import datetime as dt
 import json
 import math
+import os
 import random
 import re
 import threading
@@ -379,6 +380,33 @@ def test_results_of_a_run_that_stopped_halfway_do_not_count(spark, scratch):
     assert sorted(r.log_offset for r in read_results(spark, scratch).collect()) == [1, 2]
 
 
+def test_published_lines_are_compressed(spark, small, scratch):
+    """Every line repeats the record's keys, so plain text would take several times the room of the table."""
+    from quotelens.sources.sinks import published_json, write_text_lines
+
+    lines = published_json(runs.run_enrich_requests_plain(spark, small)).persist()
+    write_text_lines(lines, f"{scratch}/lines")
+    files = [name for name in os.listdir(f"{scratch}/lines") if name.startswith("part-")]
+    assert files and all(name.endswith(".gz") for name in files)
+    assert sorted(r[0] for r in spark.read.text(f"{scratch}/lines").collect()) == sorted(r.json for r in lines.collect())
+
+
+def test_point_in_time_shuffles_one_row_per_date(spark, tables):
+    """The dates at which windows start are worked out after the shuffle, not sent through it."""
+    rollup = M.pair_day_rollup(trade_history(tables["reports"]))
+    dates = rollup.select(*M.PAIR_KEYS, F.col("trade_date").alias("as_of"))
+    plan = E.pair_metrics_by_date(rollup, dates)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("explode(") == 1
+    assert plan.index("explode(") < plan.index("RepartitionByExpression")
+
+
+def test_point_in_time_keeps_carried_columns(spark, tables):
+    requests = RQ.request_log(tables["messages"]).limit(200).persist()
+    carried = ("received_at", "qty", "price", "side")
+    got = E.enrich_point_in_time(requests, trade_history(tables["reports"]), carried).select("log_partition", "log_offset", *carried)
+    assert_same_rows(got.toPandas(), requests.select(*got.columns).toPandas())
+
+
 def test_published_json_round_trip(spark, small, scratch):
     enriched = runs.run_enrich_requests_plain(spark, small)
     from quotelens.sources.sinks import published_json
