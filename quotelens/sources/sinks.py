@@ -32,8 +32,11 @@ def published_json(enriched: DataFrame, custom=()) -> DataFrame:
 
 
 def write_text_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the ``json`` column as text lines (one object per line)."""
-    lines.select("json").write.mode(mode).text(path)
+    """Write the ``json`` column as text lines (one object per line), compressed with gzip.
+
+    The records repeat their keys on every line and take several times the room of the table otherwise.
+    """
+    lines.select("json").write.mode(mode).text(path, compression="gzip")
 
 
 def publish_to(enriched: DataFrame, format: str, path: str, mode: str = "append", **options) -> None:
