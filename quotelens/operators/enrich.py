@@ -88,10 +88,10 @@ def enrich_requests(
     rates = strike_rate(trades, log).select("trader_id", "strike_rate")
     out = (
         requests.select(*REQUEST_COLUMNS, *carried)
-        .join(pairs, list(M.PAIR_KEYS), "left")
+        .join(rates, "trader_id", "left")
         .join(instruments, "instrument_id", "left")
         .join(entities, "entity_id", "left")
-        .join(rates, "trader_id", "left")
+        .join(pairs, list(M.PAIR_KEYS), "left")  # last, as every join shuffles what came before it
     )
     out = _with_defaults(out, schemas.METRIC_COLUMNS)
     return out.select(*REQUEST_COLUMNS, *carried, *schemas.METRIC_COLUMNS)
