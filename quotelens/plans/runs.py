@@ -644,7 +644,7 @@ def run_serve_request_stream(spark, tables_dir, as_of=DEFAULT_AS_OF) -> DataFram
     from quotelens.streaming.jobs import serve_request_stream, served_table
 
     out, ck = _stream_dirs(spark, "serve_request_stream")
-    serve_request_stream(spark, _messages_stream(spark, tables_dir), _trades(spark, tables_dir), out, ck, as_of, available_now=True).awaitTermination()
+    serve_request_stream(spark, _messages_stream(spark, tables_dir), _trades(spark, tables_dir, staged=True), out, ck, as_of, available_now=True).awaitTermination()
     return served_table(spark, out)
 
 
@@ -671,7 +671,7 @@ def run_enrich_stream_live_clock(spark, tables_dir) -> DataFrame:
     from quotelens.streaming.jobs import serve_request_stream, served_table
 
     out, ck = _stream_dirs(spark, "enrich_stream_live_clock")
-    serve_request_stream(spark, _messages_stream(spark, tables_dir), _trades(spark, tables_dir), out, ck, None, available_now=True).awaitTermination()
+    serve_request_stream(spark, _messages_stream(spark, tables_dir), _trades(spark, tables_dir, staged=True), out, ck, None, available_now=True).awaitTermination()
     return served_table(spark, out)
 
 
