@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, *extra_partitions: str, format: str = "parquet") -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, *extra_partitions: str, format: str = "parquet", **options) -> None:
     """Write one micro-batch's rows under ``batch_id``, replacing only that batch."""
     (
         df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
         .write.format(format)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .options(**options)
         .partitionBy("batch_id", *extra_partitions)
         .save(path)
     )

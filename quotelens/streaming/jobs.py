@@ -27,6 +27,7 @@ from quotelens.operators import metrics as M
 from quotelens.operators.enrich import REQUEST_COLUMNS, check_metric_choice, custom_metric_tables, standard_metric_tables
 from quotelens.operators.fills import running_counts
 from quotelens.operators.requests import latest_requests_per_trader
+from quotelens.session import stage
 from quotelens.sources import requests as RQ
 from quotelens.sources import sinks
 from quotelens.sources.parts import add_part, listed_parts, read_parts
@@ -377,7 +378,7 @@ def serve_batch(
     if publish:
         publish(out, batch_id)
     else:
-        write_batch(sinks.published_json(out, custom).select("json"), f"{out_dir}/published", batch_id, format="text")
+        write_batch(sinks.published_json(out, custom).select("json"), f"{out_dir}/published", batch_id, format="text", compression="gzip")
     for frame in (out, accepted, checked, batch):
         frame.unpersist()
 
@@ -406,7 +407,7 @@ def serve_request_stream(
     as the original service did.
     """
     if isinstance(trades, str):
-        trades = trade_history(read_fixed(spark, trades, schemas.TRADE_REPORTS))
+        trades = stage(trade_history(read_fixed(spark, trades, schemas.TRADE_REPORTS)).drop("received_at"))
     tables = MetricTables(spark, trades, out_dir, standard, custom)
     if as_of is not None:
         tables.for_date(as_of)

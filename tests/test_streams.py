@@ -86,6 +86,7 @@ def test_live_service_equals_batch_after_restart(spark, small, scratch):
     assert quarantined == RQ.rejected(RQ.validate_requests(messages)).count()
     assert spark.read.parquet(f"{out}/request_log").count() == messages.count()
     assert spark.read.text(f"{out}/published").count() == len(served)
+    assert all(name.endswith(".gz") for name in spark.read.text(f"{out}/published").inputFiles())
 
 
 def test_running_strike_rate_stream_any_split(spark, small, scratch):
