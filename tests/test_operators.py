@@ -523,6 +523,20 @@ def test_fill_probability_quality(spark, sf001):
     assert model_ll <= base_ll + 0.01
 
 
+def test_requests_are_scored_in_a_session_that_counted_rows(spark):
+    from quotelens.operators.model import strike_probability_model
+
+    # made-up requests, a second apart: every sell and half of the buys get filled, the last ten are scored
+    texts = [request_message(100 + i, T1, I1, 10, 1.0, 1 + i % 2) for i in range(40)]
+    requests, loaded = RQ.load_request_log(messages_df(spark, texts))
+    trades = trade_history(reports_df(spark, [report(T1, 100 + i, I1, 10, 1.0, "2019-07-17", 1 + i % 2) for i in range(40) if i % 4]))
+    assert len(requests.collect()) == loaded.row_count == 40
+    scored = strike_probability_model(requests, trades, dt.datetime(2019, 7, 17, 9, 0, 30)).collect()
+    assert sorted(row.log_offset for row in scored) == list(range(30, 40))
+    buys, sells = ([row.probability for row in scored if row.log_offset % 2 == odd] for odd in (0, 1))
+    assert 0 < max(buys) < min(sells) < 1
+
+
 def test_load_reports_count_and_schema(spark, small):
     from quotelens.sources.trades import load_trade_archive
 
