serve_request_stream: match a batch's requests with fills once

Symptom: The live service joined each batch's requests with the stored fill counts again for every figure it drew from them.
Evidence: Over 1,015,057 messages and 1,301,133 trade reports, 1,133,818 stored fill counts were read twice in one batch, and the join ran for the trader totals and twice more for the running counts.
Fix: The batch's requests and fills are joined once and kept until the batch is written. Totals and running counts read the kept rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1621 -> 1645 s, shuffle 7.31 -> 6.44 GB, spill 0.00 -> 0.00 GB, read 17.42 -> 15.18 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 213 -> 213 MB; at 6 GB of input CPU 8901 -> 6822 s, shuffle 44.41 -> 38.89 GB, spill 0.64 -> 0.64 GB, read 100.36 -> 86.16 GB, longest task 62 -> 43 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1495 -> 2091 s, shuffle 7.17 -> 6.31 GB, spill 0.00 -> 0.00 GB, read 17.29 -> 15.13 GB, longest task 24 -> 38 s, peak JVM execution memory of a task 218 -> 213 MB.

@@ -120,10 +120,12 @@ def fill_events(requests: DataFrame, fills: DataFrame) -> DataFrame:
     return asked.unionByName(filled)
 
 
-def rates_on_arrival(spark: SparkSession, accepted: DataFrame, fills: DataFrame, batch_id: int, path: str) -> DataFrame:
+def rates_on_arrival(spark: SparkSession, events: DataFrame, batch_id: int, path: str) -> DataFrame:
     """Each request's running counts and strike rate: its trader's totals of earlier batches plus
-    those in this one. The new totals are stored under ``path``."""
-    events = fill_events(accepted, fills)
+    those in this one. The new totals are stored under ``path``.
+
+    ``events`` is ``fill_events`` of the batch. It is read several times, so it should be persisted.
+    """
     totals = events.groupBy("trader_id").agg(F.sum("req").alias("requests"), F.sum("mat").alias("matches"))
     running = running_counts(events)
     before = left_by_batch(spark, path, batch_id)
@@ -154,7 +156,9 @@ def stream_running_strike_rate(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         accepted = accepted_once(batch, batch_id, f"{out_dir}/positions").persist()
-        write_batch(rates_on_arrival(spark, accepted, fills, batch_id, f"{out_dir}/trader_totals"), f"{out_dir}/rates", batch_id)
+        events = fill_events(accepted, fills).persist()
+        write_batch(rates_on_arrival(spark, events, batch_id, f"{out_dir}/trader_totals"), f"{out_dir}/rates", batch_id)
+        events.unpersist()
         accepted.unpersist()
 
     return start_stream(messages.writeStream.foreachBatch(write), checkpoint, trigger, available_now)
@@ -363,12 +367,15 @@ def serve_batch(
     write_batch(checked.filter(F.col("reject_reason").isNotNull()), f"{out_dir}/quarantine", batch_id)
     unique = RQ.accepted(checked).drop("message").distinct()
     accepted = unseen(batch, unique, batch_id, f"{out_dir}/served_positions").persist()
+    persisted = [batch, checked, accepted]
 
     enriched = accepted.select(*REQUEST_COLUMNS)
     for keys, table in tables.for_date(as_of or dt.datetime.now(dt.timezone.utc).date()):
         enriched = enriched.join(table, keys, "left")
     if tables.fills is not None:
-        rates = rates_on_arrival(spark, accepted, tables.fills, batch_id, f"{out_dir}/trader_totals")
+        events = fill_events(accepted, tables.fills).persist()
+        persisted.append(events)
+        rates = rates_on_arrival(spark, events, batch_id, f"{out_dir}/trader_totals")
         rates = rates.select("log_partition", "log_offset", F.col("running_strike_rate").alias("strike_rate"))
         enriched = enriched.join(rates, ["log_partition", "log_offset"], "left")
     enriched = enriched.withColumns({name: F.coalesce(F.col(name), empty) for name, empty in tables.defaults().items()})
@@ -379,7 +386,7 @@ def serve_batch(
         publish(out, batch_id)
     else:
         write_batch(sinks.published_json(out, custom).select("json"), f"{out_dir}/published", batch_id, format="text", compression="gzip")
-    for frame in (out, accepted, checked, batch):
+    for frame in (out, *reversed(persisted)):
         frame.unpersist()
 
 

@@ -1,6 +1,7 @@
 """Streams equal their batch counterparts for any in-order split into micro-batches,
 and a restart from the checkpoint neither loses nor repeats rows."""
 
+import datetime as dt
 import os
 import shutil
 from pathlib import Path
@@ -264,3 +265,24 @@ def test_positions_are_kept_as_ranges_and_no_late_copy_passes(spark, scratch, mo
         seen |= set(offsets)
     left = spark.read.parquet(f"{scratch}/ranges/batch_id=3").filter("log_partition = 1").orderBy("first")
     assert [tuple(r)[1:] for r in left.collect()] == [(0, 7), (8, 9), (20, 21)]
+
+
+def test_fills_are_joined_once_per_batch(spark, scratch):
+    """Requests and fills made up for the test; the accumulator counts how often rows of fills are read."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([(1, 10, 2), (1, 11, 1), (2, 10, 1), (9, 12, 5)], 2).map(counted)
+    fills = spark.createDataFrame(rows, "order_id long, trader_id long, fills long")
+    asked = "log_partition int, log_offset long, received_at timestamp, request_id string, trader_id long"
+    at = [dt.datetime(2026, 1, 5, 10) + dt.timedelta(minutes=50 * i) for i in range(4)]
+    batch = spark.createDataFrame([(0, 0, at[0], "1", 10), (0, 1, at[1], "2", 10), (0, 2, at[2], None, 11), (0, 3, at[3], "no number", 10)], asked)
+    events = J.fill_events(batch, fills).persist()
+    rates = J.rates_on_arrival(spark, events, 0, f"{scratch}/totals").collect()
+    assert read.value == 4
+    assert sorted(tuple(r)[1:] for r in rates) == [(0, 10, 2, 1, 200.0), (1, 10, 3, 2, 150.0), (2, 11, 1, 1, 100.0), (3, 10, 3, 3, 100.0)]
+    totals = spark.read.parquet(f"{scratch}/totals").collect()
+    assert sorted((r["trader_id"], r["requests"], r["matches"]) for r in totals) == [(10, 3, 3), (11, 1, 1)]
