stream_running_strike_rate: read and parse each batch of messages once

Symptom: Every batch of the stream was read twice: for the positions it covers, and for its requests.
Evidence: Over 1,015,057 messages and 1,301,133 trade reports, the messages were scanned in two stages, 2,030,114 rows in all, both times with their full text.
Fix: A batch is validated once and kept without the texts until it is written. Positions and requests come from the kept rows. stream_latest_requests shares this step and does the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 998 -> 836 s, shuffle 4.28 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 7.58 -> 6.26 GB, longest task 38 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4299 -> 3245 s, shuffle 25.88 -> 22.97 GB, spill 0.00 -> 0.64 GB, read 46.19 -> 38.15 GB, longest task 55 -> 32 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 987 -> 808 s, shuffle 4.20 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 6.21 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -83,9 +83,12 @@ def stream_dedupe_redelivered_requests(
     return start_stream(messages.writeStream.foreachBatch(write), checkpoint, trigger, available_now)
 
 
-def accepted_once(batch: DataFrame, batch_id: int, positions_path: str) -> DataFrame:
-    """A batch's typed, accepted requests, without those of positions that earlier batches read."""
-    return unseen(batch, RQ.accepted(RQ.validate_requests(batch)).drop("message").distinct(), batch_id, positions_path)
+def accepted_once(checked: DataFrame, batch_id: int, positions_path: str) -> DataFrame:
+    """A batch's typed, accepted requests, without those of positions that earlier batches read.
+
+    ``checked`` holds the whole batch as validated. It is read twice, so it should be persisted.
+    """
+    return unseen(checked, RQ.accepted(checked).drop("message").distinct(), batch_id, positions_path)
 
 
 # Running strike rate
@@ -155,11 +158,12 @@ def stream_running_strike_rate(
     fills = stored_fills(spark, trades, f"{out_dir}/fills_by_order")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        accepted = accepted_once(batch, batch_id, f"{out_dir}/positions").persist()
+        checked = RQ.validate_requests(batch).drop("message").persist()
+        accepted = accepted_once(checked, batch_id, f"{out_dir}/positions").persist()
         events = fill_events(accepted, fills).persist()
         write_batch(rates_on_arrival(spark, events, batch_id, f"{out_dir}/trader_totals"), f"{out_dir}/rates", batch_id)
-        events.unpersist()
-        accepted.unpersist()
+        for frame in (events, accepted, checked):
+            frame.unpersist()
 
     return start_stream(messages.writeStream.foreachBatch(write), checkpoint, trigger, available_now)
 
@@ -180,12 +184,14 @@ def stream_latest_requests(
     spark = messages.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = accepted_once(batch, batch_id, f"{out_dir}/positions")
+        checked = RQ.validate_requests(batch).drop("message").persist()
+        new = accepted_once(checked, batch_id, f"{out_dir}/positions")
         latest = latest_requests_per_trader(new, n)
         before = left_by_batch(spark, f"{out_dir}/latest", batch_id)
         if before is not None:
             latest = latest_requests_per_trader(latest.unionByName(before).drop("rank"), n)
         write_batch(latest, f"{out_dir}/latest", batch_id)
+        checked.unpersist()
 
     return start_stream(messages.writeStream.foreachBatch(write), checkpoint, trigger, available_now)
 

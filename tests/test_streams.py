@@ -286,3 +286,12 @@ def test_fills_are_joined_once_per_batch(spark, scratch):
     assert sorted(tuple(r)[1:] for r in rates) == [(0, 10, 2, 1, 200.0), (1, 10, 3, 2, 150.0), (2, 11, 1, 1, 100.0), (3, 10, 3, 3, 100.0)]
     totals = spark.read.parquet(f"{scratch}/totals").collect()
     assert sorted((r["trader_id"], r["requests"], r["matches"]) for r in totals) == [(10, 3, 3), (11, 1, 1)]
+
+
+def test_strike_rate_stream_reads_each_message_once(spark, small, scratch):
+    messages = TB.read_rfq_messages(spark, small)
+    messages.coalesce(1).write.parquet(f"{scratch}/live")
+    trades = trade_history(TB.read_trade_reports(spark, small))
+    query = J.stream_running_strike_rate(read_message_stream(spark, f"{scratch}/live"), trades, f"{scratch}/out", f"{scratch}/ck", available_now=True)
+    query.awaitTermination()
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == messages.count()
