@@ -39,6 +39,14 @@ ENTITY_METRICS = {
     "entity_volume_month": Lookback("month", inclusive=True),
     "entity_volume_year": Lookback("year", inclusive=True),
 }
+#: The window of every dated metric.
+METRIC_WINDOWS = {
+    **{name: window for name, (_, window) in PAIR_METRICS.items()},
+    **{f"buy_sell_ratio_{label}": window for label, window in RATIO_WINDOWS.items()},
+    "instrument_avg_price_week": INSTRUMENT_AVG_PRICE,
+    "instrument_volume_month": INSTRUMENT_VOLUME,
+    **ENTITY_METRICS,
+}
 
 
 def ratio_text(buy: Column, sell: Column) -> Column:
@@ -148,6 +156,11 @@ def _restrict(rollup: DataFrame, windows, as_of, compat: bool) -> DataFrame:
     return rollup.filter(cond)
 
 
+def within_reach(trades: DataFrame, metrics, as_of) -> DataFrame:
+    """Trades that the windows of the named dated metrics can hold as of a date or any later one."""
+    return _restrict(trades, [METRIC_WINDOWS[name] for name in metrics], as_of, compat=True)
+
+
 def pair_metrics(rollup: DataFrame, as_of, compat: bool = False, restrict: bool = False) -> DataFrame:
     """All pair metrics (counts, volumes, ratios with their volumes) as of one date."""
     if restrict:

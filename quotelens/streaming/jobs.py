@@ -333,16 +333,24 @@ class MetricTables:
         check_metric_choice(standard, custom)
         self.spark, self.trades, self.out_dir = spark, trades, out_dir
         self.standard, self.custom = list(standard), list(custom)
-        self._date = None
+        self.dated = [name for name in self.standard if name != "strike_rate"]
+        self._date = self._rolled_up_from = None
         self._tables: list[tuple[list[str], DataFrame]] = []
         self.fills = stored_fills(spark, trades, f"{out_dir}/fills_by_order") if "strike_rate" in standard else None
-        M.pair_day_rollup(trades).write.mode("overwrite").parquet(f"{out_dir}/pair_day_rollup")
-        self.rollup = spark.read.parquet(f"{out_dir}/pair_day_rollup")
+
+    def rollup(self, as_of: dt.date) -> DataFrame:
+        """The pair-day rollup, stored with the days that the chosen metrics can need on a date and later."""
+        path = f"{self.out_dir}/pair_day_rollup"
+        if self._rolled_up_from is None or as_of < self._rolled_up_from:
+            M.pair_day_rollup(M.within_reach(self.trades, self.dated, as_of)).write.mode("overwrite").parquet(path)
+            self._rolled_up_from = as_of
+        return self.spark.read.parquet(path)
 
     def for_date(self, as_of: dt.date) -> list[tuple[list[str], DataFrame]]:
         """Key columns and stored table of each kind of metric."""
         if as_of != self._date:
-            tables = standard_metric_tables(self.trades, as_of, self.standard, self.rollup) + custom_metric_tables(self.trades, as_of, self.custom)
+            rollup = self.rollup(as_of) if self.dated else None
+            tables = standard_metric_tables(self.trades, as_of, self.standard, rollup) + custom_metric_tables(self.trades, as_of, self.custom)
             self._tables = []
             for number, (keys, table) in enumerate(tables):
                 path = f"{self.out_dir}/metrics/as_of={as_of.isoformat()}/{number}_{'_'.join(keys)}"
@@ -353,7 +361,7 @@ class MetricTables:
 
     def defaults(self) -> dict:
         """What a metric is without trades in its window."""
-        standard = {c: F.lit(schemas.METRIC_EMPTY_VALUES[c]).cast(schemas.METRIC_TYPES[c]) for c in self.standard if c != "strike_rate"}
+        standard = {c: F.lit(schemas.METRIC_EMPTY_VALUES[c]).cast(schemas.METRIC_TYPES[c]) for c in self.dated}
         return standard | {m.name: F.lit(m.default).cast("double") for m in self.custom}
 
 

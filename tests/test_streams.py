@@ -295,3 +295,24 @@ def test_strike_rate_stream_reads_each_message_once(spark, small, scratch):
     query = J.stream_running_strike_rate(read_message_stream(spark, f"{scratch}/live"), trades, f"{scratch}/out", f"{scratch}/ck", available_now=True)
     query.awaitTermination()
     assert sum(progress["numInputRows"] for progress in query.recentProgress) == messages.count()
+
+
+def test_metric_tables_roll_up_only_the_days_they_need(spark, scratch):
+    """Trades made up for the test, some without a date or an instrument."""
+    days = ["2024-12-31", "2025-06-29", "2025-12-01", "2026-05-30", "2026-05-31", "2026-06-30", None]
+    trades = spark.createDataFrame(
+        [(i, 1, 5, name, 100 + i, 10 * (i + 1), 99.5, dt.date.fromisoformat(day) if day else None, 1 + i % 2)
+         for i, (day, name) in enumerate((d, n) for d in days for n in ("XS0000000001", None))],
+        "trade_report_id long, trader_id long, entity_id long, security_id string, order_id long, last_qty long, last_px double, trade_date date, side int",
+    )
+    today, before = dt.date.fromisoformat(AS_OF), dt.date(2025, 12, 31)
+    for chosen, kept in ((["pair_volume_month", "strike_rate"], 2), (["pair_volume_year", "entity_volume_month"], 4)):
+        out = f"{scratch}/{chosen[0]}"
+        tables = J.MetricTables(spark, trades, out, chosen)
+        tables.for_date(today)
+        assert spark.read.parquet(f"{out}/pair_day_rollup").select("trade_date").distinct().count() == kept
+        for as_of in (before, today):  # an earlier date than the first one, and back
+            for (_, actual), (_, full) in zip(tables.for_date(as_of), E.standard_metric_tables(trades, as_of, chosen), strict=True):
+                metric = actual.columns[-1]  # a key without trades in the window may have a row of 0 or none
+                assert_same_rows(actual.filter(f"{metric} != 0").toPandas(), full.filter(f"{metric} != 0").toPandas())
+    assert J.MetricTables(spark, trades, f"{scratch}/none", ["strike_rate"]).for_date(today) == []
